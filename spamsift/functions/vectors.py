@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,12 +48,20 @@ def is_clean(features: Column, width: int = WIDTH) -> Column:
             & ~F.exists(features, lambda v: F.isnan(v)))
 
 
-def element_sums(arr: Column, width: int = WIDTH, weight: Column | None = None) -> list[Column]:
-    """One `sum` aggregate per dimension: a codegen'd hash aggregate with
-    map-side partial sums, the cheapest way to add vectors within groups."""
-    w = weight if weight is not None else F.lit(1.0)
-    return [F.sum(arr[i].cast("double") * w).alias(f"_s{i}") for i in range(width)]
+def vector_sum(arr: Column) -> Column:
+    """Element-wise sum of an array column within each group.
 
+    Spark ML's Summarizer adds dense vectors in the JVM with map-side
+    partial aggregation; one buffer per group instead of one generated
+    aggregate per dimension keeps planning and code generation cheap.
+    Read the result back with `as_array`.
+    """
+    return Summarizer.sum(array_to_vector(arr))
 
-def gather(prefix: str = "_s", width: int = WIDTH) -> Column:
-    return F.array(*[F.col(f"{prefix}{i}") for i in range(width)])
+
+def as_array(vec: Column) -> Column:
+    return vector_to_array(vec)
+
+
+def zeros(width: int = WIDTH) -> Column:
+    return F.array_repeat(F.lit(0.0), width)

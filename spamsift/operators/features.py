@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spamsift.functions import text
 from spamsift.functions.ordering import with_ordinal
 from spamsift.functions.sizing import broadcast_if_small
-from spamsift.functions.vectors import WIDTH, element_sums, gather
+from spamsift.functions.vectors import WIDTH, as_array, doubles, vector_sum, zeros
 
 
 def add_tokens(df: DataFrame, text_col: str = "feature1") -> DataFrame:
@@ -46,9 +46,8 @@ def embed(df: DataFrame, word_vectors: DataFrame, keys: list[str],
     joined = exploded.join(vocab, "word", "left")
     sums = joined.groupBy(*keys).agg(
         F.count("word").alias("_n"), F.count("vector").alias("n_known"),
-        *element_sums(F.col("vector"), width))
-    vector = F.transform(gather("_s", width),
-                         lambda s: F.coalesce(s, F.lit(0.0)) / F.greatest(F.col("_n"), F.lit(1)))
+        vector_sum(F.coalesce(doubles(F.col("vector")), zeros(width))).alias("_s"))
+    vector = F.transform(as_array(F.col("_s")), lambda s: s / F.greatest(F.col("_n"), F.lit(1)))
     return sums.select(*keys, vector.alias("vector"),
                        F.col("n_known").cast("int").alias("n_known"),
                        (F.col("_n") - F.col("n_known")).cast("int").alias("n_unknown"))
