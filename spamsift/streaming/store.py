@@ -41,3 +41,14 @@ class EpochTable:
         df = self.read() if before is None else self.before(before)
         w = Window.partitionBy(*keys).orderBy(F.col(EPOCH).desc())
         return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+
+    def fold(self, partial: DataFrame, keys: list[str], combine, epoch: int) -> None:
+        """Running state: for every key touched by `partial`, write the new
+        total (`combine` aggregates the previous total and the partial, both
+        grouped by `keys`) as this epoch's version. Untouched keys are not
+        read or rewritten, so the work per micro-batch follows its own size."""
+        prev = self.latest(keys, before=epoch).drop(EPOCH)
+        prev = prev.join(partial.select(*keys).distinct(), keys, "left_semi")
+        cols = [c.split()[0] for c in self.schema.split(",")]
+        both = prev.select(*cols).unionByName(partial.select(*cols))
+        self.write(both.groupBy(*keys).agg(*combine()), epoch)
