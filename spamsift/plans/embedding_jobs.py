@@ -121,11 +121,12 @@ class RefitTrainer(stream_jobs.StreamTrainer):
         pass
 
 
-def train_with_refit_features(spark: SparkSession, folder: str, seed: int = 1) -> DataFrame:
+def train_with_refit_features(spark: SparkSession, folder: str, seed: int = 1,
+                root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The stream trainer with word vectors refitted on every envelope."""
-    root = output_dir(spark, "train_with_refit_features")
+    root = root or output_dir(spark, "train_with_refit_features")
     trainer = RefitTrainer(spark, root, seed)
-    run_stream(spark, stream_jobs.line_source(spark, folder), root, [trainer])
+    run_stream(spark, stream_jobs.line_source(spark, folder, max_files_per_trigger), root, [trainer])
     return trainer.metrics.read().select("line_id", "model", "n", "n_correct")
 
 

@@ -63,16 +63,18 @@ def step_keys(spark: SparkSession, order: list[int], base: int = 0) -> DataFrame
 
 # Landing and counts ---------------------------------------------------------
 
-def ingest_message_stream(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_message_stream(spark: SparkSession, folder: str,
+                root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Land the feed: accepted positional records and the quarantine."""
-    root = output_dir(spark, "ingest_message_stream")
-    landing = run_stream(spark, line_source(spark, folder), root)
+    root = root or output_dir(spark, "ingest_message_stream")
+    landing = run_stream(spark, line_source(spark, folder, max_files_per_trigger), root)
     return landing.accepted.read().select(*RECORD_COLUMNS)
 
 
-def stream_label_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_label_counts(spark: SparkSession, folder: str,
+                root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running accepted-record and line counts per stream and label."""
-    root = output_dir(spark, "stream_label_counts")
+    root = root or output_dir(spark, "stream_label_counts")
     counts = EpochTable(spark, f"{root}/label_counts",
                         "stream string, label string, records bigint, lines bigint")
 
@@ -83,13 +85,14 @@ def stream_label_counts(spark: SparkSession, folder: str) -> DataFrame:
             F.sum("records").cast("bigint").alias("records"),
             F.sum("lines").cast("bigint").alias("lines")], epoch)
 
-    run_stream(spark, line_source(spark, folder), root, [handle])
+    run_stream(spark, line_source(spark, folder, max_files_per_trigger), root, [handle])
     return counts.latest(["stream", "label"]).select("stream", "label", "records", "lines")
 
 
-def stream_unknown_word_rate(spark: SparkSession, folder: str) -> DataFrame:
+def stream_unknown_word_rate(spark: SparkSession, folder: str,
+                root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per test envelope: filtered tokens, those without a frozen vector, share."""
-    root = output_dir(spark, "stream_unknown_word_rate")
+    root = root or output_dir(spark, "stream_unknown_word_rate")
     vocab = frozen_vocabulary(spark, folder).select("word", F.lit(True).alias("_known"))
     rates = EpochTable(spark, f"{root}/unknown_rate",
                        "line_id bigint, tokens bigint, unknown bigint, unknown_share double")
@@ -104,7 +107,7 @@ def stream_unknown_word_rate(spark: SparkSession, folder: str) -> DataFrame:
         rates.write(per_line.withColumn("unknown_share", F.try_divide(F.col("unknown"), F.col("tokens"))),
                     epoch)
 
-    run_stream(spark, line_source(spark, folder), root, [handle])
+    run_stream(spark, line_source(spark, folder, max_files_per_trigger), root, [handle])
     vocab.unpersist()
     return rates.read().select("line_id", "tokens", "unknown", "unknown_share")
 
@@ -154,34 +157,41 @@ class StreamEvaluation:
 
 
 def run_evaluation(spark: SparkSession, folder: str, job: str, batch_size: int = 500,
-                   hourly: bool = False) -> tuple[StreamEvaluation, Landing]:
-    root = output_dir(spark, job)
+                   hourly: bool = False, root: str | None = None,
+                   max_files_per_trigger: int | None = None) -> tuple[StreamEvaluation, Landing]:
+    root = root or output_dir(spark, job)
     evaluation = StreamEvaluation(spark, folder, root, batch_size, hourly)
     try:
-        landing = run_stream(spark, line_source(spark, folder), root, [evaluation])
+        landing = run_stream(spark, line_source(spark, folder, max_files_per_trigger), root, [evaluation])
     finally:
         evaluation.close()
     return evaluation, landing
 
 
-def evaluate_on_stream(spark: SparkSession, folder: str, batch_size: int = 500) -> DataFrame:
+def evaluate_on_stream(spark: SparkSession, folder: str, batch_size: int = 500,
+                root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per test envelope and classifier: records, correct predictions, accuracy."""
-    evaluation, _ = run_evaluation(spark, folder, "evaluate_on_stream", batch_size)
+    evaluation, _ = run_evaluation(spark, folder, "evaluate_on_stream", batch_size,
+                                   root=root, max_files_per_trigger=max_files_per_trigger)
     return evaluation.envelopes.read().select("line_id", "model", "n", "n_correct", "accuracy")
 
 
-def stream_hourly_accuracy(spark: SparkSession, folder: str, batch_size: int = 500) -> DataFrame:
+def stream_hourly_accuracy(spark: SparkSession, folder: str, batch_size: int = 500,
+                root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stored-model accuracy per hour of first arrival, late lines included."""
-    evaluation, _ = run_evaluation(spark, folder, "stream_hourly_accuracy", batch_size, hourly=True)
+    evaluation, _ = run_evaluation(spark, folder, "stream_hourly_accuracy", batch_size, hourly=True,
+                                   root=root, max_files_per_trigger=max_files_per_trigger)
     return (evaluation.hourly.latest(["window_start", "model"])
             .select("window_start", "model", "envelopes", "n", "n_correct",
                     F.try_divide(F.col("n_correct"), F.col("n")).alias("accuracy")))
 
 
-def model_comparison_report(spark: SparkSession, folder: str) -> DataFrame:
+def model_comparison_report(spark: SparkSession, folder: str,
+                root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per classifier: envelopes scored, mean and pooled accuracy in percent,
     and the accuracy of the latest-arriving envelope."""
-    evaluation, landing = run_evaluation(spark, folder, "model_comparison_report", 500)
+    evaluation, landing = run_evaluation(spark, folder, "model_comparison_report", 500,
+                                          root=root, max_files_per_trigger=max_files_per_trigger)
     per_env = evaluation.envelopes.read().join(
         landing.lines.read().select("line_id", "first_received_at"), "line_id")
     return per_env.groupBy("model").agg(
@@ -196,11 +206,12 @@ def model_comparison_report(spark: SparkSession, folder: str) -> DataFrame:
 NB_STATE = "label double, n bigint, s array<double>, q array<double>"
 
 
-def stream_gaussian_nb(spark: SparkSession, folder: str) -> DataFrame:
+def stream_gaussian_nb(spark: SparkSession, folder: str,
+                root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Gaussian naive Bayes kept current from the training stream: class
     moment sums fold into a versioned state per micro-batch, and the model
     (population variances, no smoothing) is finished from the last version."""
-    root = output_dir(spark, "stream_gaussian_nb")
+    root = root or output_dir(spark, "stream_gaussian_nb")
     vocab = frozen_vocabulary(spark, folder)
     state = EpochTable(spark, f"{root}/nb_state", NB_STATE)
 
@@ -214,7 +225,7 @@ def stream_gaussian_nb(spark: SparkSession, folder: str) -> DataFrame:
             as_array(vector_sum(F.col("q"))).alias("q")], epoch)
 
     try:
-        run_stream(spark, line_source(spark, folder), root, [handle])
+        run_stream(spark, line_source(spark, folder, max_files_per_trigger), root, [handle])
     finally:
         vocab.unpersist()
     final = naive_bayes.finish(state.latest(["label"]), ["label"])
@@ -225,10 +236,11 @@ def stream_gaussian_nb(spark: SparkSession, folder: str) -> DataFrame:
 KMEANS_STATE = "step bigint, line_id bigint, cluster int, centre array<double>, count double"
 
 
-def stream_kmeans(spark: SparkSession, folder: str, batch_size: int = 500) -> DataFrame:
+def stream_kmeans(spark: SparkSession, folder: str, batch_size: int = 500,
+                root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The stored two-centre k-means updated envelope by envelope, in order of
     first arrival, with centres and counts saved after every envelope."""
-    root = output_dir(spark, "stream_kmeans")
+    root = root or output_dir(spark, "stream_kmeans")
     stored = sm.load(tables.read(spark, folder, "model_weights"), "kmeans", batch_size)
     start = (sm.kmeans_centres(stored), [stored.scalar("count", s) for s in stored.slots("count")])
     vocab = frozen_vocabulary(spark, folder)
@@ -256,7 +268,7 @@ def stream_kmeans(spark: SparkSession, folder: str, batch_size: int = 500) -> Da
         state.write(spark.createDataFrame(saved, KMEANS_STATE), epoch)
 
     try:
-        run_stream(spark, line_source(spark, folder), root, [handle])
+        run_stream(spark, line_source(spark, folder, max_files_per_trigger), root, [handle])
     finally:
         vocab.unpersist()
     return state.latest(["cluster"]).select("cluster", "centre", "count")
@@ -317,13 +329,14 @@ class StreamTrainer:
             save_model(self.spark, self.current, f"{self.root}/model")
 
 
-def train_on_stream(spark: SparkSession, folder: str, seed: int = 1) -> DataFrame:
+def train_on_stream(spark: SparkSession, folder: str, seed: int = 1,
+                root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per training envelope and classifier: records and how many the
     just-updated model classifies correctly."""
-    root = output_dir(spark, "train_on_stream")
+    root = root or output_dir(spark, "train_on_stream")
     trainer = StreamTrainer(spark, folder, root, seed)
     try:
-        run_stream(spark, line_source(spark, folder), root, [trainer])
+        run_stream(spark, line_source(spark, folder, max_files_per_trigger), root, [trainer])
     finally:
         trainer.close()
     return trainer.metrics.read().select("line_id", "model", "n", "n_correct")
