@@ -33,6 +33,14 @@ ENGLISH_STOP_WORDS = (
 ).split()
 
 
+# Tokens in SQL: full Unicode lower-casing maps U+0130 to "i" plus U+0307,
+# which SQL engines with simple case mapping need spelled out.
+TOKENS_SQL_EXPR = "regexp_extract_all(lower(replace({0}, chr(304), 'i' || chr(775))), '[a-z0-9_]+')"
+
+# The stop list as a SQL list literal, for the reference SQL of the text jobs.
+STOP_WORDS_SQL = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS) + "]"
+
+
 def tokens(text: Column) -> Column:
     """Lower-case word tokens of `text`, in order, repeats kept; null stays null."""
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)

@@ -9,6 +9,25 @@ from pyspark.sql import functions as F
 from spamsift.session import output_dir
 from spamsift.sources import envelopes, tables
 
+# Reference SQL (DuckDB, tables as views) for the replay and trigger jobs.
+DEDUPED_LINES_SQL = """
+SELECT line_id, first(stream ORDER BY received_at, value NULLS FIRST) AS stream,
+       first(value ORDER BY received_at, value NULLS FIRST) AS value,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at,
+       count(*) AS deliveries
+FROM message_lines
+GROUP BY line_id
+"""
+
+FIRST_DELIVERY_PER_TRIGGER_SQL = """
+WITH t AS (SELECT stream, date_trunc('second', received_at) AS trigger_start, line_id, received_at
+           FROM message_lines),
+r AS (SELECT *, row_number() OVER (PARTITION BY stream, trigger_start ORDER BY received_at, line_id) AS r,
+             count(*) OVER (PARTITION BY stream, trigger_start) AS deliveries
+      FROM t)
+SELECT stream, trigger_start, line_id, received_at, deliveries FROM r WHERE r = 1
+"""
+
 
 def unique_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One row per line_id: its first delivery, with arrival span and count."""

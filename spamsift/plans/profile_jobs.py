@@ -16,6 +16,55 @@ from spamsift.plans import text_jobs
 from spamsift.session import output_dir
 from spamsift.sources import tables
 
+# Reference SQL (DuckDB, tables as views) for the profile jobs.
+LABEL_BALANCE_SQL = """
+WITH m AS (SELECT DISTINCT msg_id, batch_id, feature1, feature2 FROM messages),
+c AS (SELECT batch_id, count(*) AS n,
+             count(*) FILTER (WHERE feature1 IS NOT NULL AND feature2 = 'ham') AS n_ham,
+             count(*) FILTER (WHERE feature1 IS NOT NULL AND feature2 = 'spam') AS n_spam
+      FROM m GROUP BY batch_id)
+SELECT batch_id, n, n_ham, n_spam, n - n_ham - n_spam AS n_unusable,
+       CASE WHEN n_ham + n_spam = 0 THEN NULL ELSE n_ham = 0 OR n_spam = 0 END AS one_class
+FROM c
+"""
+
+LENGTH_PROFILE_SQL = f"""
+WITH m AS (SELECT DISTINCT msg_id, feature1, feature2 FROM messages
+           WHERE feature1 IS NOT NULL AND feature2 IN ('ham', 'spam')),
+t AS (SELECT feature2 AS label, length(feature1) AS chars,
+             {text.TOKENS_SQL_EXPR.format('feature1')} AS tokens FROM m),
+f AS (SELECT label, chars, len(tokens) AS nt,
+             len(list_filter(tokens, lambda w: NOT list_contains({text.STOP_WORDS_SQL}, w))) AS nf
+      FROM t)
+SELECT label, count(*) AS messages, CAST(min(nt) AS INTEGER) AS min_tokens,
+       CAST(max(nt) AS INTEGER) AS max_tokens, avg(nt) AS avg_tokens, avg(nf) AS avg_filtered,
+       avg(chars) AS avg_chars, count(*) FILTER (WHERE nf = 0) AS no_tokens
+FROM f GROUP BY label
+"""
+
+TOP_SPAM_SENDERS_SQL = """
+WITH m AS (SELECT DISTINCT msg_id, sender, feature2 FROM messages
+           WHERE sender IS NOT NULL AND feature2 IN ('ham', 'spam')),
+s AS (SELECT lower(regexp_replace(sender, '^\\s+|\\s+$', '', 'g')) AS sender, count(*) AS messages,
+             count(*) FILTER (WHERE feature2 = 'spam') AS spam
+      FROM m GROUP BY 1),
+r AS (SELECT CAST(row_number() OVER (ORDER BY spam DESC, sender) AS INTEGER) AS rank, sender, messages, spam
+      FROM s)
+SELECT * FROM r WHERE rank <= 10
+"""
+
+TERM_VOCABULARY_SQL = f"""
+WITH m AS (SELECT DISTINCT msg_id, feature1 FROM messages WHERE feature1 IS NOT NULL),
+w AS (SELECT msg_id, unnest(list_filter({text.TOKENS_SQL_EXPR.format('feature1')},
+                                        lambda w: NOT list_contains({text.STOP_WORDS_SQL}, w))) AS term
+      FROM m),
+c AS (SELECT term, count(DISTINCT msg_id) AS doc_freq, count(*) AS total_count FROM w GROUP BY term),
+r AS (SELECT term, CAST(row_number() OVER (ORDER BY total_count DESC, term) - 1 AS INTEGER) AS rank,
+             doc_freq, total_count
+      FROM c WHERE doc_freq >= 5)
+SELECT * FROM r WHERE rank < 10000
+"""
+
 
 def _docs(spark, folder, usable: bool = False) -> DataFrame:
     if usable:
