@@ -186,6 +186,16 @@ def stream_hourly_accuracy(spark: SparkSession, folder: str, batch_size: int = 5
                     F.try_divide(F.col("n_correct"), F.col("n")).alias("accuracy")))
 
 
+def stream_confusion_matrix(spark: SparkSession, folder: str, batch_size: int = 500,
+                            root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """True-by-predicted counts of the stored logistic model per test
+    envelope, all four cells, zero cells included: the stream form of the
+    batch confusion matrix, for watching ham wrongly flagged as spam."""
+    evaluation, _ = run_evaluation(spark, folder, "stream_confusion_matrix", batch_size,
+                                   root=root, max_files_per_trigger=max_files_per_trigger)
+    return evaluation.confusion.read().select("line_id", "label", "prediction", "n")
+
+
 def model_comparison_report(spark: SparkSession, folder: str,
                 root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per classifier: envelopes scored, mean and pooled accuracy in percent,

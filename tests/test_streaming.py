@@ -167,3 +167,18 @@ def test_unknown_word_rate_per_test_envelope(spark, feed_dir):
     got = {r.line_id: (r.tokens, r.unknown) for r in second}
     # line 2: "free cash"; line 7: "see you at noon, mom" -> see, noon, mom (unknown)
     assert got == {2: (2, 0), 7: (3, 1)}
+
+
+def test_stream_confusion_agrees_with_envelope_accuracy(spark, small):
+    cells = stream_jobs.stream_confusion_matrix(spark, small).collect()
+    per_env = [r for r in stream_jobs.evaluate_on_stream(spark, small).collect() if r.model == "logistic"]
+    assert per_env
+    by_line = {}
+    for r in cells:
+        by_line.setdefault(r.line_id, {})[(r.label, r.prediction)] = r.n
+    assert {r.line_id for r in per_env} == set(by_line)
+    for r in per_env:
+        got = by_line[r.line_id]
+        assert len(got) == 4
+        assert sum(got.values()) == r.n
+        assert got[(0.0, 0.0)] + got[(1.0, 1.0)] == r.n_correct
