@@ -60,10 +60,29 @@ def accepted_records(spark: SparkSession, folder: str) -> DataFrame:
     return envelopes.accepted(verdicts(spark, folder))
 
 
-def dedupe_replayed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Redelivered lines collapsed, written as a table and read back."""
+def dedupe_replayed_lines(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Redelivered lines collapsed to one row per line_id, written as a table
+    and read back.
+
+    With `table`, the folder of an earlier result, only the deliveries
+    received after that table's latest arrival are read (the bound reaches
+    the Parquet scan as a pushed filter), collapsed and merged into its rows:
+    the earliest first arrival keeps its stream and value, the latest last
+    arrival wins and delivery counts add. The feed is append-only in arrival
+    order, so nothing is counted twice. The merged table is a new folder;
+    the earlier one is left as it was.
+    """
+    lines = tables.read(spark, folder, "message_lines").select("line_id", "stream", "received_at", "value")
+    if table is None:
+        merged = envelopes.dedupe_lines(lines)
+    else:
+        existing = spark.read.parquet(table)
+        horizon = existing.agg(F.max(F.unix_micros("last_received_at"))).first()[0]
+        if horizon is not None:
+            lines = lines.where(F.col("received_at") > F.timestamp_micros(F.lit(horizon)))
+        merged = envelopes.merge_deliveries(existing, envelopes.dedupe_lines(lines))
     path = output_dir(spark, "dedupe_replayed_lines")
-    unique_lines(spark, folder).write.mode("overwrite").parquet(path)
+    merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
