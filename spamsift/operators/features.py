@@ -33,17 +33,20 @@ def index_labels(labels: DataFrame, label_col: str = "feature2", anchor: str = "
 
 
 def embed(df: DataFrame, word_vectors: DataFrame, keys: list[str],
-          words_col: str = "filtered_words", width: int = WIDTH) -> DataFrame:
+          words_col: str = "filtered_words", width: int = WIDTH,
+          by: tuple[str, ...] = ()) -> DataFrame:
     """Mean of the word vectors of each row's words.
 
     Unknown words add zero but still count in the denominator; a row with no
-    words gets `width` zeros. The vocabulary side is broadcast only after its
-    size is checked. The per-dimension sums are partial-aggregated in each
-    task, so only one row per key crosses the shuffle however long the text.
+    words gets `width` zeros. With `by` (columns among `keys`), each group of
+    rows has its own vocabulary, matched on those columns and the word. The
+    vocabulary side is broadcast only after its size is checked. The
+    per-dimension sums are partial-aggregated in each task, so only one row
+    per key crosses the shuffle however long the text.
     """
     exploded = df.select(*keys, F.explode_outer(words_col).alias("word"))
-    vocab = broadcast_if_small(word_vectors.select("word", "vector"))
-    joined = exploded.join(vocab, "word", "left")
+    vocab = broadcast_if_small(word_vectors.select(*by, "word", "vector"))
+    joined = exploded.join(vocab, [*by, "word"], "left")
     sums = joined.groupBy(*keys).agg(
         F.count("word").alias("_n"), F.count("vector").alias("n_known"),
         vector_sum(F.coalesce(doubles(F.col("vector")), zeros(width))).alias("_s"))

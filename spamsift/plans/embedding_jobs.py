@@ -5,6 +5,8 @@ frozen features)."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +48,12 @@ def fit_word_vectors(spark: SparkSession, folder: str, seed: int = word_vectors.
 
 ANCHOR_TEXT = "ham"
 
+# Concurrent word-vector fits.
+FIT_CHUNK = 8
+# Envelopes embedded and fitted together; it bounds the model states and
+# step lists the driver holds at once.
+CHUNK = 64
+
 
 class RefitTrainer(stream_jobs.StreamTrainer):
     """Classifiers updated envelope by envelope, each envelope embedded with
@@ -71,40 +79,105 @@ class RefitTrainer(stream_jobs.StreamTrainer):
     def new_models(self) -> sequential.Models:
         return sequential.Models(mlp=neural.init_weights(seed=self.seed))
 
+    def fit_envelope(self, staged: Staged, anchor: DataFrame, key) -> tuple[DataFrame, int, object]:
+        """One envelope's training rows, their count and its word-vector model."""
+        corpus = staged.batch(key)
+        usable = self.usable(corpus)
+        fit_on = corpus.select("filtered_words")
+        if self.anchor:
+            fit_on = fit_on.unionByName(anchor.select("filtered_words"))
+        return usable, usable.count(), word_vectors.fit(fit_on, seed=word_vectors.SEED)
+
+    def usable(self, corpus: DataFrame) -> DataFrame:
+        return corpus.where(F.col("feature1") != F.lit(ANCHOR_TEXT)) if self.anchor else corpus
+
+    def fit_chunk(self, staged: Staged, anchor: DataFrame, chunk: list, vec_path: str,
+                  step_key: str) -> list[tuple]:
+        """Word-vector fits of a chunk of envelopes as concurrent Spark jobs,
+        each writing its vectors to its own partition of a shared table.
+        Returns (key, n, fitted) per envelope, in chunk order."""
+        def fit_and_write(key):
+            _, n, model = self.fit_envelope(staged, anchor, key)
+            ok = model is not None and n > 0
+            if ok:
+                (word_vectors.vectors(model).write.mode("overwrite")
+                 .parquet(f"{vec_path}/{step_key}={key}"))
+            return key, n, ok
+
+        with ThreadPoolExecutor(max_workers=min(len(chunk), FIT_CHUNK)) as pool:
+            return list(pool.map(fit_and_write, chunk))
+
+    def embed_chunk(self, staged: Staged, vec_path: str, keys: list, step_key: str) -> DataFrame:
+        """Every envelope of `keys` embedded with its own vectors, in one join
+        on (envelope, word): step_key, pos, label, vector."""
+        vecs = self.spark.read.parquet(vec_path).where(F.col(step_key).isin(*keys))
+        usable = self.usable(staged.all.where(F.col(step_key).isin(*keys)))
+        return features.embed(usable, vecs, [step_key, "pos", "label"], by=(step_key,))
+
+    def train_chunked(self, staged: Staged, anchor: DataFrame, order: list, models, epoch: int,
+                      base: int, step_key: str) -> list[tuple]:
+        """Per chunk of CHUNK envelopes: fit the word vectors concurrently,
+        embed all envelopes in one join and solve their exact logistic fits
+        together (a fit does not depend on earlier envelopes).
+
+        With fresh models every envelope is an independent sequence, so the
+        whole chunk then takes its single step in one pass. Otherwise the
+        other learners step through the envelopes in order, carrying state.
+        """
+        vec_path = output_dir(self.spark, "refit_vectors")
+        out, last = [], models
+        for start in range(0, len(order), CHUNK):
+            chunk = order[start:start + CHUNK]
+            step_of = {}
+            for i, (key, n, ok) in enumerate(self.fit_chunk(staged, anchor, chunk, vec_path, step_key), start):
+                if ok:
+                    step_of[int(key)] = base + i
+                else:
+                    out += [(key, m, n, None) for m in sequential.CLASSIFIERS]
+            if not step_of:
+                continue
+            keys = list(step_of)
+            embedded = self.embed_chunk(staged, vec_path, keys, step_key)
+            if self.fresh:
+                feats = embedded.select(F.col(step_key).cast("bigint").alias("seq"),
+                                        F.lit(0).cast("bigint").alias("step"),
+                                        F.col("vector").alias("features"), "label").persist()
+                fits = sequential.logistic_fits(feats, ["seq", "step"])
+                states = {k: self.new_models() for k in keys}
+                scored = sequential.run_steps(
+                    lambda _s: feats, [0], states, fits, seed=self.seed, seq_steps=step_of,
+                    on_step=lambda seq, _st, m: self.versions.add(epoch, step_of[seq], m))
+                out += [(seq, name, cnt, correct) for seq, _, cnt, name, correct in scored]
+                last = states[max(keys, key=step_of.get)]
+            else:
+                steps = F.broadcast(self.spark.createDataFrame(list(step_of.items()),
+                                                               f"{step_key} bigint, step bigint"))
+                feats = (embedded.join(steps, step_key)
+                         .select(F.lit(0).cast("bigint").alias("seq"), "step",
+                                 F.col("vector").alias("features"), "label").persist())
+                fits = sequential.logistic_fits(feats, ["seq", "step"])
+                key_of = {v: k for k, v in step_of.items()}
+                scored = sequential.run_steps(
+                    lambda st: feats.where(F.col("step") == F.lit(st)), [step_of[k] for k in keys],
+                    {0: models}, fits, seed=self.seed,
+                    on_step=lambda seq, st, m: self.versions.add(epoch, st, m))
+                out += [(key_of[st], name, cnt, correct) for _, st, cnt, name, correct in scored]
+            feats.unpersist()
+        self.versions.flush()
+        self.current = last
+        return out
+
     def train(self, recs: DataFrame, order: list, models: sequential.Models, epoch: int,
               base: int = 0, step_key: str = "line_id") -> list[tuple]:
         """Update `models` over the envelopes of `recs` (step_key, pos,
-        feature1, label) in `order`; returns (key, model, n, n_correct)."""
+        feature1, label) in `order`; returns (key, model, n, n_correct).
+
+        The work is done chunk by chunk, see `train_chunked`.
+        """
         staged = Staged(self.spark, features.add_filtered(recs), "refit_envelopes", key=step_key)
         anchor = self.spark.createDataFrame([(ANCHOR_TEXT, [ANCHOR_TEXT])],
                                             "feature1 string, filtered_words array<string>")
-        out = []
-        for i, key in enumerate(order):
-            step = base + i
-            corpus = staged.batch(key)
-            usable = corpus.where(F.col("feature1") != F.lit(ANCHOR_TEXT)) if self.anchor else corpus
-            n = usable.count()
-            fit_on = corpus.select("filtered_words")
-            if self.anchor:
-                fit_on = fit_on.unionByName(anchor.select("filtered_words"))
-            model = word_vectors.fit(fit_on, seed=word_vectors.SEED)
-            if self.fresh:
-                models = self.new_models()
-            if model is None or n == 0:
-                out += [(key, m, n, None) for m in sequential.CLASSIFIERS]
-                continue
-            vecs = word_vectors.vectors(model)
-            feats = (features.embed(usable, vecs, [step_key, "pos", "label"])
-                     .select(F.lit(0).cast("bigint").alias("seq"), F.lit(step).cast("bigint").alias("step"),
-                             F.col("vector").alias("features"), "label").persist())
-            fits = sequential.logistic_fits(feats, ["seq", "step"])
-            scored = sequential.run_steps(lambda _s: feats, [step], {0: models}, fits, seed=self.seed,
-                                          on_step=lambda seq, st, m: self.versions.add(epoch, st, m))
-            feats.unpersist()
-            out += [(key, model_name, cnt, correct) for _, _, cnt, model_name, correct in scored]
-        self.versions.flush()
-        self.current = models
-        return out
+        return self.train_chunked(staged, anchor, order, models, epoch, base, step_key)
 
     def __call__(self, new_lines: DataFrame, accepted: DataFrame, epoch: int) -> None:
         recs = stream_jobs.labelled(accepted, "train").select("line_id", "pos", "feature1", "label")
