@@ -14,6 +14,60 @@ from spamsift.sources import tables
 
 SIZES = (100, 500, 700)
 
+# Reference SQL (DuckDB, tables as views) for the stored-model jobs.
+CLEAN_VECTORS_SQL = """
+SELECT DISTINCT row_id, batch_id, label, CAST(features AS DOUBLE[]) AS x
+FROM labelled_vectors
+WHERE features IS NOT NULL AND len(features) = 100
+  AND NOT list_bool_or(list_transform(features, lambda v: v IS NULL OR isnan(v)))
+"""
+
+LOGISTIC_CONFUSION_SQL = f"""
+WITH clean AS ({CLEAN_VECTORS_SQL}),
+w AS (SELECT component, weights FROM model_weights WHERE model = 'logistic' AND batch_size = 500),
+p AS (SELECT batch_id, label,
+             CASE WHEN list_dot_product(x, (SELECT weights FROM w WHERE component = 'coef'))
+                       + (SELECT weights[1] FROM w WHERE component = 'intercept') > 0
+                  THEN 1.0 ELSE 0.0 END AS prediction
+      FROM clean WHERE label IN (0.0, 1.0)),
+c AS (SELECT batch_id,
+             count(*) FILTER (WHERE label = 0 AND prediction = 0) AS c00,
+             count(*) FILTER (WHERE label = 0 AND prediction = 1) AS c01,
+             count(*) FILTER (WHERE label = 1 AND prediction = 0) AS c10,
+             count(*) FILTER (WHERE label = 1 AND prediction = 1) AS c11
+      FROM p GROUP BY batch_id)
+SELECT batch_id, CAST(0 AS DOUBLE) AS label, CAST(0 AS DOUBLE) AS prediction, c00 AS n FROM c
+UNION ALL SELECT batch_id, 0, 1, c01 FROM c
+UNION ALL SELECT batch_id, 1, 0, c10 FROM c
+UNION ALL SELECT batch_id, 1, 1, c11 FROM c
+"""
+
+_NEAREST_CENTRE_SQL = """
+SELECT row_id, label, CAST(CASE WHEN d1 < d0 THEN 1 ELSE 0 END AS INTEGER) AS cluster,
+       CASE WHEN d1 < d0 THEN d1 ELSE d0 END AS distance
+FROM (SELECT row_id, label,
+             list_distance(x, (SELECT weights FROM c WHERE slot = 0)) AS d0,
+             list_distance(x, (SELECT weights FROM c WHERE slot = 1)) AS d1
+      FROM clean)
+"""
+
+NEAREST_CENTRE_SQL = f"""
+WITH clean AS ({CLEAN_VECTORS_SQL}),
+c AS (SELECT slot, weights FROM model_weights
+      WHERE model = 'kmeans' AND batch_size = 500 AND component = 'centre')
+SELECT row_id, cluster, distance FROM ({_NEAREST_CENTRE_SQL})
+"""
+
+CLUSTER_PURITY_SQL = f"""
+WITH clean AS (SELECT * FROM ({CLEAN_VECTORS_SQL}) WHERE label IN (0.0, 1.0)),
+c AS (SELECT slot, weights FROM model_weights
+      WHERE model = 'kmeans' AND batch_size = 500 AND component = 'centre'),
+a AS ({_NEAREST_CENTRE_SQL})
+SELECT cluster, count(*) AS n, count(*) FILTER (WHERE label = 1.0) AS n_spam,
+       count(*) FILTER (WHERE label = 1.0) / count(*) AS spam_share, avg(distance) AS mean_distance
+FROM a GROUP BY cluster
+"""
+
 
 def clean_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled vectors fit for use: one per row_id, 100 values, none NaN;
