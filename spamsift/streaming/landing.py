@@ -57,7 +57,9 @@ class Landing:
     def land(self, batch: DataFrame, epoch: int) -> tuple[DataFrame, DataFrame]:
         """Land one micro-batch; returns its new lines and accepted records,
         read back from storage."""
-        seen = self.deliveries.before(epoch).select("line_id").distinct()
+        # Every line_id is in `lines` once, under the micro-batch that first
+        # delivered it, so earlier micro-batches' rows are the seen set.
+        seen = self.lines.before(epoch).select("line_id")
         self.deliveries.write(batch.select("line_id", "stream", "received_at"), epoch)
         first = envelopes.dedupe_lines(batch)
         fresh = first.join(seen, "line_id", "left_anti")
