@@ -112,6 +112,26 @@ def stream_unknown_word_rate(spark: SparkSession, folder: str,
     return rates.read().select("line_id", "tokens", "unknown", "unknown_share")
 
 
+def stream_reject_rate(spark: SparkSession, folder: str,
+                       root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Feed health per micro-batch and stream: deliveries, lines new to the
+    feed, accepted records, quarantined rows (bad lines and bad records) and
+    the share of landed rows quarantined. Each landing table is reduced to
+    one row per (micro-batch, stream) before the small results are joined."""
+    root = root or output_dir(spark, "stream_reject_rate")
+    landing = run_stream(spark, line_source(spark, folder, max_files_per_trigger), root)
+    keys = ["epoch", "stream"]
+    counted = [table.read().groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+               for table, name in ((landing.deliveries, "deliveries"), (landing.lines, "new_lines"),
+                                   (landing.accepted, "accepted"), (landing.quarantine, "rejected"))]
+    out = counted[0]
+    for part in counted[1:]:
+        out = out.join(part, keys, "left")
+    filled = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("new_lines", "accepted", "rejected")]
+    out = out.select(F.col("epoch").alias("micro_batch"), "stream", F.col("deliveries").cast("bigint"), *filled)
+    return out.withColumn("reject_share", F.try_divide(F.col("rejected"), F.col("accepted") + F.col("rejected")))
+
+
 # Evaluation of the stored models --------------------------------------------
 
 ENVELOPE_SCHEMA = "line_id bigint, model string, n bigint, n_correct bigint, accuracy double"

@@ -182,3 +182,16 @@ def test_stream_confusion_agrees_with_envelope_accuracy(spark, small):
         assert len(got) == 4
         assert sum(got.values()) == r.n
         assert got[(0.0, 0.0)] + got[(1.0, 1.0)] == r.n_correct
+
+
+def test_reject_rate_per_micro_batch(spark, feed_dir):
+    _, second, third, _ = _run_twice(stream_jobs.stream_reject_rate, spark, feed_dir)
+    # (micro_batch, stream): deliveries, new lines, accepted, rejected; worked out from the feed.
+    expected = {(0, "train"): (2, 2, 2, 1), (0, "test"): (1, 1, 1, 0),
+                (1, "train"): (2, 2, 1, 1), (1, "test"): (1, 0, 0, 0),
+                (2, "train"): (2, 1, 1, 2), (2, "test"): (1, 1, 1, 0)}
+    for rows in (second, third):
+        got = {(r.micro_batch, r.stream): (r.deliveries, r.new_lines, r.accepted, r.rejected) for r in rows}
+        assert got == expected
+    shares = {(r.micro_batch, r.stream): r.reject_share for r in second}
+    assert shares[(1, "test")] is None and shares[(2, "train")] == pytest.approx(2 / 3)
