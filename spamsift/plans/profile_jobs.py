@@ -53,6 +53,16 @@ r AS (SELECT CAST(row_number() OVER (ORDER BY spam DESC, sender) AS INTEGER) AS
 SELECT * FROM r WHERE rank <= 10
 """
 
+SENDER_DAY_SQL = """
+WITH m AS (SELECT DISTINCT msg_id, sender, received_at, feature2 FROM messages
+           WHERE sender IS NOT NULL AND feature2 IN ('ham', 'spam'))
+SELECT lower(regexp_replace(sender, '^\\s+|\\s+$', '', 'g')) AS sender,
+       CAST(date_trunc('day', received_at) AS DATE) AS day, count(*) AS messages,
+       count(*) FILTER (WHERE feature2 = 'spam') AS spam,
+       count(*) FILTER (WHERE feature2 = 'spam') / count(*) AS spam_share
+FROM m GROUP BY 1, 2
+"""
+
 TERM_VOCABULARY_SQL = f"""
 WITH m AS (SELECT DISTINCT msg_id, feature1 FROM messages WHERE feature1 IS NOT NULL),
 w AS (SELECT msg_id, unnest(list_filter({text.TOKENS_SQL_EXPR.format('feature1')},
@@ -186,6 +196,17 @@ def top_spam_senders(spark: SparkSession, folder: str, k: int = 10) -> DataFrame
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "sender", "messages", "spam")
 
 
+def sender_spam_share_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per normalised sender and UTC day of arrival: usable messages, spam
+    and spam share, to spot senders turning spammy. Per-task partial counts
+    absorb the bulk sender before the shuffle."""
+    df = (tables.messages(spark, folder, "sender", "received_at", "feature2")
+          .where(F.col("sender").isNotNull() & F.col("feature2").isin(*tables.LABELS)))
+    agg = df.groupBy(_sender().alias("sender"), F.to_date("received_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("messages"), F.count(F.when(F.col("feature2") == "spam", 1)).alias("spam"))
+    return agg.withColumn("spam_share", F.col("spam") / F.col("messages"))
+
+
 def approx_top_senders(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
     """Senders with at least 1% of messages. Per-sender counts are partial-
     aggregated in every task, so even the bulk sender costs one row per task;
