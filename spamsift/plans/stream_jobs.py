@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spamsift.functions import text
+from spamsift.functions.running import running_totals
 from spamsift.functions.sizing import broadcast_if_small
 from spamsift.functions.vectors import as_array, vector_sum
 from spamsift.operators import clustering, features, metrics, naive_bayes, neural, sequential
@@ -216,6 +217,27 @@ def stream_confusion_matrix(spark: SparkSession, folder: str, batch_size: int =
     return evaluation.confusion.read().select("line_id", "label", "prediction", "n")
 
 
+def stream_running_accuracy(spark: SparkSession, folder: str, batch_size: int = 500,
+                            root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per stored classifier and scored test envelope, in order of first
+    arrival: envelopes so far, the running unweighted mean of envelope
+    accuracies in percent (what the evaluator reports after each envelope)
+    and the pooled accuracy of all records so far. The running sums are
+    range-partitioned on (model, arrival), so no model's history sits in
+    one task."""
+    evaluation, landing = run_evaluation(spark, folder, "stream_running_accuracy", batch_size,
+                                         root=root, max_files_per_trigger=max_files_per_trigger)
+    per_env = (evaluation.envelopes.read()
+               .join(landing.lines.read().select("line_id", "first_received_at"), "line_id")
+               .select("model", "line_id", "first_received_at", "n", "n_correct", "accuracy",
+                       F.lit(1).cast("bigint").alias("one")))
+    run = running_totals(per_env, ["model"], ["first_received_at", "line_id"],
+                         ["accuracy", "one", "n", "n_correct"])
+    return run.select("model", "line_id", "first_received_at", F.col("run_one").alias("envelopes"),
+                      (F.col("run_accuracy") * 100 / F.col("run_one")).alias("running_mean_pct"),
+                      F.try_divide(F.col("run_n_correct"), F.col("run_n")).alias("pooled_accuracy"))
+
+
 def model_comparison_report(spark: SparkSession, folder: str,
                 root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per classifier: envelopes scored, mean and pooled accuracy in percent,

@@ -195,3 +195,20 @@ def test_reject_rate_per_micro_batch(spark, feed_dir):
         assert got == expected
     shares = {(r.micro_batch, r.stream): r.reject_share for r in second}
     assert shares[(1, "test")] is None and shares[(2, "train")] == pytest.approx(2 / 3)
+
+
+def test_stream_running_accuracy_matches_brute_force(spark, small):
+    rows = stream_jobs.stream_running_accuracy(spark, small).collect()
+    per_env = stream_jobs.evaluate_on_stream(spark, small).collect()
+    arrival = {r.line_id: r.first_received_at for r in ingest_jobs.unique_lines(spark, small).collect()}
+    assert len(rows) == len(per_env)
+    got = {(r.model, r.line_id): r for r in rows}
+    for model in {r.model for r in per_env}:
+        ordered = sorted((r for r in per_env if r.model == model), key=lambda r: (arrival[r.line_id], r.line_id))
+        acc_sum = n = correct = 0
+        for k, r in enumerate(ordered, 1):
+            acc_sum, n, correct = acc_sum + r.accuracy, n + r.n, correct + r.n_correct
+            g = got[(model, r.line_id)]
+            assert g.envelopes == k
+            assert g.running_mean_pct == pytest.approx(100 * acc_sum / k)
+            assert g.pooled_accuracy == pytest.approx(correct / n)
