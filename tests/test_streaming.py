@@ -67,7 +67,11 @@ def _write_feed(folder, files, start):
         table = pa.table({"line_id": list(cols[0]), "stream": list(cols[1]),
                           "received_at": [T0 + timedelta(seconds=s) for s in cols[2]],
                           "value": list(cols[3])}, schema=LINE_ARROW_SCHEMA)
-        pq.write_table(table, os.path.join(feed, f"part-{i:05d}.parquet"))
+        path = os.path.join(feed, f"part-{i:05d}.parquet")
+        pq.write_table(table, path)
+        # The file source takes files oldest first; distinct times fix the trigger order.
+        stamp = T0.timestamp() + i
+        os.utime(path, (stamp, stamp))
 
 
 def _vectors():
