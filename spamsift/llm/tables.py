@@ -7,21 +7,32 @@ from collections.abc import Iterable, Iterator
 from itertools import batched
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from spamsift.session import CHECKPOINT_KEY
+from spamsift.session import CHECKPOINT_KEY, output_dir
+
+
+def _shared_folder(spark: SparkSession) -> None:
+    """A session that names no shared folder (a test on one machine) gets one."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(spark.conf.get(CHECKPOINT_KEY, None) or tempfile.mkdtemp(prefix="checkpoints-"))
 
 
 def materialise(df: DataFrame) -> DataFrame:
     """Write `df` to the shared checkpoint folder and read it back, so later
-    jobs neither recompute it nor lose it with an executor. A session that
-    names no such folder (a test on one machine) gets one of its own."""
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(df.sparkSession.conf.get(CHECKPOINT_KEY, None) or tempfile.mkdtemp(prefix="checkpoints-"))
+    jobs neither recompute it nor lose it with an executor."""
+    _shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write `df` as Parquet to a new folder of the shared storage and read it."""
+    _shared_folder(df.sparkSession)
+    path = output_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def replace_columns(df: DataFrame, **columns) -> DataFrame:
     """`df` with the given columns; an input column of the same name, in any
     case of letters, gives way."""
