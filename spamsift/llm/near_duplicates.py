@@ -33,9 +33,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 # Bytes of text whose shingles are held at once.
 CHUNK_BYTES = 2_000_000
-# A bucket's members are compared with one other in the first round, then with
-# so many times more in each round.
-MORE_PIVOTS = 16
+# Texts of a crowded bucket that are compared with each other at a time.
+BLOCK_TEXTS = 256
 
 STEP = 0x9E3779B97F4A7C15
 ODD, ODD_INVERSE = np.uint64(STEP), np.uint64(pow(STEP, -1, 1 << 64))
@@ -107,24 +106,28 @@ def signatures(text: np.ndarray, shingle: np.ndarray, times: np.ndarray, texts:
     return out.reshape(texts, registers)
 
 
-def similarity(one: str, other: str) -> float:
-    """Probability Jaccard similarity of two texts."""
-    text, shingle, times = shingles([b" ".join(words(t)) for t in (one, other)])
-    if not (0 < text.sum() < len(text)):
+def probability_jaccard(one: np.ndarray, times: np.ndarray, other: np.ndarray, other_times: np.ndarray) -> float:
+    """Probability Jaccard similarity of two counted sets of numbers."""
+    if not len(one) or not len(other):
         return 0.0
-    every, at = np.unique(shingle, return_inverse=True)
-    x, y = (np.bincount(at[text == k], weights=times[text == k], minlength=len(every)) for k in (0, 1))
+    every, at = np.unique(np.concatenate([one, other]), return_inverse=True)
+    x = np.bincount(at[:len(one)], weights=times, minlength=len(every))
+    y = np.bincount(at[len(one):], weights=other_times, minlength=len(every))
     # max(x' / x, y' / y) is the first where x' / y' is the larger ratio: with
     # shingles in the order of theirs, both parts are running sums.
-    with np.errstate(divide="ignore"):
-        ratio = np.where(y > 0, x / np.where(y > 0, y, 1), np.inf)
-    order = np.argsort(ratio, kind="stable")
+    order = np.argsort(np.where(y > 0, x / np.where(y > 0, y, 1), np.inf), kind="stable")
     x, y = x[order], y[order]
     below, above = np.cumsum(y), x.sum() - np.cumsum(x)
     both = (x > 0) & (y > 0)
     return float((1 / (above[both] / x[both] + below[both] / y[both])).sum())
 
 
+def similarity(one: str, other: str) -> float:
+    """Probability Jaccard similarity of two texts."""
+    text, shingle, times = shingles([b" ".join(words(t)) for t in (one, other)])
+    return probability_jaccard(shingle[text == 0], times[text == 0], shingle[text == 1], times[text == 1])
+
+
 def signed(bands: int, rows: int):
     """(id, version, digest, bands) of each text with words, from (id, version,
     text); equal words, equal digest."""
@@ -155,6 +158,12 @@ def signed(bands: int, rows: int):
     return run
 
 
+def texts_of(digests: DataFrame, docs: DataFrame, reps: DataFrame) -> DataFrame:
+    """(digest, text) for a column of digests."""
+    wanted = reps.join(digests.distinct(), "digest", "left_semi").select("id", "version", "digest")
+    return docs.join(wanted, ["id", "version"]).select("digest", "text").dropDuplicates(["digest"])
+
+
 def verified(pairs: DataFrame, docs: DataFrame, reps: DataFrame, least: float) -> DataFrame:
     """The pairs (a, b) of digests whose texts are similar enough."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -162,11 +171,55 @@ def verified(pairs: DataFrame, docs: DataFrame, reps: DataFrame, least: float) -
             same = [similarity(one, other) >= least for one, other in zip(batch["one"], batch["other"])]
             yield batch.loc[same, ["a", "b"]]
 
-    needed = pairs.select("a").union(pairs.select("b")).distinct()
-    texts = materialise(docs.join(reps.join(needed, F.col("digest") == F.col("a"), "left_semi").select("id", "version", "digest"), ["id", "version"]).select("digest", "text").dropDuplicates(["digest"]))
+    texts = materialise(texts_of(pairs.select(F.explode(F.array("a", "b")).alias("digest")), docs, reps))
     return (pairs.join(texts.select(F.col("digest").alias("a"), F.col("text").alias("one")), "a")
             .join(texts.select(F.col("digest").alias("b"), F.col("text").alias("other")), "b")
-            .mapInPandas(compare, "a binary, b binary").distinct())
+            .mapInPandas(compare, "a binary, b binary"))
+
+
+def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(digest, shingles, times) of (digest, text)."""
+    for batch in batches:
+        rows = []
+        for digest, text in zip(batch["digest"], batch["text"]):
+            _, shingle, times = shingles([b" ".join(words(text))])
+            rows.append((digest, shingle.view(np.int64), times.astype(np.int32)))
+        yield pd.DataFrame(rows, columns=["digest", "shingles", "times"])
+
+
+def link_classes(least: float):
+    """Links (a, b) between the classes of one block of a bucket."""
+    def link(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.reset_index(drop=True)
+        every, at = np.unique(np.concatenate(block["shingles"].to_list()), return_inverse=True)
+        sizes = block["shingles"].map(len).to_numpy()
+        ends = np.cumsum(sizes)
+        part, once = block["part"].to_numpy(), block["times"].map(max).to_numpy() == 1
+        label = pd.factorize(block["label"])[0]
+        apart, out = part.min() != part.max(), []
+        held, share = np.zeros(len(every)), np.zeros(len(every))
+        # Texts of the largest class meet the others when it is the others' turn.
+        for k in np.flatnonzero(label != np.bincount(label).argmax()):
+            own = at[ends[k] - sizes[k]:ends[k]]
+            held[own] = 1
+            common = np.add.reduceat(held[at], ends - sizes)
+            held[own] = 0
+            near = common / (sizes + sizes[k] - common) >= least
+            if not (once[k] and once.all()):
+                # Where shingles repeat their shares count, and no similarity
+                # exceeds the share of one text that is in the other.
+                share[own] = block["times"][k] / block["times"][k].sum()
+                near = np.where(once & once[k], near, np.add.reduceat(share[at], ends - sizes) >= least)
+                share[own] = 0
+            maybe = near & (label != label[k])
+            for other in np.flatnonzero(maybe & (part != part[k]) if apart else maybe):
+                if label[other] != label[k] and (once[k] and once[other] or probability_jaccard(
+                        *block.loc[k, ["shingles", "times"]], *block.loc[other, ["shingles", "times"]]) >= least):
+                    out.append((block["digest"][k], block["digest"][other]))
+                    label[label == label[other]] = label[k]
+        return pd.DataFrame(out, columns=["a", "b"])
+
+    return link
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -185,42 +238,34 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
-def link_buckets(members: DataFrame, docs: DataFrame, reps: DataFrame, least: float) -> DataFrame | None:
+def link_buckets(members: DataFrame, docs: DataFrame, reps: DataFrame, least: float) -> DataFrame:
     """Classes of the texts that share a bucket, from members (bucket, digest).
 
-    The first round compares all members of a bucket with one of them: the text
-    that meets the most others in all its buckets, as an original does among its
-    copies. Later rounds take more texts of each bucket, compare them with those
-    that are not of their class yet, and end when no such pair is left. Pairs
-    within a class are thus never formed."""
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    First all members of a bucket are compared with one of them: the text that
+    meets the most others in all its buckets, as an original does among its
+    copies. That settles most buckets. Where several classes are left in one,
+    its members are compared in blocks, across classes only, until each class
+    is linked or known to be apart; links come out, never pairs."""
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.sum(F.xxhash64("digest").cast("decimal(38,0)")).alias("set")).where("size > 1")
+    # The same texts often share several buckets; one of these is enough.
+    sizes = sizes.groupBy("size", "set").agg(F.min("bucket").alias("bucket"), F.count("*").alias("bands"))
     crowded = materialise(members.join(sizes, "bucket"))
-    if crowded.isEmpty():
-        return None
-    met = crowded.groupBy("digest").agg(F.sum("size").alias("met"))
+    met = crowded.groupBy("digest").agg(F.sum(F.col("size") * F.col("bands")).alias("met"))
     pivots = crowded.join(met, "digest").groupBy("bucket").agg(F.max(F.struct("met", "digest"))["digest"].alias("pivot"))
-    labels = links = tried = None
-    share = 1
-    while True:
-        pairs = crowded.join(pivots, "bucket").where("digest <> pivot")
-        if labels is not None:
-            pairs = (pairs.join(labels, "digest", "left").withColumnRenamed("label", "own")
-                     .join(labels.select(F.col("digest").alias("pivot"), "label"), "pivot", "left")
-                     .where(F.coalesce("own", "digest") != F.coalesce("label", "pivot")))
-        pairs = pairs.select(F.least("digest", "pivot").alias("a"), F.greatest("digest", "pivot").alias("b")).distinct()
-        pairs = materialise(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
-        if not pairs.isEmpty():
-            tried = pairs if tried is None else tried.union(pairs)
-            found = materialise(verified(pairs, docs, reps, least))
-            if not found.isEmpty():
-                links = found if links is None else links.union(found)
-                labels = connected(links)
-        if crowded.where(F.col("size") > share).isEmpty():
-            return labels
-        crowded = crowded.where(F.col("size") > share) if share > 1 else crowded.where("size > 2")
-        share *= MORE_PIVOTS
-        place = F.pmod(F.xxhash64("digest", "bucket"), F.lit(1 << 20)) / (1 << 20)
-        pivots = crowded.where(place * F.col("size") < share).select("bucket", F.col("digest").alias("pivot"))
+    pairs = crowded.join(pivots, "bucket").where("digest <> pivot").select(
+        F.least("digest", "pivot").alias("a"), F.greatest("digest", "pivot").alias("b")).distinct()
+    links = materialise(verified(materialise(pairs), docs, reps, least))
+    labels = connected(links)
+
+    classed = crowded.where("size > 2").join(labels, "digest", "left").withColumn("label", F.coalesce("label", "digest"))
+    open_ = classed.groupBy("bucket").agg(F.min("label").alias("one"), F.max("label").alias("other")).where("one <> other").select("bucket")
+    classed = materialise(classed.join(open_, "bucket").select("bucket", "digest", "label", F.ceil(F.col("size") / BLOCK_TEXTS).cast("int").alias("parts")))
+    placed = (classed.withColumn("part", F.pmod(F.xxhash64("digest"), "parts").cast("int"))
+              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+              .select("bucket", F.least("part", "with").alias("row"), F.greatest("part", "with").alias("column"), "part", "digest", "label"))
+    texts = materialise(texts_of(classed.select("digest"), docs, reps).mapInPandas(counted, "digest binary, shingles array<bigint>, times array<int>"))
+    more = materialise(placed.join(texts, "digest").groupBy("bucket", "row", "column").applyInPandas(link_classes(least), "a binary, b binary"))
+    return labels if more.isEmpty() else connected(links.union(more).distinct())
 
 
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least: float = SIMILARITY) -> DataFrame:
@@ -239,9 +284,7 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
                        .select("digest", "first.*", "copies", "bands"))
     members = reps.select("digest", F.posexplode("bands").alias("band", "hash")).select(F.xxhash64("band", "hash").alias("bucket"), "digest")
     labels = link_buckets(members, own, reps, least)
-    classes = reps.select("digest", "id", "copies", F.col("digest").alias("label"))
-    if labels is not None:
-        classes = classes.drop("label").join(labels, "digest", "left").withColumn("label", F.coalesce("label", "digest"))
+    classes = reps.select("digest", "id", "copies").join(labels, "digest", "left").withColumn("label", F.coalesce("label", "digest"))
     classes = classes.join(classes.groupBy("label").agg(F.min("id").alias("class_id")), "label").select("digest", "class_id", "copies")
     known = marked.select(F.col("id").alias("__id"), F.col("version").alias("__version"), "digest").distinct().join(classes, "digest").select(
         "__id", "__version", F.col("class_id").alias("__class"), F.col("copies").alias("__copies"))
