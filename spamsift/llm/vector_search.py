@@ -41,6 +41,8 @@ CALIBRATION_QUERIES = 200
 RECALL = 0.97
 # Rows, and queries, of one leaf that are compared at a time.
 PART_ROWS, PART_QUERIES = 20_000, 2_000
+# Leaves whose best give the score that rows of the other leaves must reach.
+FIRST_LEAVES = 8
 QUERY_EVERY = 20
 
 
@@ -178,6 +180,7 @@ def compare(neighbours: int):
                 rough = wanted[start:start + 256] @ values.T
                 last = max(0, rough.shape[1] - neighbours - 1)
                 least = np.partition(rough, last, axis=1)[:, last]
+                least = np.maximum(least, queries["bound"].to_numpy()[start:start + 256])
                 slack = 1e-9 * (1 + np.abs(rough).max(axis=1))
                 for k, query in enumerate(queries["query_id"][start:start + 256]):
                     near = np.flatnonzero((rough[k] >= least[k] - slack[k]) & (ids != query))
@@ -216,7 +219,7 @@ def nearest_of_size(rows: DataFrame, marked: DataFrame, neighbours: int) -> Data
     filed = materialise(rows.select("id", "vector", copy.alias("copy")).where(F.col("copy") <= neighbours + 1)
                         .select("id", "vector", leaves_column(index, 1, False)("vector")[0].alias("leaf")))
     visits = materialise(rows.join(marked, "id", "left_semi").select(
-        F.col("id").alias("query_id"), F.col("vector").alias("wanted"), F.explode(leaves_column(index, index.visits, True)("vector")).alias("leaf")))
+        F.col("id").alias("query_id"), F.col("vector").alias("wanted"), F.posexplode(leaves_column(index, index.visits, True)("vector")).alias("turn", "leaf")))
 
     # Crowded leaves are compared in parts, of their rows and of their queries.
     def parts(df: DataFrame, name: str, most: int) -> DataFrame:
@@ -232,11 +235,19 @@ def nearest_of_size(rows: DataFrame, marked: DataFrame, neighbours: int) -> Data
 
     keys = ["leaf", "row_part", "query_part"]
     placed = filed.join(leaves, "leaf").select("leaf", one("row_part", "id"), every("query_part"), "id", "vector")
-    asked = visits.join(leaves, "leaf").select("leaf", every("row_part"), one("query_part", "query_id"), "query_id", "wanted")
-    best = asked.groupBy(*keys).cogroup(placed.groupBy(*keys)).applyInPandas(
-        compare(neighbours), "query_id bigint, vec_id bigint, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= neighbours)
+
+    def best(visited: DataFrame) -> DataFrame:
+        asked = visited.join(leaves, "leaf").select("leaf", every("row_part"), one("query_part", "query_id"), "query_id", "wanted", "bound")
+        return asked.groupBy(*keys).cogroup(placed.groupBy(*keys)).applyInPandas(compare(neighbours), "query_id bigint, vec_id bigint, score double")
+
+    def ranked(found: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= neighbours)
+
+    first = materialise(ranked(best(visits.where(F.col("turn") < FIRST_LEAVES).withColumn("bound", F.lit(float("-inf"))))))
+    bounds = first.where(F.col("rank") == neighbours).select("query_id", F.col("score").alias("bound"))
+    later = visits.where(F.col("turn") >= FIRST_LEAVES).join(bounds, "query_id", "left").fillna(float("-inf"), ["bound"])
+    return ranked(first.drop("rank").unionByName(best(later)))
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
