@@ -38,6 +38,8 @@ UNSEEN = frozenset("head noscript template svg select button object canvas audio
 # What an opening tag ends, and what keeps it from ending more.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr", "td", "th"}, {"table"}),
         "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "body": ({"head"}, set())}
+# Elements that are text or lists of it, and runs of text.
+PLAIN = frozenset(["", *"p h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd figure figcaption address tbody tr td th".split()])
 # Parts of class, id and role names that tell what an element is for.
 AWAY = re.compile(r"(?:^|[^a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar|side|widget\w*|foot\w*|header|masthead|topbar|contentinfo|complementary|cookies?|consent|notice|"
                   r"popup|modal|overlay|alert|comments?|commentlist|respond|replies|disqus|related|recommend\w*|share|sharing|social|subscribe|newsletter|signup|login|search|form|pagination|pager|tags|toolbar|copyright|legal|disclaimer)(?:$|[^a-z])")
@@ -117,9 +119,14 @@ def features(block: Block) -> tuple[str, ...]:
     return (f"size {min(max(size.bit_length(), 4), 9)}", f"links {min(3, 4 * block.linked // size)}", f"ends {block.text[-1] in '.!?:;…”»'}")
 
 
-def kind(parent: Block) -> str:
-    """Parents of one kind have their children alike to the same degree."""
-    return "named" if parent.hint else parent.tag if parent.tag in ("html", "body", "div", "main", "article", "section", "table") else "plain"
+def kind(block: Block) -> str:
+    return "named" if block.hint else "plain" if block.tag in PLAIN else block.tag
+
+
+def bond(parent: Block, child: Block) -> str:
+    """Bonds of one name hold parent and child together to the same degree: a
+    paragraph of an article is nearly always part of it, an aside seldom."""
+    return f"{kind(parent)} {kind(child)}"
 
 
 class Model:
@@ -146,7 +153,7 @@ class Model:
                     a, b = a + self.own[name][0], b + self.own[name][1]
             most = max(a, b)
             up.append([exp(a - most), exp(b - most)])
-        links = [self.link.get(kind(tree[block.parent]), self.even) for block in tree]
+        links = [self.link.get(bond(tree[block.parent], block), self.even) for block in tree]
         sent = [(1.0, 1.0)] * len(tree)
         for k in range(len(tree) - 1, 0, -1):  # from the leaves to the root
             (a, b), (p, q), above = up[k], links[k], up[tree[k].parent]
@@ -186,7 +193,7 @@ def count_labels(page: list[tuple[str, int]]) -> Counter:
         out["block", label] += 1
         out.update(("feature", name, label) for name in features(block))
         if block.parent >= 0:
-            out["link", kind(tree[block.parent]), labels[block.parent], label] += 1
+            out["link", bond(tree[block.parent], block), labels[block.parent], label] += 1
     return out
 
 
