@@ -60,29 +60,37 @@ def accepted_records(spark: SparkSession, folder: str) -> DataFrame:
     return envelopes.accepted(verdicts(spark, folder))
 
 
+def input_list(table: str) -> str:
+    """Where a deduplicated table keeps the list of files that it was made of."""
+    return f"{table.rstrip('/')}-inputs"
+
+
 def dedupe_replayed_lines(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Redelivered lines collapsed to one row per line_id, written as a table
     and read back.
 
-    With `table`, the folder of an earlier result, only the deliveries
-    received after that table's latest arrival are read (the bound reaches
-    the Parquet scan as a pushed filter), collapsed and merged into its rows:
-    the earliest first arrival keeps its stream and value, the latest last
-    arrival wins and delivery counts add. The feed is append-only in arrival
-    order, so nothing is counted twice. The merged table is a new folder;
-    the earlier one is left as it was.
+    With `table`, the folder of an earlier result, only input files that it
+    doesn't hold yet are read, collapsed and merged into its rows: the earliest
+    first arrival keeps its stream and value, the latest last arrival wins and
+    delivery counts add. Files decide and not arrival times, as lines can land
+    hours late. The merged table is a new folder with its list of input files
+    beside it; the earlier one is left as it was.
     """
     lines = tables.read(spark, folder, "message_lines").select("line_id", "stream", "received_at", "value")
+    files = set(lines.inputFiles())
     if table is None:
         merged = envelopes.dedupe_lines(lines)
     else:
-        existing = spark.read.parquet(table)
-        horizon = existing.agg(F.max(F.unix_micros("last_received_at"))).first()[0]
-        if horizon is not None:
-            lines = lines.where(F.col("received_at") > F.timestamp_micros(F.lit(horizon)))
-        merged = envelopes.merge_deliveries(existing, envelopes.dedupe_lines(lines))
+        held = {r["file"] for r in spark.read.parquet(input_list(table)).collect()}
+        new = sorted(files - held)
+        files |= held
+        merged = spark.read.parquet(table)
+        if new:
+            later = spark.read.schema(lines.schema).parquet(*new)
+            merged = envelopes.merge_deliveries(merged, envelopes.dedupe_lines(later))
     path = output_dir(spark, "dedupe_replayed_lines")
     merged.write.mode("overwrite").parquet(path)
+    spark.createDataFrame([(f,) for f in sorted(files)], "file string").coalesce(1).write.parquet(input_list(path))
     return spark.read.parquet(path)
 
 

@@ -288,6 +288,13 @@ def stream_gaussian_nb(spark: SparkSession, folder: str,
 KMEANS_STATE = "step bigint, line_id bigint, cluster int, centre array<double>, count double"
 
 
+def newest_centres(saved: DataFrame) -> DataFrame:
+    """The centres after the last envelope. A micro-batch saves one set for
+    each of its envelopes, so the step decides and not the epoch."""
+    last = saved.agg(F.max("step")).first()[0]
+    return saved.where(F.col("step") == F.lit(last))
+
+
 def stream_kmeans(spark: SparkSession, folder: str, batch_size: int = 500,
                 root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The stored two-centre k-means updated envelope by envelope, in order of
@@ -299,7 +306,7 @@ def stream_kmeans(spark: SparkSession, folder: str, batch_size: int = 500,
     state = EpochTable(spark, f"{root}/kmeans_state", KMEANS_STATE)
 
     def resume(epoch):
-        last = state.latest(["cluster"], before=epoch).orderBy("cluster").collect()
+        last = newest_centres(state.before(epoch)).orderBy("cluster").collect()
         if not last:
             return [list(c) for c in start[0]], list(start[1]), 0
         return [list(r.centre) for r in last], [r["count"] for r in last], int(last[0].step) + 1
@@ -323,7 +330,7 @@ def stream_kmeans(spark: SparkSession, folder: str, batch_size: int = 500,
         run_stream(spark, line_source(spark, folder, max_files_per_trigger), root, [handle])
     finally:
         vocab.unpersist()
-    return state.latest(["cluster"]).select("cluster", "centre", "count")
+    return newest_centres(state.read()).select("cluster", "centre", "count")
 
 
 TRAIN_METRICS = "line_id bigint, model string, n bigint, n_correct bigint"

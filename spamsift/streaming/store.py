@@ -15,6 +15,23 @@ from pyspark.sql import functions as F
 EPOCH = "epoch"
 
 
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at `path`, without rows where nothing has been written yet.
+    Any other failure to read it is raised: taken for an empty table, it would
+    make every earlier row new again."""
+    try:
+        found = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in NOTHING_WRITTEN:
+            raise
+        return spark.createDataFrame([], schema)
+    wanted = spark.createDataFrame([], schema).schema
+    return found.select(*(F.col(field.name).cast(field.dataType) for field in wanted))
+
+
 class EpochTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, schema
@@ -27,11 +44,7 @@ class EpochTable:
     def read(self) -> DataFrame:
         """All rows with their epoch; an empty table before the first write."""
         cols = [c.split()[0] for c in self.schema.split(",")]
-        try:
-            df = self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], f"{self.schema}, {EPOCH} bigint")
-        return df.select(*cols, F.col(EPOCH).cast("bigint"))
+        return read_or_empty(self.spark, self.path, f"{self.schema}, {EPOCH} bigint").select(*cols, F.col(EPOCH).cast("bigint"))
 
     def before(self, epoch: int) -> DataFrame:
         return self.read().where(F.col(EPOCH) < F.lit(int(epoch)))

@@ -46,3 +46,14 @@ def test_merge_equals_one_pass(spark):
     assert _rows(merged) == _rows(whole)
     got = {r.line_id: (r.deliveries, r.value) for r in merged.collect()}
     assert got == {1: (3, EARLY[0][3]), 2: (2, None), 3: (1, "{}"), 4: (2, "oops"), 5: (1, "{}")}
+
+
+def test_late_lines_are_merged(spark):
+    """A file that lands later can hold deliveries that arrived earlier."""
+    folder = tempfile.mkdtemp(prefix="lines-")
+    _write(folder, "part-0.parquet", LATE)
+    table = ingest_jobs.dedupe_replayed_lines(spark, folder).inputFiles()[0].rsplit("/", 1)[0]
+    _write(folder, "part-1.parquet", EARLY)
+    merged = ingest_jobs.dedupe_replayed_lines(spark, folder, table=table)
+    assert _rows(merged) == _rows(ingest_jobs.dedupe_replayed_lines(spark, folder))
+    assert 3 in {r.line_id for r in merged.collect()}
