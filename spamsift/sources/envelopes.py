@@ -3,7 +3,7 @@
 A line is one JSON object whose members are records; a record is an object
 whose member values, in document order, are subject, text and label. Names
 carry no meaning, so both levels are parsed into maps, which keep document
-order and repeated keys. Parsing in two steps means one bad record never
+order and repeated keys. Only strict JSON counts. Parsing in two steps means one bad record never
 nulls the rest of its envelope.
 """
 
@@ -23,17 +23,37 @@ LINE_SCHEMA = T.StructType([
 ])
 
 _MAP = "map<string,string>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 WIDTH = 3
 
 
 def parse_envelope(value: Column) -> Column:
-    """Map of record key to raw record text; null unless `value` is a JSON object."""
-    return F.from_json(value, _MAP)
+    """Members of an envelope in document order, as an array of (record_key,
+    raw, is_object); null unless the whole of `value` is one JSON object.
 
-
-def record_fields(raw: Column) -> Column:
-    """Field values of a record in document order; null unless it is an object."""
-    return F.map_values(F.from_json(raw, _MAP))
+    Spark's parser stops after the first JSON value. The text is therefore
+    parsed as the first of two array elements; the second is named by the
+    text's own digest, so text that closes the array early or adds elements
+    never yields exactly these two.
+    """
+    digest = F.md5(value)
+    pair = F.from_json(F.concat(F.lit("["), value, F.lit(',{"'), digest, F.lit('":""}]')), f"array<{_MAP}>", _STRICT)
+    whole = (F.size(pair) == 2) & F.map_contains_key(F.get(pair, 1), digest)
+    members = F.map_entries(F.get(pair, 0))
+    # Spark returns a string member without its quotes, so a string that holds
+    # JSON text looks like an object. With a space put before each brace that
+    # opens a string, only real objects still start with one.
+    spaced = F.regexp_replace(value, r'"(\{|\\u007[bB])', '" {')
+    real = F.when(spaced == value, members).otherwise(F.map_entries(F.from_json(spaced, _MAP, _STRICT)))
+    typed = F.zip_with(members, real, lambda m, r: F.struct(
+        m["key"].alias("record_key"), m["value"].alias("raw"),
+        F.coalesce(r["value"].startswith("{"), F.lit(False)).alias("is_object")))
+    return F.when(whole, typed)
+
+
+def record_fields(member: Column) -> Column:
+    """Field values of an envelope member in document order; null unless it is an object."""
+    return F.when(member["is_object"], F.map_values(F.from_json(member["raw"], _MAP, _STRICT)))
 
 
 def dedupe_lines(lines: DataFrame) -> DataFrame:
@@ -68,9 +88,9 @@ def decode(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """One row per member of each object envelope, in document order:
     `keep` columns, pos, record_key, n_fields and fields."""
     env = lines.select(*keep, parse_envelope(F.col("value")).alias("_env"))
-    members = env.select(*keep, F.posexplode("_env").alias("pos", "record_key", "_raw"))
-    fields = record_fields(F.col("_raw"))
-    return members.select(*keep, F.col("pos").cast("int").alias("pos"), "record_key",
+    members = env.select(*keep, F.posexplode("_env").alias("pos", "_member"))
+    fields = record_fields(F.col("_member"))
+    return members.select(*keep, F.col("pos").cast("int").alias("pos"), "_member.record_key",
                           F.size(fields).cast("int").alias("n_fields"),
                           fields.alias("fields")).withColumn(
         "n_fields", F.when(F.col("fields").isNull(), F.lit(None).cast("int"))
@@ -101,7 +121,8 @@ def validate(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "stream")) ->
 
     Rows: one per rejected line (pos null, reason `bad_envelope`) and one per
     record of an object envelope, with its reason (null when accepted) and
-    its three fields. `{}` yields no rows. Downstream filters split the
+    its first three fields. `value` keeps the raw text of a rejected line or
+    record, so that it can be repaired. `{}` yields no rows. Downstream filters split the
     result into accepted records and the quarantine.
     """
     env = lines.select(*keep, "value", parse_envelope(F.col("value")).alias("_env"))
@@ -110,13 +131,13 @@ def validate(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "stream")) ->
         *[F.lit(None).cast("string").alias(f"feature{i}") for i in range(WIDTH)],
         "value")
     members = env.where(F.col("_env").isNotNull()).select(
-        *keep, F.posexplode("_env").alias("pos", "_key", "_raw"))
-    fields = record_fields(F.col("_raw"))
-    records = members.select(*keep, F.col("pos").cast("int").alias("pos"), fields.alias("_f"))
+        *keep, F.posexplode("_env").alias("pos", "_member"))
+    fields = record_fields(F.col("_member"))
+    records = members.select(*keep, F.col("pos").cast("int").alias("pos"), fields.alias("_f"), "_member.raw")
     records = records.select(
         *keep, "pos", record_reason(F.col("_f")).alias("reason"),
         *[F.get(F.col("_f"), i).alias(f"feature{i}") for i in range(WIDTH)],
-        F.lit(None).cast("string").alias("value"))
+        F.when(record_reason(F.col("_f")).isNotNull(), F.col("raw")).alias("value"))
     return bad_lines.unionByName(records)
 
 

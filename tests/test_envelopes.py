@@ -55,3 +55,36 @@ def test_dedupe_keeps_first_delivery(spark):
     rows = {r.line_id: r for r in envelopes.dedupe_lines(df).collect()}
     assert rows[1].deliveries == 2 and rows[1].first_received_at == datetime(2026, 3, 1, 0, 0, 1)
     assert rows[2].value is None
+
+
+# Made-up lines for the strict parser: value, and whether it is one JSON object.
+STRICT = [
+    ('{"0":{"a":"S","b":"M","c":"ham"}}', True),
+    ('  {"0":{"a":"S","b":"M","c":"ham"}}\n', True),
+    ('{"0":{"a":"S"}} trailing', False),
+    ('{"0":{"a":"S"}}{"1":{"a":"S"}}', False),
+    ('{"0":{"a":"S"}},{"1":{"a":"S"}}', False),
+    ('{"0":{"a":"S"}}],[{"1":{"a":"S"}}', False),
+    ("{'0':{'a':'S'}}", False),
+    ('{"0":{"a":NaN}}', False),
+    ('{"0":{"a":"S"}', False),
+    ('"{}"', False), ("null", False), ("", False), ("7", False),
+]
+
+
+def test_only_whole_strict_objects_are_envelopes(spark):
+    lines = spark.createDataFrame([(i, "train", v) for i, (v, _) in enumerate(STRICT)],
+                                  "line_id long, stream string, value string")
+    bad = {r.line_id: r.value for r in envelopes.rejected(envelopes.validate(lines)).collect() if r.reason == "bad_envelope"}
+    assert bad == {i: v for i, (v, good) in enumerate(STRICT) if not good}
+
+
+def test_string_holding_json_text_is_no_record(spark):
+    value = (r'{"0":"{\"a\":\"S\",\"b\":\"M\",\"c\":\"ham\"}","1":{"a":"{x}","b":"say \"{y}\"","c":"ham"},'
+             r'"1":"\u007b\"a\":1}","2":{"a":"S","b":"T","b":"ham"},"3":null}')
+    lines = spark.createDataFrame([(1, "train", value)], "line_id long, stream string, value string")
+    rows = envelopes.decode(lines).orderBy("pos").collect()
+    assert [r.record_key for r in rows] == ["0", "1", "1", "2", "3"]
+    assert [r.fields for r in rows] == [None, ["{x}", 'say "{y}"', "ham"], None, ["S", "T", "ham"], None]
+    kept = {r.pos: r.value for r in envelopes.rejected(envelopes.validate(lines)).collect()}
+    assert kept == {0: '{"a":"S","b":"M","c":"ham"}', 2: '{"a":1}', 4: None}
