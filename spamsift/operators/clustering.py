@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -36,6 +37,23 @@ def batch_update(rows: DataFrame, centres: list[list[float]], counts: list[float
     return centres, counts, assigned
 
 
+def seed_centres(xs: np.ndarray, seed: int = 0, iterations: int = 50) -> np.ndarray:
+    """Two starting centres from a batch that fits in one task: a random row and
+    one drawn by squared distance from it, moved by Lloyd's iterations."""
+    rng = np.random.default_rng(seed)
+    first = xs[rng.integers(len(xs))]
+    far = ((xs - first) ** 2).sum(axis=1)
+    second = xs[rng.choice(len(xs), p=far / far.sum())] if far.sum() > 0 else first
+    centres = np.stack([first, second])
+    for _ in range(iterations):
+        near = ((xs[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+        moved = np.stack([xs[near == k].mean(axis=0) if (near == k).any() else centres[k] for k in (0, 1)])
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
+    return centres
+
+
 def seed_fit(rows: DataFrame, k: int = 2, seed: int = 0, max_iter: int = 50) -> DataFrame:
     """Fresh k-means: k-means|| seeding (distance-weighted sampling) under a
     fixed seed, Lloyd iterations to a local optimum, then each row assigned

@@ -3,7 +3,11 @@ frozen-embedding document vectors."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spamsift.functions import text
@@ -32,6 +36,34 @@ def index_labels(labels: DataFrame, label_col: str = "feature2", anchor: str = "
     return numbered.select("label", F.col("_ord").cast("double").alias("label_index"), "n")
 
 
+# Largest vocabulary that every task holds whole, in bytes of its vectors.
+HELD_BYTES = 256 * 1024 ** 2
+
+EMBEDDED = "vector array<double>, n_known int, n_unknown int"
+
+
+def mean_of_held_vectors(word_vectors: DataFrame, width: int) -> Callable[[Column], Column]:
+    """A function of a column of words to their mean vector, from a vocabulary
+    small enough for every task. Nothing is shuffled, and a text costs one
+    product over its distinct words however long it is."""
+    found = word_vectors.select("word", "vector").toPandas()
+    matrix = np.stack(found["vector"].to_numpy()).astype(float) if len(found) else np.zeros((0, width))
+    held = word_vectors.sparkSession.sparkContext.broadcast((pd.Index(found["word"], dtype=object), matrix))
+
+    @F.pandas_udf(EMBEDDED)
+    def embedded(texts: pd.Series) -> pd.DataFrame:
+        index, vectors = held.value
+        out = []
+        for words in texts:
+            words = [] if words is None else words
+            places, counts = np.unique(index.get_indexer(words), return_counts=True)
+            known = places >= 0
+            n = int(counts[known].sum())
+            out.append(((counts[known] @ vectors[places[known]]) / max(len(words), 1), n, len(words) - n))
+        return pd.DataFrame(out, columns=["vector", "n_known", "n_unknown"])
+    return embedded
+
+
 def embed(df: DataFrame, word_vectors: DataFrame, keys: list[str],
           words_col: str = "filtered_words", width: int = WIDTH,
           by: tuple[str, ...] = ()) -> DataFrame:
@@ -39,11 +71,15 @@ def embed(df: DataFrame, word_vectors: DataFrame, keys: list[str],
 
     Unknown words add zero but still count in the denominator; a row with no
     words gets `width` zeros. With `by` (columns among `keys`), each group of
-    rows has its own vocabulary, matched on those columns and the word. The
-    vocabulary side is broadcast only after its size is checked. The
-    per-dimension sums are partial-aggregated in each task, so only one row
-    per key crosses the shuffle however long the text.
+    rows has its own vocabulary, matched on those columns and the word. One
+    vocabulary of up to HELD_BYTES is looked up inside each task. Any other is
+    joined word by word; the sums are partial-aggregated in each task, so only
+    one row per key crosses the shuffle however long the text.
     """
+    most = HELD_BYTES // (8 * width)
+    if not by and word_vectors.limit(most + 1).count() <= most:
+        found = mean_of_held_vectors(word_vectors, width)(F.col(words_col))
+        return df.select(*keys, found.alias("_e")).select(*keys, "_e.*")
     exploded = df.select(*keys, F.explode_outer(words_col).alias("word"))
     vocab = broadcast_if_small(word_vectors.select(*by, "word", "vector"))
     joined = exploded.join(vocab, [*by, "word"], "left")

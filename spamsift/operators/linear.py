@@ -11,6 +11,8 @@ holds a third of the rows is still spread over every task.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -96,6 +98,8 @@ def newton_logistic(rows: DataFrame, key: str, init: DataFrame | None = None,
         largest = weights.agg(F.max("_step")).first()[0]
         if largest is None or largest < tol:
             break
+    else:
+        raise RuntimeError(f"the logistic fits did not converge in {max_iter} steps")
     out = weights.join(counts, key)
     return out.select(key, "n", F.slice("_w", 1, width).alias("coefficients"),
                       F.element_at("_w", width + 1).alias("intercept"))
@@ -127,6 +131,63 @@ def sgd_update(coef: list[float], intercept: float, stats, eta: float = ETA,
     return new.tolist(), intercept - eta * gb / n
 
 
+def gradient(w: np.ndarray, xs: np.ndarray, ys: np.ndarray) -> np.ndarray:
+    """Sum over rows of (p - y) x, then of (p - y), under weights with the intercept last."""
+    r = 1.0 / (1.0 + np.exp(-(xs @ w[:-1] + w[-1]))) - ys
+    return np.append(xs.T @ r, r.sum())
+
+
+def curvature(w: np.ndarray, xs: np.ndarray) -> np.ndarray:
+    """Second derivative of the summed logistic loss at weights with the intercept last."""
+    x = np.hstack([xs, np.ones((len(xs), 1))])
+    p = 1.0 / (1.0 + np.exp(-(x @ w)))
+    return (x * (p * (1.0 - p))[:, None]).T @ x
+
+
+def penalty(width: int, reg: float = 1.0) -> np.ndarray:
+    """Second derivative of the L2 penalty, which leaves out the intercept."""
+    return np.diag(np.append(np.full(width, reg), 0.0))
+
+
+def sgd_pass(w: np.ndarray, xs: np.ndarray, ys: np.ndarray, seen: int, eta: float = 1.0,
+             alpha: float = ALPHA) -> np.ndarray:
+    """One update of the L2 logistic loss for every row, in the order given.
+    The step is eta / (1 + eta alpha t) at update t, counted over all batches
+    (`seen` rows came before)."""
+    coef, b = w[:-1].copy(), float(w[-1])
+    for t, (x, y) in enumerate(zip(xs, ys), seen):
+        step = eta / (1.0 + eta * alpha * t)
+        z = min(max(float(x @ coef) + b, -500.0), 500.0)
+        r = 1.0 / (1.0 + math.exp(-z)) - y
+        coef *= 1.0 - step * alpha
+        coef -= step * r * x
+        b -= step * r
+    return np.append(coef, b)
+
+
+def fit_exact(xs: np.ndarray, ys: np.ndarray, reg: float = 1.0, max_iter: int = 100, tol: float = 1e-10) -> np.ndarray:
+    """The exact L2 logistic fit of a batch that fits in one task, by damped
+    Newton steps; weights with the intercept last."""
+    x = np.hstack([xs, np.ones((len(xs), 1))])
+    ridge = penalty(xs.shape[1], reg)
+
+    def loss(w):
+        z = x @ w
+        return np.logaddexp(0.0, z).sum() - ys @ z + 0.5 * w @ ridge @ w
+
+    w = np.zeros(x.shape[1])
+    for _ in range(max_iter):
+        p = 1.0 / (1.0 + np.exp(-(x @ w)))
+        step = np.linalg.solve(curvature(w, xs) + ridge, x.T @ (p - ys) + ridge @ w)
+        if np.abs(step).max() < tol:
+            return w - step
+        size, now = 1.0, loss(w)
+        while loss(w - size * step) > now + 1e-9 * abs(now) and size > 1e-6:
+            size /= 2
+        w = w - size * step
+    raise RuntimeError(f"the logistic fit did not converge in {max_iter} steps")
+
+
 def fit_logistic(rows: DataFrame, reg: float = 1.0, tol: float = 1e-12,
                  max_iter: int = 1000) -> tuple[int, list[float], float]:
     """One exact L2 logistic fit with Spark ML's distributed L-BFGS.

@@ -35,10 +35,11 @@ def _ratio(num, den):
     return F.coalesce(F.try_divide(num, den), F.lit(0.0))
 
 
-def class_report(cells: DataFrame) -> DataFrame:
-    """Precision, recall, F1 and support per class, then accuracy, macro and
+def class_report(cells: DataFrame, keys: list[str] = ()) -> DataFrame:
+    """Per group of `keys`: precision, recall, F1 and support per class, then accuracy, macro and
     weighted averages, from pooled (label, prediction, n) cells. 0/0 is 0."""
-    c = cells.agg(*[F.coalesce(F.sum(F.when((F.col("label") == l) & (F.col("prediction") == p),
+    grouped = cells.groupBy(*keys) if keys else cells
+    c = grouped.agg(*[F.coalesce(F.sum(F.when((F.col("label") == l) & (F.col("prediction") == p),
                                             F.col("n"))), F.lit(0)).alias(f"c{int(l)}{int(p)}")
                     for l in (0.0, 1.0) for p in (0.0, 1.0)])
     per = []
@@ -57,13 +58,13 @@ def class_report(cells: DataFrame) -> DataFrame:
                         sup.cast("bigint").alias("support"))
     none = F.lit(None).cast("double")
     rows = w.select(
-        row("0", F.col("p0"), F.col("r0"), F.col("f0"), F.col("s0")).alias("a"),
+        *keys, row("0", F.col("p0"), F.col("r0"), F.col("f0"), F.col("s0")).alias("a"),
         row("1", F.col("p1"), F.col("r1"), F.col("f1"), F.col("s1")).alias("b"),
         row("accuracy", none, none, acc, F.col("s")).alias("c"),
         row("macro avg", avg("p"), avg("r"), avg("f"), F.col("s")).alias("d"),
         row("weighted avg", wavg("p"), wavg("r"), wavg("f"), F.col("s")).alias("e"))
-    out = rows.select(F.explode(F.array("a", "b", "c", "d", "e")).alias("x")).select("x.*")
-    return out.select("row", F.col("precision").cast("double"), F.col("recall").cast("double"),
+    out = rows.select(*keys, F.explode(F.array("a", "b", "c", "d", "e")).alias("x")).select(*keys, "x.*")
+    return out.select(*keys, "row", F.col("precision").cast("double"), F.col("recall").cast("double"),
                       F.col("f1").cast("double"), F.col("support").cast("bigint"))
 
 

@@ -117,12 +117,9 @@ class RefitTrainer(stream_jobs.StreamTrainer):
     def train_chunked(self, staged: Staged, anchor: DataFrame, order: list, models, epoch: int,
                       base: int, step_key: str) -> list[tuple]:
         """Per chunk of CHUNK envelopes: fit the word vectors concurrently,
-        embed all envelopes in one join and solve their exact logistic fits
-        together (a fit does not depend on earlier envelopes).
-
-        With fresh models every envelope is an independent sequence, so the
-        whole chunk then takes its single step in one pass. Otherwise the
-        other learners step through the envelopes in order, carrying state.
+        embed all envelopes in one join and learn them in one pass. With fresh
+        models every envelope is a sequence of its own; otherwise all form one
+        sequence that carries its state.
         """
         vec_path = output_dir(self.spark, "refit_vectors")
         out, last = [], models
@@ -138,30 +135,17 @@ class RefitTrainer(stream_jobs.StreamTrainer):
                 continue
             keys = list(step_of)
             embedded = self.embed_chunk(staged, vec_path, keys, step_key)
-            if self.fresh:
-                feats = embedded.select(F.col(step_key).cast("bigint").alias("seq"),
-                                        F.lit(0).cast("bigint").alias("step"),
-                                        F.col("vector").alias("features"), "label").persist()
-                fits = sequential.logistic_fits(feats, ["seq", "step"])
-                states = {k: self.new_models() for k in keys}
-                scored = sequential.run_steps(
-                    lambda _s: feats, [0], states, fits, seed=self.seed, seq_steps=step_of,
-                    on_step=lambda seq, _st, m: self.versions.add(epoch, step_of[seq], m))
-                out += [(seq, name, cnt, correct) for seq, _, cnt, name, correct in scored]
-                last = states[max(keys, key=step_of.get)]
-            else:
-                steps = F.broadcast(self.spark.createDataFrame(list(step_of.items()),
-                                                               f"{step_key} bigint, step bigint"))
-                feats = (embedded.join(steps, step_key)
-                         .select(F.lit(0).cast("bigint").alias("seq"), "step",
-                                 F.col("vector").alias("features"), "label").persist())
-                fits = sequential.logistic_fits(feats, ["seq", "step"])
-                key_of = {v: k for k, v in step_of.items()}
-                scored = sequential.run_steps(
-                    lambda st: feats.where(F.col("step") == F.lit(st)), [step_of[k] for k in keys],
-                    {0: models}, fits, seed=self.seed,
-                    on_step=lambda seq, st, m: self.versions.add(epoch, st, m))
-                out += [(key_of[st], name, cnt, correct) for _, st, cnt, name, correct in scored]
+            steps = self.spark.createDataFrame(list(step_of.items()), f"{step_key} bigint, step bigint")
+            own = F.col(step_key).cast("bigint") if self.fresh else F.lit(0).cast("bigint")
+            feats = (embedded.join(F.broadcast(steps), step_key)
+                     .select(own.alias("seq"), "step", F.xxhash64(step_key, "pos").alias("row"),
+                             F.col("vector").alias("features"), "label").persist())
+            states = {k: self.new_models() for k in keys} if self.fresh else {0: last}
+            key_of = {v: k for k, v in step_of.items()}
+            scored = sequential.advance(feats, states, sequential.LEARNERS, seed=self.seed,
+                                        on_step=lambda _, step, m: self.versions.add(epoch, step, m))
+            out += [(key_of[step], name, cnt, correct) for _, step, cnt, name, correct in scored]
+            last = states[keys[-1]] if self.fresh else states[0]
             feats.unpersist()
         self.versions.flush()
         self.current = last
@@ -181,14 +165,14 @@ class RefitTrainer(stream_jobs.StreamTrainer):
 
     def __call__(self, new_lines: DataFrame, accepted: DataFrame, epoch: int) -> None:
         recs = stream_jobs.labelled(accepted, "train").select("line_id", "pos", "feature1", "label")
-        order = stream_jobs.envelope_order(new_lines, recs)
+        models = self.resume(epoch)
+        steps = stream_jobs.arrival_steps(new_lines, recs, models.steps)
+        order = [r.line_id for r in steps.orderBy("step").collect()]
         if not order:
             return
-        models = self.resume(epoch)
         rows = self.train(recs, order, models, epoch, base=models.steps)
         self.metrics.write(self.spark.createDataFrame(rows, TRAIN_METRICS), epoch)
-        self.state.write(self.spark.createDataFrame([sequential.to_row(models)],
-                                                    sequential.STATE_SCHEMA), epoch)
+        self.state.write(self.spark.createDataFrame([sequential.to_row(self.current)], sequential.STATE_SCHEMA), epoch)
 
     def close(self) -> None:
         pass

@@ -12,16 +12,18 @@ the last committed one. Each query returns its final table, read back.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spamsift.functions import text
+from spamsift.functions.ordering import with_ordinal
 from spamsift.functions.running import running_totals
 from spamsift.functions.sizing import broadcast_if_small
 from spamsift.functions.vectors import as_array, vector_sum
-from spamsift.operators import clustering, features, metrics, naive_bayes, neural, sequential
+from spamsift.operators import features, metrics, naive_bayes, neural, sequential
 from spamsift.operators import stored_models as sm
-from spamsift.plans.staging import Staged
+from spamsift.plans.staging import in_chunks
 from spamsift.plans.versions import VersionWriter, save_model
 from spamsift.session import output_dir
 from spamsift.sources import tables
@@ -47,19 +49,18 @@ def frozen_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read(spark, folder, "word_vectors").select("word", "vector").persist()
 
 
-def envelope_order(new_lines: DataFrame, records: DataFrame) -> list[int]:
-    """line_ids of the micro-batch's envelopes that carry records, by first
-    arrival then line_id. One id per envelope of this micro-batch reaches the
-    driver; the trigger size bounds it."""
-    with_records = new_lines.join(records.select("line_id").distinct(), "line_id", "left_semi")
-    return [r.line_id for r in
-            with_records.select("line_id", "first_received_at")
-            .orderBy("first_received_at", "line_id").collect()]
+def arrival_steps(new_lines: DataFrame, records: DataFrame, base: int = 0) -> DataFrame:
+    """(line_id, step) of the micro-batch's envelopes that carry records,
+    numbered from `base` by first arrival, then line_id."""
+    carrying = new_lines.join(records.select("line_id").distinct(), "line_id", "left_semi")
+    return with_ordinal(carrying.select("line_id", "first_received_at"), ["first_received_at", "line_id"]).select(
+        "line_id", (F.col("ordinal") + base).alias("step")).checkpoint()
 
 
-def step_keys(spark: SparkSession, order: list[int], base: int = 0) -> DataFrame:
-    return spark.createDataFrame([(int(lid), base + i) for i, lid in enumerate(order)],
-                                 "line_id bigint, step bigint")
+def learner_rows(feats: DataFrame, steps: DataFrame) -> DataFrame:
+    """Featurized records (line_id, pos, label, features) as one sequence of batches."""
+    return feats.join(steps, "line_id").select(
+        F.lit(0).cast("bigint").alias("seq"), "step", F.xxhash64("line_id", "pos").alias("row"), "features", "label")
 
 
 # Landing and counts ---------------------------------------------------------
@@ -136,22 +137,18 @@ def stream_reject_rate(spark: SparkSession, folder: str,
 # Evaluation of the stored models --------------------------------------------
 
 ENVELOPE_SCHEMA = "line_id bigint, model string, n bigint, n_correct bigint, accuracy double"
-HOURLY_SCHEMA = "window_start timestamp, model string, envelopes bigint, n bigint, n_correct bigint"
 
 
 class StreamEvaluation:
     """Per-envelope accuracy of the stored classifiers on the test stream,
-    the logistic model's per-envelope confusion cells and, optionally,
-    hourly event-time window totals."""
+    and the logistic model's per-envelope confusion cells."""
 
-    def __init__(self, spark: SparkSession, folder: str, root: str, batch_size: int = 500,
-                 hourly: bool = False):
+    def __init__(self, spark: SparkSession, folder: str, root: str, batch_size: int = 500):
         self.models = sm.load_all(tables.read(spark, folder, "model_weights"), batch_size)
         self.vocab = frozen_vocabulary(spark, folder)
         self.envelopes = EpochTable(spark, f"{root}/envelope_accuracy", ENVELOPE_SCHEMA)
         self.confusion = EpochTable(spark, f"{root}/logistic_confusion",
                                     "line_id bigint, label double, prediction double, n bigint")
-        self.hourly = EpochTable(spark, f"{root}/hourly", HOURLY_SCHEMA) if hourly else None
 
     def __call__(self, new_lines: DataFrame, accepted: DataFrame, epoch: int) -> None:
         recs = labelled(accepted, "test").select("line_id", "pos", "feature1", "label")
@@ -163,25 +160,15 @@ class StreamEvaluation:
                                                    ["line_id"]), epoch)
         finally:
             preds.unpersist()
-        if self.hourly is not None:
-            scored = self.envelopes.read().where(F.col("epoch") == epoch).drop("epoch")
-            timed = scored.join(new_lines.select("line_id", "first_received_at"), "line_id")
-            partial = timed.groupBy(F.date_trunc("hour", "first_received_at").alias("window_start"),
-                                    "model").agg(
-                F.count(F.lit(1)).alias("envelopes"), F.sum("n").alias("n"),
-                F.sum("n_correct").alias("n_correct"))
-            self.hourly.fold(partial, ["window_start", "model"], lambda: [
-                F.sum(c).cast("bigint").alias(c) for c in ("envelopes", "n", "n_correct")], epoch)
 
     def close(self) -> None:
         self.vocab.unpersist()
 
 
-def run_evaluation(spark: SparkSession, folder: str, job: str, batch_size: int = 500,
-                   hourly: bool = False, root: str | None = None,
+def run_evaluation(spark: SparkSession, folder: str, job: str, batch_size: int = 500, root: str | None = None,
                    max_files_per_trigger: int | None = None) -> tuple[StreamEvaluation, Landing]:
     root = root or output_dir(spark, job)
-    evaluation = StreamEvaluation(spark, folder, root, batch_size, hourly)
+    evaluation = StreamEvaluation(spark, folder, root, batch_size)
     try:
         landing = run_stream(spark, line_source(spark, folder, max_files_per_trigger), root, [evaluation])
     finally:
@@ -197,14 +184,29 @@ def evaluate_on_stream(spark: SparkSession, folder: str, batch_size: int = 500,
     return evaluation.envelopes.read().select("line_id", "model", "n", "n_correct", "accuracy")
 
 
+def scored_envelopes(evaluation: StreamEvaluation, landing: Landing) -> DataFrame:
+    """Per-envelope accuracy with the time each line first arrived."""
+    return evaluation.envelopes.read().drop("epoch").join(landing.first_arrivals(), "line_id")
+
+
 def stream_hourly_accuracy(spark: SparkSession, folder: str, batch_size: int = 500,
                 root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stored-model accuracy per hour of first arrival, late lines included."""
-    evaluation, _ = run_evaluation(spark, folder, "stream_hourly_accuracy", batch_size, hourly=True,
+    evaluation, landing = run_evaluation(spark, folder, "stream_hourly_accuracy", batch_size,
+                                         root=root, max_files_per_trigger=max_files_per_trigger)
+    hours = scored_envelopes(evaluation, landing).groupBy(
+        F.date_trunc("hour", "first_received_at").alias("window_start"), "model").agg(
+        F.count(F.lit(1)).alias("envelopes"), F.sum("n").alias("n"), F.sum("n_correct").alias("n_correct"))
+    return hours.withColumn("accuracy", F.try_divide(F.col("n_correct"), F.col("n")))
+
+
+def stream_classification_report(spark: SparkSession, folder: str, batch_size: int = 500,
+                                 root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Precision, recall, F1 and support of the stored logistic model per test
+    envelope: both classes, accuracy, macro and weighted averages."""
+    evaluation, _ = run_evaluation(spark, folder, "stream_classification_report", batch_size,
                                    root=root, max_files_per_trigger=max_files_per_trigger)
-    return (evaluation.hourly.latest(["window_start", "model"])
-            .select("window_start", "model", "envelopes", "n", "n_correct",
-                    F.try_divide(F.col("n_correct"), F.col("n")).alias("accuracy")))
+    return metrics.class_report(evaluation.confusion.read(), ["line_id"])
 
 
 def stream_confusion_matrix(spark: SparkSession, folder: str, batch_size: int = 500,
@@ -227,8 +229,7 @@ def stream_running_accuracy(spark: SparkSession, folder: str, batch_size: int =
     one task."""
     evaluation, landing = run_evaluation(spark, folder, "stream_running_accuracy", batch_size,
                                          root=root, max_files_per_trigger=max_files_per_trigger)
-    per_env = (evaluation.envelopes.read()
-               .join(landing.lines.read().select("line_id", "first_received_at"), "line_id")
+    per_env = (scored_envelopes(evaluation, landing)
                .select("model", "line_id", "first_received_at", "n", "n_correct", "accuracy",
                        F.lit(1).cast("bigint").alias("one")))
     run = running_totals(per_env, ["model"], ["first_received_at", "line_id"],
@@ -244,9 +245,7 @@ def model_comparison_report(spark: SparkSession, folder: str,
     and the accuracy of the latest-arriving envelope."""
     evaluation, landing = run_evaluation(spark, folder, "model_comparison_report", 500,
                                           root=root, max_files_per_trigger=max_files_per_trigger)
-    per_env = evaluation.envelopes.read().join(
-        landing.lines.read().select("line_id", "first_received_at"), "line_id")
-    return per_env.groupBy("model").agg(
+    return scored_envelopes(evaluation, landing).groupBy("model").agg(
         F.count(F.lit(1)).alias("envelopes"),
         (F.avg("accuracy") * 100).alias("mean_accuracy_pct"),
         (F.sum("n_correct") * 100 / F.sum("n")).alias("pooled_accuracy_pct"),
@@ -313,18 +312,15 @@ def stream_kmeans(spark: SparkSession, folder: str, batch_size: int = 500,
 
     def handle(new_lines, accepted, epoch):
         recs = labelled(accepted, "train").select("line_id", "pos", "feature1", "label")
-        order = envelope_order(new_lines, recs)
-        if not order:
-            return
+        centres, counts, base = resume(epoch)
+        steps = arrival_steps(new_lines, recs, base)
         feats = features.featurize(recs, vocab, ["line_id", "pos", "label"])
-        staged = Staged(spark, feats, "stream_kmeans", key="line_id")
-        centres, counts, step = resume(epoch)
-        saved = []
-        for lid in order:
-            centres, counts, _ = clustering.batch_update(staged.batch(lid), centres, counts)
-            saved += [(step, lid, k, centres[k], float(counts[k])) for k in range(len(centres))]
-            step += 1
-        state.write(spark.createDataFrame(saved, KMEANS_STATE), epoch)
+        states, saved = {0: sequential.Models(km_c=np.array(centres), km_n=np.array(counts))}, []
+        for chunk in in_chunks(spark, learner_rows(feats, steps), "stream_kmeans"):
+            sequential.advance(chunk, states, ("kmeans",), score=False, on_step=lambda _, step, m: saved.extend(
+                (step, k, m.km_c[k].tolist(), float(m.km_n[k])) for k in (0, 1)))
+        versions = spark.createDataFrame(saved, "step bigint, cluster int, centre array<double>, count double")
+        state.write(versions.join(steps, "step").select("step", "line_id", "cluster", "centre", "count"), epoch)
 
     try:
         run_stream(spark, line_source(spark, folder, max_files_per_trigger), root, [handle])
@@ -360,26 +356,22 @@ class StreamTrainer:
 
     def __call__(self, new_lines: DataFrame, accepted: DataFrame, epoch: int) -> None:
         recs = labelled(accepted, "train").select("line_id", "pos", "feature1", "label")
-        order = envelope_order(new_lines, recs)
-        if not order:
-            return
         models = self.resume(epoch)
-        base = models.steps
-        keys = step_keys(self.spark, order, base)
+        steps = arrival_steps(new_lines, recs, models.steps)
         feats = features.featurize(recs, self.vocab, ["line_id", "pos", "label"])
-        rows = feats.join(F.broadcast(keys), "line_id").select(
-            F.lit(0).cast("bigint").alias("seq"), "step", "features", "label")
-        staged = Staged(self.spark, rows, "train_on_stream", key="step")
-        fits = sequential.logistic_fits(staged.all, ["seq", "step"])
-        states = {0: models}
-        out = sequential.run_steps(staged.batch, staged.keys, states, fits, seed=self.seed,
-                                   on_step=lambda seq, step, m: self.versions.add(epoch, step, m))
+        states, out = {0: models}, []
+        for chunk in in_chunks(self.spark, learner_rows(feats, steps), "train_on_stream"):
+            out += sequential.advance(chunk, states, seed=self.seed,
+                                      on_step=lambda _, step, m: self.versions.add(epoch, step, m))
         self.versions.flush()
-        line_of = {base + i: lid for i, lid in enumerate(order)}
-        self.metrics.write(self.spark.createDataFrame(
-            [(line_of[step], model, n, c) for _, step, n, model, c in out], TRAIN_METRICS), epoch)
-        self.state.write(self.spark.createDataFrame([sequential.to_row(models)],
-                                                    sequential.STATE_SCHEMA), epoch)
+        if out:
+            self.save(out, steps, states[0], epoch)
+
+    def save(self, scored: list[tuple], steps: DataFrame, models: sequential.Models, epoch: int) -> None:
+        """The micro-batch's metrics, under their envelopes' ids, and its last state."""
+        found = self.spark.createDataFrame([r[1:] for r in scored], "step bigint, n bigint, model string, n_correct bigint")
+        self.metrics.write(found.join(steps, "step").select("line_id", "model", "n", "n_correct"), epoch)
+        self.state.write(self.spark.createDataFrame([sequential.to_row(models)], sequential.STATE_SCHEMA), epoch)
         self.current = models
 
     def close(self) -> None:

@@ -30,6 +30,9 @@ ACCEPTED_SCHEMA = ("line_id bigint, stream string, pos int, feature0 string, fea
                    "feature2 string, first_received_at timestamp")
 QUARANTINE_SCHEMA = "line_id bigint, stream string, pos int, reason string, value string"
 
+# A backlog is read in micro-batches of about this size unless a number of files is set.
+BYTES_PER_TRIGGER = 10 * 1024 ** 3
+
 
 def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming DataFrame of envelope lines from Parquet files under `path`
@@ -37,6 +40,8 @@ def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream.schema(envelopes.LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
     return reader.parquet(path)
 
 
@@ -74,6 +79,12 @@ class Landing:
         return new_lines, accepted
 
 
+    def first_arrivals(self) -> DataFrame:
+        """The earliest arrival of each line. A later micro-batch can bring an
+        earlier delivery, so all deliveries count and not only the one landed."""
+        return self.deliveries.read().groupBy("line_id").agg(F.min("received_at").alias("first_received_at"))
+
+
 Handler = Callable[[DataFrame, DataFrame, int], None]
 
 
