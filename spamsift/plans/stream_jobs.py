@@ -13,28 +13,29 @@ the last committed one. Each query returns its final table, read back.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spamsift.functions import text
 from spamsift.functions.ordering import with_ordinal
 from spamsift.functions.running import running_totals
 from spamsift.functions.sizing import broadcast_if_small
-from spamsift.functions.vectors import as_array, vector_sum
+from spamsift.functions.vectors import as_array, sigmoid, vector_sum
 from spamsift.operators import features, metrics, naive_bayes, neural, sequential
 from spamsift.operators import stored_models as sm
 from spamsift.plans.staging import in_chunks
 from spamsift.plans.versions import VersionWriter, save_model
 from spamsift.session import output_dir
-from spamsift.sources import tables
+from spamsift.sources import envelopes, tables
 from spamsift.streaming.landing import Landing, read_line_stream, run_stream, table_glob
 from spamsift.streaming.store import EpochTable
 
 RECORD_COLUMNS = ["line_id", "stream", "pos", "feature0", "feature1", "feature2"]
 
 
-def line_source(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return read_line_stream(spark, table_glob(folder, "message_lines"), max_files_per_trigger)
+def line_source(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                table: str = "message_lines") -> DataFrame:
+    return read_line_stream(spark, table_glob(folder, table), max_files_per_trigger)
 
 
 def labelled(accepted: DataFrame, stream: str) -> DataFrame:
@@ -43,6 +44,11 @@ def labelled(accepted: DataFrame, stream: str) -> DataFrame:
             .withColumn("label", tables.usable_label(F.col("feature2"))))
 
 
+def utc_hour(time: str) -> Column:
+    """Start of the clock hour in UTC, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(time) / 3600) * 3600)
+
+
 def frozen_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """The frozen word vectors, loaded and cached once before the first
     micro-batch."""
@@ -134,6 +140,50 @@ def stream_reject_rate(spark: SparkSession, folder: str,
     return out.withColumn("reject_share", F.try_divide(F.col("rejected"), F.col("accepted") + F.col("rejected")))
 
 
+def stream_spam_share_by_hour(spark: SparkSession, folder: str,
+                              root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Accepted records and share of spam per stream and UTC hour of first
+    arrival on the live feed, to see the labels of the two streams drift apart.
+
+    Each micro-batch saves the counts of its new lines. They join their hour
+    only when read, as an earlier delivery of a line can still come in."""
+    root = root or output_dir(spark, "stream_spam_share_by_hour")
+    counts = EpochTable(spark, f"{root}/line_counts", "line_id bigint, stream string, records bigint, spam bigint")
+
+    def handle(new_lines, accepted, epoch):
+        counts.write(accepted.groupBy("line_id", "stream").agg(
+            F.count(F.lit(1)).alias("records"), F.count_if(F.col("feature2") == "spam").alias("spam")), epoch)
+
+    landing = run_stream(spark, line_source(spark, folder, max_files_per_trigger, "live_lines"), root, [handle])
+    hours = (counts.read().join(landing.first_arrivals(), "line_id")
+             .groupBy("stream", utc_hour("first_received_at").alias("hour_start"))
+             .agg(F.sum("records").alias("records"), F.sum("spam").alias("spam")))
+    return hours.withColumn("spam_share", F.col("spam") / F.col("records"))
+
+
+def classify_incoming_messages(spark: SparkSession, folder: str, batch_size: int = 500,
+                               root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Spam probability and verdict of the stored logistic model for every
+    message of the live feed that has a text, labelled or not. Lines and records
+    without one are quarantined with a reason."""
+    root = root or output_dir(spark, "classify_incoming_messages")
+    model = sm.load(tables.read(spark, folder, "model_weights"), "logistic", batch_size)
+    vocab = frozen_vocabulary(spark, folder)
+    answers = EpochTable(spark, f"{root}/answers", "line_id bigint, stream string, pos int, p_spam double, is_spam boolean")
+
+    def handle(new_lines, readable, epoch):
+        margin = sm.linear_margin(F.col("features"), model)
+        answers.write(features.featurize(readable, vocab, ["line_id", "stream", "pos"])
+                      .select("line_id", "stream", "pos", sigmoid(margin).alias("p_spam"), (margin > 0).alias("is_spam")), epoch)
+
+    try:
+        run_stream(spark, line_source(spark, folder, max_files_per_trigger, "live_lines"), root, [handle],
+                   rule=envelopes.unreadable_reason)
+    finally:
+        vocab.unpersist()
+    return answers.read().drop("epoch")
+
+
 # Evaluation of the stored models --------------------------------------------
 
 ENVELOPE_SCHEMA = "line_id bigint, model string, n bigint, n_correct bigint, accuracy double"
@@ -195,7 +245,7 @@ def stream_hourly_accuracy(spark: SparkSession, folder: str, batch_size: int = 5
     evaluation, landing = run_evaluation(spark, folder, "stream_hourly_accuracy", batch_size,
                                          root=root, max_files_per_trigger=max_files_per_trigger)
     hours = scored_envelopes(evaluation, landing).groupBy(
-        F.date_trunc("hour", "first_received_at").alias("window_start"), "model").agg(
+        utc_hour("first_received_at").alias("window_start"), "model").agg(
         F.count(F.lit(1)).alias("envelopes"), F.sum("n").alias("n"), F.sum("n_correct").alias("n_correct"))
     return hours.withColumn("accuracy", F.try_divide(F.col("n_correct"), F.col("n")))
 

@@ -9,6 +9,8 @@ nulls the rest of its envelope.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -116,11 +118,20 @@ def record_reason(fields: Column) -> Column:
             .when(F.get(fields, 2).isNull() | ~F.get(fields, 2).isin(*LABELS), F.lit("bad_label")))
 
 
-def validate(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "stream")) -> DataFrame:
+def unreadable_reason(fields: Column) -> Column:
+    """Why a record has no text to classify, or null when it has one. Its label
+    and further fields play no part."""
+    return (F.when(fields.isNull(), F.lit("bad_record"))
+            .when(F.size(fields) < 2, F.lit("wrong_width"))
+            .when(F.get(fields, 1).isNull(), F.lit("null_text")))
+
+
+def validate(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "stream"),
+             rule: Callable[[Column], Column] = record_reason) -> DataFrame:
     """Every envelope line and record with a verdict.
 
     Rows: one per rejected line (pos null, reason `bad_envelope`) and one per
-    record of an object envelope, with its reason (null when accepted) and
+    record of an object envelope, with the reason that `rule` gives (null when accepted) and
     its first three fields. `value` keeps the raw text of a rejected line or
     record, so that it can be repaired. `{}` yields no rows. Downstream filters split the
     result into accepted records and the quarantine.
@@ -135,9 +146,9 @@ def validate(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "stream")) ->
     fields = record_fields(F.col("_member"))
     records = members.select(*keep, F.col("pos").cast("int").alias("pos"), fields.alias("_f"), "_member.raw")
     records = records.select(
-        *keep, "pos", record_reason(F.col("_f")).alias("reason"),
+        *keep, "pos", rule(F.col("_f")).alias("reason"),
         *[F.get(F.col("_f"), i).alias(f"feature{i}") for i in range(WIDTH)],
-        F.when(record_reason(F.col("_f")).isNotNull(), F.col("raw")).alias("value"))
+        F.when(rule(F.col("_f")).isNotNull(), F.col("raw")).alias("value"))
     return bad_lines.unionByName(records)
 
 

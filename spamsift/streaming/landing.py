@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spamsift.sources import envelopes
@@ -52,8 +52,8 @@ def table_glob(folder: str, name: str) -> str:
 
 
 class Landing:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, rule: Callable[[Column], Column] = envelopes.record_reason):
+        self.spark, self.rule = spark, rule
         self.deliveries = EpochTable(spark, f"{root}/deliveries", DELIVERY_SCHEMA)
         self.lines = EpochTable(spark, f"{root}/lines", LINE_SCHEMA)
         self.accepted = EpochTable(spark, f"{root}/accepted", ACCEPTED_SCHEMA)
@@ -71,7 +71,7 @@ class Landing:
         self.lines.write(fresh.select("line_id", "stream", "first_received_at", "deliveries"), epoch)
         new_lines = self.lines.read().where(F.col("epoch") == epoch)
         values = fresh.select("line_id", "stream", "value", "first_received_at")
-        verdicts = envelopes.validate(values, keep=("line_id", "stream", "first_received_at")).persist()
+        verdicts = envelopes.validate(values, keep=("line_id", "stream", "first_received_at"), rule=self.rule).persist()
         self.accepted.write(envelopes.accepted(verdicts), epoch)
         self.quarantine.write(envelopes.rejected(verdicts), epoch)
         verdicts.unpersist()
@@ -90,15 +90,17 @@ Handler = Callable[[DataFrame, DataFrame, int], None]
 
 def run_stream(spark: SparkSession, source: DataFrame, root: str, handlers: list[Handler] = (),
                available_now: bool = True, processing_time: str | None = None,
-               timeout: float | None = None) -> Landing:
+               timeout: float | None = None,
+               rule: Callable[[Column], Column] = envelopes.record_reason) -> Landing:
     """Run the landing and `handlers` on every non-empty micro-batch of
     `source`, checkpointed under `root`.
 
     With `available_now` the query processes everything present and stops
     (the finite, replayable form); otherwise it triggers on
-    `processing_time` until `timeout` seconds pass.
+    `processing_time` until `timeout` seconds pass. `rule` decides which records
+    are quarantined.
     """
-    landing = Landing(spark, root)
+    landing = Landing(spark, root, rule)
 
     def each(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
