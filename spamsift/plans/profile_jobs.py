@@ -202,7 +202,7 @@ def sender_spam_share_by_day(spark: SparkSession, folder: str) -> DataFrame:
     absorb the bulk sender before the shuffle."""
     df = (tables.messages(spark, folder, "sender", "received_at", "feature2")
           .where(F.col("sender").isNotNull() & F.col("feature2").isin(*tables.LABELS)))
-    agg = df.groupBy(_sender().alias("sender"), F.to_date("received_at").alias("day")).agg(
+    agg = df.groupBy(_sender().alias("sender"), F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int")).alias("day")).agg(
         F.count(F.lit(1)).alias("messages"), F.count(F.when(F.col("feature2") == "spam", 1)).alias("spam"))
     return agg.withColumn("spam_share", F.col("spam") / F.col("messages"))
 
@@ -243,16 +243,16 @@ def vector_quality_check(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled vectors unfit for training with the first failing reason and
     the number of delivered copies; the quarantine table is written first."""
     raw = tables.read(spark, folder, "labelled_vectors")
-    one = raw.groupBy("row_id").agg(F.first(F.struct("batch_id", "label", "features")).alias("r"),
-                                    F.count(F.lit(1)).alias("copies"))
-    feats, label = F.col("r.features"), F.col("r.label")
+    feats, label = F.col("features"), F.col("label")
     reason = (F.when(feats.isNull(), "null_features")
               .when(F.size(feats) != WIDTH, "wrong_width")
               .when(F.exists(feats, lambda v: F.isnan(v)), "nan_value")
               .when(label.isNull() | ~label.isin(0.0, 1.0), "bad_label"))
-    bad = one.select("row_id", F.col("r.batch_id").alias("batch_id"), reason.alias("reason"), "copies",
-                     F.col("r.label").alias("label"), F.col("r.features").alias("features")
-                     ).where(F.col("reason").isNotNull())
+    # Copies of a row are identical, so only unfit ones need to meet.
+    unfit = raw.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    bad = (unfit.groupBy("row_id").agg(F.first(F.struct("batch_id", "reason", "label", "features")).alias("r"),
+                                       F.count(F.lit(1)).alias("copies"))
+           .select("row_id", "r.*", "copies"))
     path = output_dir(spark, "vector_quality_check")
     bad.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("row_id", "batch_id", "reason", "copies")

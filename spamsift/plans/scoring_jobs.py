@@ -224,17 +224,21 @@ def write_batch_partitions(df: DataFrame, path: str) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
+# Resolution of a sampling fraction.
+SAMPLE_STEPS = 1_000_000
+
+
 def sample_batch_accuracy(spark: SparkSession, folder: str, fraction: float = 0.05,
                           seed: int = 7) -> DataFrame:
     """Pooled accuracy of each stored model estimated from a uniform sample.
 
-    The sample is drawn before featurizing, so only sampled messages are
-    embedded. With k of m sampled rows correct, the 95% half-width of the
+    The sample is drawn by a seeded hash of msg_id, so it is the same however
+    the table is partitioned, and only sampled messages are embedded. With k of m sampled rows correct, the 95% half-width of the
     estimate is about 1.96 * sqrt(a (1 - a) / m), which is at most 0.014 for
     m >= 5,000.
     """
     usable = tables.usable_messages(spark, folder, "batch_id")
-    sample = usable.sample(withReplacement=False, fraction=fraction, seed=seed)
+    sample = usable.where(F.pmod(F.xxhash64(F.lit(seed), "msg_id"), F.lit(SAMPLE_STEPS)) < fraction * SAMPLE_STEPS)
     from spamsift.operators import features
     feats = features.featurize(sample, tables.read(spark, folder, "word_vectors"),
                                ["msg_id", "batch_id", "label"])
