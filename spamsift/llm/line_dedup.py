@@ -1,15 +1,22 @@
-"""Removal of passages that repeat across documents, by three-line windows.
-
-Every three consecutive lines of a document are hashed as one window. Windows
-that occur more than once anywhere are found with one aggregate, the first
-occurrence (by document id, then place) stays, and the lines that later
-occurrences cover are merged and removed. A line is what ends with a line
-break or, inside a longer paragraph, with a full stop, a question mark or an
-exclamation mark, so passages pasted into one long paragraph count too.
+"""Removal of passages that repeat across documents, by windows of lines.
+
+Three consecutive lines of a document are hashed as one window; where they are
+short, as in lists and verse, the window takes in more until it is long enough.
+Windows that occur more than once anywhere are found with one aggregate, the
+first occurrence (by document id, then place) stays, and the lines that later
+occurrences cover are merged and removed. A line is what ends with a line break
+or, inside a longer paragraph, with a full stop, a question mark or an
+exclamation mark, so passages pasted into one long paragraph count too. Long
+sentences are cut further, at words that only their neighbours decide, so that
+equal passages have equal cuts whatever stands around them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,43 +24,90 @@ from spamsift.llm.tables import replace_columns
 from spamsift.sources.tables import read
 
 WINDOW_LINES = 3
-# Windows shorter than this, in characters, are headings, list marks and the
+# Passages shorter than this, in characters, are headings, list marks and the
 # like, which repeat without being copied.
 LEAST_CHARS = 60
+# Lines of more words are cut further: fifty words in a row then hold a window.
+LONG_WORDS = 12
 # Marks where lines are cut; a text that holds the sign itself loses it, if
 # lines of that text are removed.
 CUT = "\x1e"
 
 
+def cut_long(line: Column) -> Column:
+    """The parts of a line, cut before each word whose hash is the least of the
+    seven around it; a line of few words is one part."""
+    def marked(words: Column) -> Column:
+        def mark(hashes: Column) -> Column:
+            def least(i: Column) -> Column:
+                return reduce(and_, (F.get(hashes, i) <= F.get(hashes, i + k) for k in (1, -1, 2, -2, 3, -3)))
+            return F.transform(words, lambda word, i: F.when(least(i), F.concat(F.lit(CUT), word)).otherwise(word))
+        # Arrays of one, so that the hashes are computed once for a line.
+        return F.get(F.transform(F.array(F.transform(words, lambda word: F.xxhash64(word))), mark), 0)
+
+    parts = F.transform(F.array(F.split(line, " ")), lambda words: F.when(
+        F.size(words) > LONG_WORDS, F.split(F.array_join(marked(words), " "), CUT)).otherwise(F.array(line)))
+    return F.get(parts, 0)
+
+
 def lines(text: Column) -> Column:
     """The lines of a text with all that separates them; joined they give it back."""
     cut = text
     for end in (". ", "? ", "! ", "\n"):
         cut = F.replace(cut, F.lit(end), F.lit(end + CUT))
-    return F.split(cut, CUT)
+    return F.flatten(F.transform(F.split(cut, CUT), cut_long))
+
+
+def lines_needed(chars: Column, size: int, least_chars: int) -> Column:
+    """How many of the first lines make a window, from the length of each; null
+    if all together are too short."""
+    def more(state: Column, own: Column) -> Column:
+        return F.when((state["n"] >= size) & (state["chars"] >= least_chars), state).otherwise(
+            F.struct((state["n"] + 1).alias("n"), (state["chars"] + own).alias("chars")))
+
+    return F.aggregate(chars, F.struct(F.lit(0).alias("n"), F.lit(0).alias("chars")), more,
+                       lambda state: F.when((state["n"] >= size) & (state["chars"] >= least_chars), state["n"]))
 
 
 def windows(docs: DataFrame, size: int, least_chars: int) -> DataFrame:
-    """(id, version, place, window) for each window of each document."""
+    """(id, version, place, size, window) for each window of each document.
+
+    From each line on, and back from each line, a window takes as few lines as
+    make it long enough, so the windows inside a passage cover all of it."""
     bare = F.transform(lines(F.col("text")), lambda line: F.btrim(line, F.lit(" \n\r\t")))
-    hashed = docs.where(F.length("text") >= least_chars).select(
-        "id", "version", F.transform(bare, lambda line: F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("chars"))).alias("lines"))
-    around = [lambda i, k=k: F.get(F.col("lines"), i + k) for k in range(size)]
-    starts = F.when(F.size("lines") >= size, F.sequence(F.lit(0), F.size("lines") - size))
-    window = F.transform(starts, lambda i: F.struct(
-        i.alias("place"), F.xxhash64(*(f(i)["hash"] for f in around)).alias("window"),
-        sum((f(i)["chars"] for f in around[1:]), around[0](i)["chars"]).alias("chars")))
-    return hashed.select("id", "version", F.inline(window)).where(F.col("chars") >= least_chars).drop("chars")
+    # An empty line counts as one character, so no window has more lines than
+    # it must have characters.
+    hashed = docs.where(F.length("text") >= least_chars).select("id", "version", bare.alias("lines")).select(
+        "id", "version", F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
+        F.transform("lines", lambda line: F.greatest(F.length(line), F.lit(1))).alias("chars"))
+
+    def window(place: Column, lines: Column) -> Column:
+        return F.struct(place.cast("int").alias("place"), lines.cast("int").alias("size"), F.xxhash64(F.slice("hashes", place + 1, lines)).alias("window"))
+
+    def needed(some: Callable[[int], Column]) -> Column:
+        # Most windows are full after a few lines.
+        return F.array(F.coalesce(*(lines_needed(some(reach), size, least_chars) for reach in (2 * size, 5 * size, size + least_chars))))
+
+    def around(i: Column) -> Column:
+        end = i + size
+        on = needed(lambda reach: F.slice("chars", i + 1, reach))
+        back = needed(lambda reach: F.reverse(F.slice("chars", F.greatest(end - reach, F.lit(0)) + 1, F.least(end, F.lit(reach)))))
+        enough = sum((F.get("chars", i + k) for k in range(1, size)), F.get("chars", i)) >= least_chars
+        return F.when(enough, F.array(window(i, F.lit(size)))).otherwise(F.concat(
+            F.transform(F.array_compact(on), lambda n: window(i, n)), F.transform(F.array_compact(back), lambda n: window(end - n, n))))
+
+    starts = F.when(F.size("hashes") >= size, F.sequence(F.lit(0), F.size("hashes") - size))
+    return hashed.select("id", "version", F.inline(F.flatten(F.transform(starts, around))))
 
 
 def later_occurrences(found: DataFrame) -> DataFrame:
-    """(id, version, place) of every occurrence of a window but its first."""
+    """(id, version, place, size) of every occurrence of a window but its first."""
     repeated = found.groupBy("window").agg(F.count("*").alias("n"), F.min("id").alias("first_id")).where("n > 1").drop("n")
     # Places are compared inside a document only, so no common window gathers
     # in one task.
     first_place = F.min("place").over(Window.partitionBy("window", "id"))
     return (found.join(repeated, "window").withColumn("first_place", first_place)
-            .where("id > first_id or place > first_place").select("id", "version", "place"))
+            .where("id > first_id or place > first_place").select("id", "version", "place", "size"))
 
 
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = WINDOW_LINES,
@@ -71,7 +125,7 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     own = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("version"), F.col(text).alias("text")).where("id is not null")
     later = later_occurrences(windows(own, size, least_chars))
     # Removed lines as bits, 63 to a number.
-    gone = (later.select("id", "version", F.explode(F.sequence("place", F.col("place") + (size - 1))).alias("line"))
+    gone = (later.select("id", "version", F.explode(F.sequence("place", F.col("place") + F.col("size") - 1)).alias("line"))
             .groupBy("id", "version", F.floor(F.col("line") / 63).cast("int").alias("part"))
             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("line") % 63)).alias("bits"))
             .groupBy(F.col("id").alias("__id"), F.col("version").alias("__version"))

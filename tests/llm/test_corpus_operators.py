@@ -61,6 +61,23 @@ def test_repeated_passages_stay_once(spark):
     assert left[None] == "\n".join(passage("a"))
 
 
+def test_passages_of_short_lines_and_of_long_sentences_are_found(spark):
+    draw = random.Random(8)
+
+    def some(n):
+        return ["".join(draw.choices("abcdefghij", k=5)) for _ in range(n)]
+
+    verse, sentence, few = "\n".join(some(60)), " ".join(some(60)), "\n".join(some(5))
+    texts = [f"{' '.join(some(9))}\n{part}\n{' '.join(some(9))}" for part in (verse, verse, sentence, sentence, few, few)]
+    # The passage inside longer sentences, without a mark at its ends.
+    texts += [" ".join([*some(20), sentence, *some(20)])]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame([*enumerate(texts)], "doc_id int, text string")).collect()
+    left = {r["doc_id"]: r["text"] for r in found}
+    assert all(left[k] == texts[k] for k in (0, 2, 4, 5))
+    assert left[1] == texts[1].replace(verse + "\n", "")
+    assert len(words(left[3])) == 18 and len(words(left[6])) < 40 + 25
+
+
 def test_schedule_stays_within_one_block(spark):
     weights = spark.createDataFrame([("a", 0.5), ("b", 0.13), ("c", 0.07), ("d", 0.2), (None, 0.1)], "source string, weight double")
     rows = mixing.period_schedule(mixing.period_shares(weights, 100)).collect()
