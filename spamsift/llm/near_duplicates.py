@@ -29,6 +29,8 @@ from spamsift.sources.tables import read
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+# Sums of shares may fall short of the true value by rounding.
+ROUNDING = 1e-9
 # Of two documents at that similarity, one pair in ten thousand shares no band.
 BANDS, ROWS = 24, 5
 # Bytes of text whose shingles are held at once.
@@ -110,6 +112,9 @@ def probability_jaccard(one: np.ndarray, times: np.ndarray, other: np.ndarray, o
     """Probability Jaccard similarity of two counted sets of numbers."""
     if not len(one) or not len(other):
         return 0.0
+    if max(times.max(), other_times.max()) == 1:
+        common = len(np.intersect1d(one, other, assume_unique=True))
+        return common / (len(one) + len(other) - common)
     every, at = np.unique(np.concatenate([one, other]), return_inverse=True)
     x = np.bincount(at[:len(one)], weights=times, minlength=len(every))
     y = np.bincount(at[len(one):], weights=other_times, minlength=len(every))
@@ -168,7 +173,7 @@ def verified(pairs: DataFrame, docs: DataFrame, reps: DataFrame, least: float) -
     """The pairs (a, b) of digests whose texts are similar enough."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            same = [similarity(one, other) >= least for one, other in zip(batch["one"], batch["other"])]
+            same = [similarity(one, other) >= least - ROUNDING for one, other in zip(batch["one"], batch["other"])]
             yield batch.loc[same, ["a", "b"]]
 
     texts = materialise(texts_of(pairs.select(F.explode(F.array("a", "b")).alias("digest")), docs, reps))
@@ -204,17 +209,17 @@ def link_classes(least: float):
             held[own] = 1
             common = np.add.reduceat(held[at], ends - sizes)
             held[own] = 0
-            near = common / (sizes + sizes[k] - common) >= least
+            near = common / (sizes + sizes[k] - common) >= least - ROUNDING
             if not (once[k] and once.all()):
                 # Where shingles repeat their shares count, and no similarity
                 # exceeds the share of one text that is in the other.
                 share[own] = block["times"][k] / block["times"][k].sum()
-                near = np.where(once & once[k], near, np.add.reduceat(share[at], ends - sizes) >= least)
+                near = np.where(once & once[k], near, np.add.reduceat(share[at], ends - sizes) >= least - ROUNDING)
                 share[own] = 0
             maybe = near & (label != label[k])
             for other in np.flatnonzero(maybe & (part != part[k]) if apart else maybe):
                 if label[other] != label[k] and (once[k] and once[other] or probability_jaccard(
-                        *block.loc[k, ["shingles", "times"]], *block.loc[other, ["shingles", "times"]]) >= least):
+                        *block.loc[k, ["shingles", "times"]], *block.loc[other, ["shingles", "times"]]) >= least - ROUNDING):
                     out.append((block["digest"][k], block["digest"][other]))
                     label[label == label[other]] = label[k]
         return pd.DataFrame(out, columns=["a", "b"])

@@ -26,6 +26,16 @@ def test_similarity_equals_its_definition():
         assert near_duplicates.similarity(" ".join(one), " ".join(other)) == pytest.approx(true)
 
 
+def test_similarity_at_the_threshold_counts(spark):
+    one = [f"w{k}" for k in range(94)]
+    other = [*one]
+    other[30] = other[60] = "changed"
+    assert near_duplicates.similarity(" ".join(one), " ".join(other)) == 0.8
+    texts = spark.createDataFrame([(b"a", " ".join(one), 1, 1), (b"b", " ".join(other), 2, 1)], "digest binary, text string, id int, version int")
+    pairs = spark.createDataFrame([(b"a", b"b")], "a binary, b binary")
+    assert near_duplicates.verified(pairs, texts.drop("digest"), texts.drop("text"), 0.8).count() == 1
+
+
 def test_near_duplicate_classes(spark):
     draw = random.Random(6)
     vocabulary = [f"w{k}" for k in range(500)]
