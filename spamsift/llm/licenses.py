@@ -1,7 +1,8 @@
 """Licence detection by ordered signature rules.
 
 Each rule is a regular expression that names a licence. A rule runs only on
-texts that hold its keyword, so most texts cost one pass for the keywords.
+texts that hold keywords without which it can't match, so most texts cost one
+pass for the keywords.
 Rules are ordered: identifiers and links are surest, then grants ("released
 under ..."), then a bare name. Where detections overlap, the one of the better
 rule suppresses every other that lies inside its interval, so a grant of the
@@ -71,6 +72,16 @@ LICENSES = {
     "cc-by-sa": (r"cc-by-sa-[1-4]\.[05]", r"cc[- ]by[- ]sa|creative commons attribution[- ]share-?alike", r"creativecommons\.org/licenses/by-sa"),
     "cc-by": (r"cc-by-[1-4]\.[05]", r"cc[- ]by|creative commons attribution", r"creativecommons\.org/licenses/by/"),
 }
+# What a text that names the licence holds, where that is not its label.
+NAMED = {
+    "mit": ("mit", "expat"), "mit-0": ("mit no attribution",), "agpl": ("affero", "agpl"), "lgpl": ("lesser general", "library general", "lgpl"),
+    "gpl": ("general public", "gpl"), "gfdl": ("free documentation", "fdl"), "bsd-2-clause": ("bsd",), "bsd-3-clause": ("bsd",), "0bsd": ("bsd",),
+    "mpl": ("mozilla public", "mpl"), "epl": ("eclipse public", "epl"), "cddl": ("common development", "cddl"), "cpl": ("common public",),
+    "eupl": ("european union public", "eupl"), "wtfpl": ("do what the fuck", "wtfpl"), "python": ("python software", "psf"),
+    "ofl": ("open font", "ofl"), "odbl": ("open database", "odbl"), "odc-by": ("open data commons",), "upl": ("universal permissive",),
+    "bsl": ("business source",), "sspl": ("server side public",), "cc0": ("creative commons", "cc"),
+} | {label: ("creative commons", "cc") for label in LICENSES if label.startswith("cc-")}
+GRANTED = ("licensed", "licenced", "released", "distribute", "published", "available", "shared", "covered", "provided")
 # Rule kinds from surest to weakest: pattern around the part of the table that
 # it takes (0 identifier, 1 name, 2 address), and confidence.
 KINDS = (
@@ -83,26 +94,27 @@ KINDS = (
 )
 # Statements that name no licence of the table.
 NOTICES = (
-    ("public-domain", r"\b(?:dedicated to|released into|placed in|in) the public domain\b", "public domain", 0.7),
-    ("proprietary", r"\ball rights reserved\b", "rights reserved", 0.6),
-    ("proprietary", r"\bproprietary and confidential\b", "proprietary", 0.7),
-    ("copyright", r"(?:\bcopyright\b|©|\(c\))\s*(?:\(c\)|©)?\s*(?:19|20)[0-9]{2}\b", "copyright", 0.3),
+    ("public-domain", r"\b(?:dedicated to|released into|placed in|in) the public domain\b", ("public domain",), 0.7),
+    ("proprietary", r"\ball rights reserved\b", ("rights reserved",), 0.6),
+    ("proprietary", r"\bproprietary and confidential\b", ("proprietary",), 0.7),
+    ("copyright", r"(?:\bcopyright\b|©|\(c\))\s*(?:\(c\)|©)?\s*(?:19|20)[0-9]{2}\b", ("copyright", "©", "(c)"), 0.3),
 )
-KEYWORDS = ("licens", "licenc")
+# For each kind, the keywords of which a match holds one.
+KEYWORDS = (("spdx-license-identifier:",), ("http",), GRANTED, ("license", "licence"), ("license:", "licence:"))
 
 
 @lru_cache(1)
-def rules() -> dict[str, list[tuple[int, str, re.Pattern, float]]]:
-    """keyword: (priority, label, pattern, confidence), best priority first."""
+def rules() -> dict[tuple[str, ...], list[tuple[tuple[str, ...], int, str, re.Pattern, float]]]:
+    """keywords: (further keywords, priority, label, pattern, confidence), best
+    priority first. A match holds one of the keywords and one of the further."""
     out, priority = defaultdict(list), 0
-    for pattern, part, sure in KINDS:
+    for (pattern, part, sure), keywords in zip(KINDS, KEYWORDS):
         for label, parts in LICENSES.items():
-            gate = {0: ("license",), 1: KEYWORDS, 2: ("http",)}[part]
-            for keyword in gate:
-                out[keyword].append((priority, label, re.compile(pattern.format(parts[part])), sure))
+            named = NAMED.get(label, (label,)) if part == 1 else ("",)
+            out[keywords].append((named, priority, label, re.compile(pattern.format(parts[part])), sure))
             priority += 1
-    for label, pattern, keyword, sure in NOTICES:
-        out[keyword].append((priority, label, re.compile(pattern), sure))
+    for label, pattern, keywords, sure in NOTICES:
+        out[keywords].append((("",), priority, label, re.compile(pattern), sure))
         priority += 1
     return dict(out)
 
@@ -111,8 +123,8 @@ def detections(text: str) -> list[tuple[int, int, str, float]]:
     """(start, end, label, confidence) in lower-case `text`, by start, after
     suppression of what lies inside a better rule's detection."""
     found = {(priority, m.start(), m.end(), label, sure)
-             for keyword, own in rules().items() if keyword in text
-             for priority, label, pattern, sure in own for m in pattern.finditer(text)}
+             for keywords, own in rules().items() if any(k in text for k in keywords)
+             for named, priority, label, pattern, sure in own if any(k in text for k in named) for m in pattern.finditer(text)}
     kept: list[tuple[int, int, str, float]] = []
     for _, start, end, label, sure in sorted(found):
         if not any(a <= start and end <= b for a, b, _, _ in kept):

@@ -74,6 +74,12 @@ def test_license_rules_and_phrases(spark):
     assert licenses.scan_licenses(odd_rows(spark)).count() == len(ODD)
 
 
+@pytest.mark.parametrize("text, label", [
+    ("distributed under the gpl", "gpl"), ("released under mit", "mit"), ("licence: mit", "mit"), ("(c) 2021 jo", "copyright"), ("© 2021 jo", "copyright")])
+def test_licenses_without_the_usual_words(text, label):
+    assert [found[2] for found in licenses.detections(text)] == [label]
+
+
 def test_main_text_of_held_out_examples():
     pages = labelled_pages(200)
     model, right, total = main_text.train(pages[::2]), 0, 0
