@@ -3,8 +3,8 @@
 E-mail addresses, IP addresses, card and phone numbers are found by their form.
 Other terms can give the same entity away: a user name, a street, a job title
 that stands beside one address only. How strongly a term does so is estimated
-from the corpus. Of the documents with the term, the share that has it near one
-identifier is the chance p that a reader who sees the term thinks of that
+from the corpus, where exact and near copies count as one document. Of the
+documents with the term, the share that has it near one identifier is the chance p that a reader who sees the term thinks of that
 entity, and -log2(1 - p) is the information that the term discloses, in bits.
 Terms above the lower threshold are generalised, those above the upper one
 removed, wherever they occur.
@@ -22,6 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spamsift.llm.near_duplicates import near_duplicate_classes
 from spamsift.llm.tables import frames, materialise, replace_columns
 from spamsift.llm.words import document_frequency, words
 from spamsift.sources.tables import read
@@ -80,26 +81,32 @@ def identifiers(text: str) -> list[tuple[str, int, int]]:
 
 
 def contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(entity, term, surroundings) for the words around each identifier."""
+    """(entity, term, surroundings, document) for the words around each identifier."""
     for batch in batches:
         rows = set()
-        for text in batch["text"]:
+        for doc, text in zip(batch["id"], batch["text"]):
             for _, start, end in identifiers(text or ""):
                 entity = blake2b(text[start:end].lower().encode(), digest_size=8).digest()
                 # Enough text for the words wanted, unless they are very long.
                 near = words(text[max(0, start - 20 * CONTEXT_WORDS):start])[-CONTEXT_WORDS:] + words(text[end:end + 20 * CONTEXT_WORDS])[:CONTEXT_WORDS]
                 place = blake2b(b" ".join(near), digest_size=8).digest()
-                rows.update((entity, term, place) for term in near)
-        yield from frames(rows, ["entity", "term", "place"])
+                rows.update((entity, term, place, doc) for term in near)
+        yield from frames(rows, ["entity", "term", "place", "doc"])
 
 
-def terms_beside_identifiers(docs: DataFrame, text: str, least_contexts: int) -> DataFrame:
-    """(term, near): the most contexts in which a term stands beside one
-    entity. Copies of a passage are one context, so that a text that is merely
-    copied often doesn't make its words revealing."""
-    return (docs.select(F.col(text).alias("text")).mapInPandas(contexts, "entity binary, term binary, place binary")
-            .distinct().groupBy("entity", "term").agg(F.count("*").alias("near")).where(F.col("near") >= least_contexts)
-            .groupBy("term").agg(F.max("near").alias("near")))
+def different_documents(docs: DataFrame, text: str) -> DataFrame:
+    """(id, text) of one document for each class of near duplicates."""
+    own = docs.select(F.xxhash64(text).alias("id"), F.col(text).alias("text")).where("text is not null").dropDuplicates(["id"])
+    return materialise(near_duplicate_classes(own, "id").where("class_id = id").select("id", "text"))
+
+
+def terms_beside_identifiers(docs: DataFrame, least_contexts: int) -> DataFrame:
+    """(term, near): the most documents in which a term stands beside one
+    entity. It must do so in several contexts, so that a passage that is merely
+    copied into many documents doesn't make its words revealing."""
+    return (docs.mapInPandas(contexts, "entity binary, term binary, place binary, doc bigint")
+            .groupBy("entity", "term").agg(F.countDistinct("place").alias("places"), F.countDistinct("doc").alias("near"))
+            .where(F.col("places") >= least_contexts).groupBy("term").agg(F.max("near").alias("near")))
 
 
 def disclosure(near: dict[bytes, int], frequency: dict[bytes, int]) -> dict[bytes, float]:
@@ -145,13 +152,14 @@ def find_private_data(docs: DataFrame, text: str = "text", least_contexts: int =
     empty texts have none. Rows stay as they are, and input columns with the
     names of the new ones are replaced.
     """
-    beside = materialise(terms_beside_identifiers(docs, text, least_contexts))
+    different = different_documents(docs, text)
+    beside = materialise(terms_beside_identifiers(different, least_contexts))
     blocks = beside.count() // block_terms + 1
     out = docs.withColumn("__private", F.struct(F.array().cast("array<string>").alias("terms")))
     for k in range(blocks):
         block = beside.where(F.pmod(F.xxhash64("term"), F.lit(blocks)) == k).collect()
         near = {bytes(r["term"]): r["near"] for r in block}
-        terms = disclosure(near, document_frequency(docs, frozenset(near), text)) if near else {}
+        terms = disclosure(near, document_frequency(different, frozenset(near), "text")) if near else {}
         found = block_finder(docs.sparkSession.sparkContext.broadcast(terms))
         out = out.withColumn("__private", found(F.col(text), F.col("__private.terms")))
         if blocks > 1:  # so that no task holds two blocks

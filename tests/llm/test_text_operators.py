@@ -64,6 +64,21 @@ def test_terms_beside_one_entity_only_are_revealing(spark):
         assert clean[20] == texts[20] and clean[len(texts) - 2] is None
 
 
+def test_disclosure_counts_different_documents(spark):
+    def own(k):
+        return " ".join(f"w{k}x{n}" for n in range(12))
+
+    # Ten copies of three documents with a revealing term; and one document
+    # that lists an address beside a word that nine others hold too.
+    texts = [f"{own(k)} goatherd jo@mail.example.com {own(k + 50)}" for k in range(3)] * 10
+    texts += [" ".join(f"{own(100 + k)} common al@mail.example.com {own(200 + k)}" for k in range(10))]
+    texts += [f"{own(300 + k)} common" for k in range(9)]
+    found = private_data.find_private_data(spark.createDataFrame([*enumerate(texts)], "doc_id int, text string"))
+    clean = {r["doc_id"]: r["text"] for r in private_data.sanitise(found).collect()}
+    assert all("goatherd" not in clean[k] for k in range(30))
+    assert all("common" in clean[k] for k in range(30, 40))
+
+
 def test_license_rules_and_phrases(spark):
     texts = {1: "Released under the MIT License.", 2: "GNU Lesser General Public License v2.1", 3: "SPDX-License-Identifier: BSD-3-Clause", 4: "no such thing", 5: None}
     rows = {r["doc_id"]: r for r in licenses.scan_licenses(spark.createDataFrame(list(texts.items()), "doc_id int, text string")).collect()}
