@@ -1,142 +1,148 @@
-"""Removal of passages that repeat across documents, by windows of lines.
-
-Three consecutive lines of a document are hashed as one window; where they are
-short, as in lists and verse, the window takes in more until it is long enough.
-Windows that occur more than once anywhere are found with one aggregate, the
-first occurrence (by document id, then place) stays, and the lines that later
-occurrences cover are merged and removed. A line is what ends with a line break
-or, inside a longer paragraph, with a full stop, a question mark or an
-exclamation mark, so passages pasted into one long paragraph count too. Long
-sentences are cut further, at words that only their neighbours decide, so that
-equal passages have equal cuts whatever stands around them.
+"""Removal of passages that repeat across documents, by windows of three lines.
+
+A copied passage may stand inside a long paragraph or have lines of one word
+each, so line breaks alone don't make good lines. A line here lies between two
+cuts, and a cut stands before each word whose hash is the least of the seven
+around it, where the starts of long lines and sentences come before all other
+words. Only neighbours decide on a cut, so equal passages have equal lines
+whatever stands around them, of four words at least and seven in the mean.
+
+Three consecutive lines are hashed as one window. Windows that occur more than
+once anywhere are found with one aggregate; the first occurrence (by document id,
+then place) stays, and the words that later ones cover are merged and removed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spamsift.llm.tables import replace_columns
+from spamsift.llm.tables import replace_columns, stored
 from spamsift.sources.tables import read
 
 WINDOW_LINES = 3
-# Passages shorter than this, in characters, are headings, list marks and the
-# like, which repeat without being copied.
-LEAST_CHARS = 60
-# Lines of more words are cut further: fifty words in a row then hold a window.
-LONG_WORDS = 12
-# Marks where lines are cut; a text that holds the sign itself loses it, if
-# lines of that text are removed.
-CUT = "\x1e"
-
-
-def cut_long(line: Column) -> Column:
-    """The parts of a line, cut before each word whose hash is the least of the
-    seven around it; a line of few words is one part."""
-    def marked(words: Column) -> Column:
-        def mark(hashes: Column) -> Column:
-            def least(i: Column) -> Column:
-                return reduce(and_, (F.get(hashes, i) <= F.get(hashes, i + k) for k in (1, -1, 2, -2, 3, -3)))
-            return F.transform(words, lambda word, i: F.when(least(i), F.concat(F.lit(CUT), word)).otherwise(word))
-        # Arrays of one, so that the hashes are computed once for a line.
-        return F.get(F.transform(F.array(F.transform(words, lambda word: F.xxhash64(word))), mark), 0)
-
-    parts = F.transform(F.array(F.split(line, " ")), lambda words: F.when(
-        F.size(words) > LONG_WORDS, F.split(F.array_join(marked(words), " "), CUT)).otherwise(F.array(line)))
-    return F.get(parts, 0)
-
-
-def lines(text: Column) -> Column:
-    """The lines of a text with all that separates them; joined they give it back."""
-    cut = text
-    for end in (". ", "? ", "! ", "\n"):
-        cut = F.replace(cut, F.lit(end), F.lit(end + CUT))
-    return F.flatten(F.transform(F.split(cut, CUT), cut_long))
-
-
-def lines_needed(chars: Column, size: int, least_chars: int) -> Column:
-    """How many of the first lines make a window, from the length of each; null
-    if all together are too short."""
-    def more(state: Column, own: Column) -> Column:
-        return F.when((state["n"] >= size) & (state["chars"] >= least_chars), state).otherwise(
-            F.struct((state["n"] + 1).alias("n"), (state["chars"] + own).alias("chars")))
-
-    return F.aggregate(chars, F.struct(F.lit(0).alias("n"), F.lit(0).alias("chars")), more,
-                       lambda state: F.when((state["n"] >= size) & (state["chars"] >= least_chars), state["n"]))
-
-
-def windows(docs: DataFrame, size: int, least_chars: int) -> DataFrame:
-    """(id, version, place, size, window) for each window of each document.
-
-    From each line on, and back from each line, a window takes as few lines as
-    make it long enough, so the windows inside a passage cover all of it."""
-    bare = F.transform(lines(F.col("text")), lambda line: F.btrim(line, F.lit(" \n\r\t")))
-    # An empty line counts as one character, so no window has more lines than
-    # it must have characters.
-    hashed = docs.where(F.length("text") >= least_chars).select("id", "version", bare.alias("lines")).select(
-        "id", "version", F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
-        F.transform("lines", lambda line: F.greatest(F.length(line), F.lit(1))).alias("chars"))
-
-    def window(place: Column, lines: Column) -> Column:
-        return F.struct(place.cast("int").alias("place"), lines.cast("int").alias("size"), F.xxhash64(F.slice("hashes", place + 1, lines)).alias("window"))
-
-    def needed(some: Callable[[int], Column]) -> Column:
-        # Most windows are full after a few lines.
-        return F.array(F.coalesce(*(lines_needed(some(reach), size, least_chars) for reach in (2 * size, 5 * size, size + least_chars))))
-
-    def around(i: Column) -> Column:
-        end = i + size
-        on = needed(lambda reach: F.slice("chars", i + 1, reach))
-        back = needed(lambda reach: F.reverse(F.slice("chars", F.greatest(end - reach, F.lit(0)) + 1, F.least(end, F.lit(reach)))))
-        enough = sum((F.get("chars", i + k) for k in range(1, size)), F.get("chars", i)) >= least_chars
-        return F.when(enough, F.array(window(i, F.lit(size)))).otherwise(F.concat(
-            F.transform(F.array_compact(on), lambda n: window(i, n)), F.transform(F.array_compact(back), lambda n: window(end - n, n))))
-
-    starts = F.when(F.size("hashes") >= size, F.sequence(F.lit(0), F.size("hashes") - size))
-    return hashed.select("id", "version", F.inline(F.flatten(F.transform(starts, around))))
+# Words on each side of a cut whose hashes are larger.
+CUT_REACH = 3
+LARGEST = 2 ** 63 - 1
+# The least of seven hashes is hardly ever larger than this, so most words need
+# no comparison.
+CUT_BELOW = LARGEST // 5 * 2
+SPACES = " \n\r\t"
+ENDS = (". ", "? ", "! ", "\n")
+# Ends of words are marked with this sign, which splits faster than a pattern;
+# texts that hold the sign themselves are split by the pattern.
+MARK = "\x1e"
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with `value` computed once and not for each element of an
+    array that `use` goes through."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def bare_words(text: Column) -> Column:
+    """The words of a text without the space, tab or line break after each;
+    those that start a line or a sentence begin with a mark."""
+    marked = reduce(lambda out, end: F.replace(out, F.lit(end), F.lit(end + MARK)), ENDS, F.concat(F.lit(MARK), text))
+    return F.split(reduce(lambda out, space: F.replace(out, F.lit(space), F.lit(" ")), SPACES[1:], marked), " ")
+
+
+def whole_words(text: Column) -> Column:
+    """The same words with what separates them; joined they give the text."""
+    marked = reduce(lambda out, space: F.replace(out, F.lit(space), F.lit(space + MARK)), SPACES, text)
+    return F.when(F.contains(text, F.lit(MARK)), F.split(text, f"(?<=[{SPACES}])")).otherwise(F.split(marked, MARK))
+
+
+def word_hashes(words: Column) -> Column:
+    """A hash for each word, negative for the starts of lines and sentences of
+    more than CUT_REACH words, or after such."""
+    def starts(i: Column) -> Column:
+        return F.coalesce(F.startswith(F.get(words, i), F.lit(MARK)), F.lit(False))
+
+    def hashed(word: Column, i: Column) -> Column:
+        long = reduce(or_, (~reduce(or_, (starts(i + side * k) for k in range(1, CUT_REACH + 1))) for side in (1, -1)))
+        own = F.shiftrightunsigned(F.xxhash64(word), 1)
+        return F.when(F.startswith(word, F.lit(MARK)) & long, -own - 1).otherwise(own)
+    return F.transform(words, hashed)
+
+
+def cuts(hashes: Column) -> Column:
+    """The places of the words before which a line starts, and the text's end."""
+    edge = F.array_repeat(F.lit(LARGEST), CUT_REACH)
+
+    def cut(around: Column) -> Column:
+        # Of equal hashes the first counts, so a repeated word makes no cuts.
+        def least(own: Column, i: Column) -> Column:
+            return reduce(and_, (c for k in range(1, CUT_REACH + 1) for c in (own < F.get(around, i - k), own <= F.get(around, i + k))))
+        return F.transform(around, lambda own, i: F.when(own < CUT_BELOW, F.when(least(own, i), i - CUT_REACH)))
+    inner = F.array_compact(once(F.concat(edge, hashes, edge), cut))
+    return F.array_distinct(F.concat(F.array(F.lit(0)), inner, F.array(F.size(hashes))))
+
+
+def windows(docs: DataFrame, size: int) -> DataFrame:
+    """(id, version, window, place, words, again): each run of `size` lines by
+    its first word and number of words, and whether it repeats an earlier one of
+    its own document."""
+    def found(hashes: Column, cuts: Column) -> Column:
+        def window(start: Column, k: Column) -> Column:
+            words = F.get(cuts, k + size) - start
+            return F.struct(F.xxhash64(F.slice(hashes, start + 1, words)).alias("window"), start.alias("place"), words.alias("words"))
+        return F.array_sort(F.transform(F.slice(cuts, F.lit(1), F.greatest(F.size(cuts) - size, F.lit(0))), window))
+
+    def compared(found: Column) -> Column:
+        return F.transform(found, lambda own, i: F.struct(own["window"].alias("window"), own["place"].alias("place"), own["words"].alias("words"),
+                                                          F.coalesce(F.get(found, i - 1)["window"] == own["window"], F.lit(False)).alias("again")))
+
+    hashes = once(bare_words(F.col("text")), word_hashes)
+    return docs.select("id", "version", F.inline(once(hashes, lambda h: once(once(cuts(h), lambda c: found(h, c)), compared))))
 
 
 def later_occurrences(found: DataFrame) -> DataFrame:
-    """(id, version, place, size) of every occurrence of a window but its first."""
-    repeated = found.groupBy("window").agg(F.count("*").alias("n"), F.min("id").alias("first_id")).where("n > 1").drop("n")
-    # Places are compared inside a document only, so no common window gathers
-    # in one task.
-    first_place = F.min("place").over(Window.partitionBy("window", "id"))
-    return (found.join(repeated, "window").withColumn("first_place", first_place)
-            .where("id > first_id or place > first_place").select("id", "version", "place", "size"))
+    """(id, version, place, words) of every occurrence of a window but its first."""
+    repeated = found.groupBy("window").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
+    # The join's partitions serve nothing else, so Spark can split those of
+    # common windows.
+    places = ["id", "version", "place", "words"]
+    return found.where("not again").join(repeated, "window").where("id > first_id").select(places).unionByName(found.where("again").select(places))
 
 
-def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = WINDOW_LINES,
-                          least_chars: int = LEAST_CHARS) -> DataFrame:
+def merged(places: Column) -> Column:
+    """Sorted (place, end) pairs as runs that neither touch nor overlap. Windows
+    start and end in the same order, so neighbours are enough."""
+    starts = F.filter(places, lambda p, i: (i == 0) | (p["place"] > F.get(places, i - 1)["end"]))
+    ends = F.filter(places, lambda p, i: (i == F.size(places) - 1) | (p["end"] < F.get(places, i + 1)["place"]))
+    return F.zip_with(starts, ends, lambda a, b: F.struct(a["place"].alias("place"), b["end"].alias("end")))
+
+
+def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = WINDOW_LINES) -> DataFrame:
     """Replaces `text` by what remains without repeated passages, and adds
-    lines_removed.
-
-    Every line of a repeated passage stays at its first occurrence, so no text
-    is lost altogether; a document that only repeats others becomes empty.
-    Documents of fewer lines than a window, null texts and documents without
-    an id stay as they are. Rows that share an id count as one document, so
-    exact repeats of a row stay alike. An input column lines_removed is
-    replaced.
+    words_removed.
+
+    Every passage stays where it first occurs, so no text is lost
+    altogether; a document that only repeats others becomes empty. Texts of
+    fewer lines than a window (a dozen words), null texts and documents without
+    an id stay as they are, and an empty table stays empty. A text of any length
+    is treated whole. Rows that share an id count as one document, so exact
+    repeats of a row stay alike. An input column words_removed is replaced.
     """
-    own = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("version"), F.col(text).alias("text")).where("id is not null")
-    later = later_occurrences(windows(own, size, least_chars))
-    # Removed lines as bits, 63 to a number.
-    gone = (later.select("id", "version", F.explode(F.sequence("place", F.col("place") + F.col("size") - 1)).alias("line"))
-            .groupBy("id", "version", F.floor(F.col("line") / 63).cast("int").alias("part"))
-            .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("line") % 63)).alias("bits"))
-            .groupBy(F.col("id").alias("__id"), F.col("version").alias("__version"))
-            .agg(F.map_from_entries(F.collect_list(F.struct("part", "bits"))).alias("__gone"),
-                 F.sum(F.bit_count("bits")).alias("__removed")))
+    own = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("version"), F.col(text).alias("text")).where("id is not null and text is not null")
+    gone = (later_occurrences(stored(windows(own, size), "passages/windows")).groupBy("id", "version")
+            .agg(F.array_sort(F.collect_set(F.struct("place", (F.col("place") + F.col("words")).alias("end")))).alias("places"))
+            .select(F.col("id").alias("__id"), F.col("version").alias("__version"), once(F.col("places"), merged).alias("__gone")))
     joined = docs.join(gone, (docs[doc_id] == gone["__id"]) & (F.xxhash64(docs[text]) == gone["__version"]), "left")
-    stays = F.filter(lines(docs[text]), lambda _, i: F.coalesce(
-        F.call_function("shiftright", F.element_at("__gone", F.floor(i / 63).cast("int")), i % 63).bitwiseAND(F.lit(1)), F.lit(0)) == 0)
-    names = {text: F.when(F.col("__gone").isNull(), docs[text]).otherwise(F.array_join(stays, "")),
-             "lines_removed": F.coalesce("__removed", F.lit(0)).cast("bigint")}
-    return replace_columns(joined, **names).select(*docs.drop("lines_removed").columns, "lines_removed")
+    # What stays lies between the end of one run and the start of the next.
+    def stays(words: Column) -> Column:
+        return F.array_join(F.zip_with(F.concat(F.array(F.lit(0)), F.col("__gone.end")), F.concat(F.col("__gone.place"), F.array(F.size(words))),
+                                       lambda start, end: F.array_join(F.slice(words, start + 1, end - start), "")), "")
+
+    removed = F.aggregate("__gone", F.lit(0), lambda n, run: n + run["end"] - run["place"])
+    names = {text: F.when(F.col("__gone").isNull(), docs[text]).otherwise(once(whole_words(docs[text]), stays)),
+             "words_removed": F.coalesce(removed, F.lit(0)).cast("bigint")}
+    return replace_columns(joined, **names).select(*docs.drop("words_removed").columns, "words_removed")
 
 
 def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
