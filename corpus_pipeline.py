@@ -28,8 +28,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages that earlier ones hold. Those of which
     nothing is left were copies throughout and go."""
-    left = remove_repeated_lines(docs).where("lines_removed = 0 or trim(text) <> ''")
-    return left.withColumn("n_chars", F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("bigint")).select(*docs.columns)
+    left = remove_repeated_lines(docs).where("words_removed = 0 or trim(text) <> ''")
+    return left.withColumn("n_chars", F.when(F.col("words_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("bigint")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
