@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spamsift.functions.ordering import with_ordinal
-from spamsift.operators import features, neural, sequential, word_vectors
+from spamsift.operators import features, metrics, neural, sequential, word_vectors
+from spamsift.operators import stored_models as sm
 from spamsift.plans import ingest_jobs, stream_jobs, text_jobs
-from spamsift.plans.staging import Staged
+from spamsift.plans.registry import USUAL_BATCH, ModelRegistry
+from spamsift.plans.staging import Staged, in_chunks
 from spamsift.plans.versions import VersionWriter
 from spamsift.session import output_dir
 from spamsift.sources import envelopes
@@ -214,3 +216,47 @@ def reference_replica_train(spark: SparkSession, folder: str, seed: int = 1) ->
     out.write.mode("overwrite").parquet(f"{root}/metrics")
     return (spark.read.parquet(f"{root}/metrics").join(triggers, "trigger")
             .select("trigger_start", "line_id", "model", "n", "n_correct"))
+
+
+EVALUATION = "model string, envelopes bigint, n bigint, mean_accuracy_pct double, pooled_accuracy_pct double"
+
+
+def train_and_evaluate_streams(spark: SparkSession, folder: str, seed: int = 1, root: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """The whole way from the two streams to a comparison of the classifiers.
+
+    Word vectors are learned from the texts of the training stream and frozen.
+    The five models learn its envelopes in order of first arrival and are saved
+    with the vectors. What was saved is loaded again and scores the test stream;
+    accuracy, confusion counts and class report of each test envelope are written
+    beside the landed records.
+    """
+    job = "train_and_evaluate_streams"
+    root = root or output_dir(spark, job)
+    landing = run_stream(spark, stream_jobs.line_source(spark, folder, max_files_per_trigger), root)
+    accepted = landing.current(landing.accepted).drop("epoch").checkpoint()
+    train, test = (stream_jobs.labelled(accepted, name) for name in ("train", "test"))
+    corpus = features.add_filtered(train, "feature1")
+    fitted = None if train.isEmpty() or test.isEmpty() else word_vectors.fit(corpus, seed=word_vectors.SEED, partitions=spark.sparkContext.defaultParallelism)
+    if fitted is None:
+        return spark.createDataFrame([], EVALUATION)
+    order = with_ordinal(train.select("line_id", "first_received_at").distinct(), ["first_received_at", "line_id"])
+    feats = features.featurize(train, word_vectors.vectors(fitted), ["line_id", "pos", "label"])
+    rows = stream_jobs.learner_rows(feats, order.select("line_id", F.col("ordinal").alias("step")))
+    states = {0: sequential.Models(mlp=neural.init_weights(seed=seed))}
+    for chunk in in_chunks(spark, rows, job):
+        sequential.advance(chunk, states, seed=seed, score=False)
+    registry = ModelRegistry(spark)
+    registry.save(job, states[0], word_vectors=word_vectors.vectors(fitted))
+
+    saved = registry.newest(job)
+    scored = sm.predictions_long(features.featurize(test, saved.word_vectors, ["line_id", "pos", "label"]),
+                                 sm.load_all(saved.weights, USUAL_BATCH), ["line_id", "label"]).checkpoint()
+    metrics.accuracy(scored, ["line_id", "model"]).write.parquet(f"{root}/test_accuracy")
+    cells = metrics.confusion(scored.where("model = 'logistic'"), ["line_id"])
+    cells.write.parquet(f"{root}/test_confusion")
+    metrics.class_report(cells, ["line_id"]).write.parquet(f"{root}/test_report")
+    per_line = spark.read.parquet(f"{root}/test_accuracy")
+    totals = per_line.groupBy("model").agg(F.sum("n").alias("n"))
+    return (metrics.mean_and_pooled(per_line, ["model"]).join(totals, "model")
+            .select("model", F.col("batches").alias("envelopes"), "n", "mean_accuracy_pct", "pooled_accuracy_pct"))

@@ -2,9 +2,10 @@
 
 Every job reads message_lines with Spark's file source under a declared
 schema and runs through `streaming.landing.run_stream`: each micro-batch
-records its deliveries, keeps the lines no earlier micro-batch delivered,
-validates them into accepted records and the quarantine, and then runs the
-job's handler on the new lines and accepted records. Handlers keep their
+lands the lines whose earliest delivery it brought, as accepted records and the
+quarantine, and then runs the job's handler on them. An earlier delivery that is
+read late replaces what a line gave before, in tables and in totals; models that
+learn envelope by envelope can't unlearn one and keep to what came first. Handlers keep their
 state as micro-batch-keyed tables in shared storage (`streaming.store`),
 so a replayed micro-batch rewrites its own rows and a restart resumes from
 the last committed one. Each query returns its final table, read back.
@@ -23,11 +24,12 @@ from spamsift.functions.sizing import broadcast_if_small
 from spamsift.functions.vectors import as_array, sigmoid, vector_sum
 from spamsift.operators import features, metrics, naive_bayes, neural, sequential
 from spamsift.operators import stored_models as sm
+from spamsift.plans.registry import ModelRegistry
 from spamsift.plans.staging import in_chunks
-from spamsift.plans.versions import VersionWriter, save_model
+from spamsift.plans.versions import VersionWriter
 from spamsift.session import output_dir
 from spamsift.sources import envelopes, tables
-from spamsift.streaming.landing import Landing, read_line_stream, run_stream, table_glob
+from spamsift.streaming.landing import Landing, read_line_stream, record_changes, run_stream, table_glob
 from spamsift.streaming.store import EpochTable
 
 RECORD_COLUMNS = ["line_id", "stream", "pos", "feature0", "feature1", "feature2"]
@@ -58,7 +60,7 @@ def frozen_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 def arrival_steps(new_lines: DataFrame, records: DataFrame, base: int = 0) -> DataFrame:
     """(line_id, step) of the micro-batch's envelopes that carry records,
     numbered from `base` by first arrival, then line_id."""
-    carrying = new_lines.join(records.select("line_id").distinct(), "line_id", "left_semi")
+    carrying = new_lines.where("not replaces").join(records.select("line_id").distinct(), "line_id", "left_semi")
     return with_ordinal(carrying.select("line_id", "first_received_at"), ["first_received_at", "line_id"]).select(
         "line_id", (F.col("ordinal") + base).alias("step")).checkpoint()
 
@@ -76,7 +78,7 @@ def ingest_message_stream(spark: SparkSession, folder: str,
     """Land the feed: accepted positional records and the quarantine."""
     root = root or output_dir(spark, "ingest_message_stream")
     landing = run_stream(spark, line_source(spark, folder, max_files_per_trigger), root)
-    return landing.accepted.read().select(*RECORD_COLUMNS)
+    return landing.current(landing.accepted).select(*RECORD_COLUMNS)
 
 
 def stream_label_counts(spark: SparkSession, folder: str,
@@ -87,14 +89,15 @@ def stream_label_counts(spark: SparkSession, folder: str,
                         "stream string, label string, records bigint, lines bigint")
 
     def handle(new_lines, accepted, epoch):
-        partial = accepted.groupBy("stream", F.col("feature2").alias("label")).agg(
-            F.count(F.lit(1)).alias("records"), F.countDistinct("line_id").alias("lines"))
+        per_line = record_changes(spark, root, epoch).groupBy("stream", F.col("feature2").alias("label"), "line_id", "sign").agg(
+            F.sum("sign").alias("records"))
+        partial = per_line.groupBy("stream", "label").agg(F.sum("records").alias("records"), F.sum("sign").alias("lines"))
         counts.fold(partial, ["stream", "label"], lambda: [
             F.sum("records").cast("bigint").alias("records"),
             F.sum("lines").cast("bigint").alias("lines")], epoch)
 
     run_stream(spark, line_source(spark, folder, max_files_per_trigger), root, [handle])
-    return counts.latest(["stream", "label"]).select("stream", "label", "records", "lines")
+    return counts.latest(["stream", "label"]).where("records > 0").select("stream", "label", "records", "lines")
 
 
 def stream_unknown_word_rate(spark: SparkSession, folder: str,
@@ -115,9 +118,9 @@ def stream_unknown_word_rate(spark: SparkSession, folder: str,
         rates.write(per_line.withColumn("unknown_share", F.try_divide(F.col("unknown"), F.col("tokens"))),
                     epoch)
 
-    run_stream(spark, line_source(spark, folder, max_files_per_trigger), root, [handle])
+    landing = run_stream(spark, line_source(spark, folder, max_files_per_trigger), root, [handle])
     vocab.unpersist()
-    return rates.read().select("line_id", "tokens", "unknown", "unknown_share")
+    return landing.current(rates).select("line_id", "tokens", "unknown", "unknown_share")
 
 
 def stream_reject_rate(spark: SparkSession, folder: str,
@@ -129,9 +132,9 @@ def stream_reject_rate(spark: SparkSession, folder: str,
     root = root or output_dir(spark, "stream_reject_rate")
     landing = run_stream(spark, line_source(spark, folder, max_files_per_trigger), root)
     keys = ["epoch", "stream"]
-    counted = [table.read().groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-               for table, name in ((landing.deliveries, "deliveries"), (landing.lines, "new_lines"),
-                                   (landing.accepted, "accepted"), (landing.quarantine, "rejected"))]
+    counted = [rows.groupBy(*keys).agg(total.alias(name)) for name, rows, total in (
+        ("deliveries", landing.deliveries.read(), F.sum("deliveries")), ("new_lines", landing.lines.read().where("not replaces"), F.count("*")),
+        ("accepted", landing.accepted.read(), F.count("*")), ("rejected", landing.quarantine.read(), F.count("*")))]
     out = counted[0]
     for part in counted[1:]:
         out = out.join(part, keys, "left")
@@ -145,20 +148,19 @@ def stream_spam_share_by_hour(spark: SparkSession, folder: str,
     """Accepted records and share of spam per stream and UTC hour of first
     arrival on the live feed, to see the labels of the two streams drift apart.
 
-    Each micro-batch saves the counts of its new lines. They join their hour
-    only when read, as an earlier delivery of a line can still come in."""
+    Each micro-batch rewrites the hours that it touches, and takes back what a
+    replaced delivery had added to another hour."""
     root = root or output_dir(spark, "stream_spam_share_by_hour")
-    counts = EpochTable(spark, f"{root}/line_counts", "line_id bigint, stream string, records bigint, spam bigint")
+    keys = ["stream", "hour_start"]
+    hours = EpochTable(spark, f"{root}/hours", "stream string, hour_start timestamp, records bigint, spam bigint")
 
     def handle(new_lines, accepted, epoch):
-        counts.write(accepted.groupBy("line_id", "stream").agg(
-            F.count(F.lit(1)).alias("records"), F.count_if(F.col("feature2") == "spam").alias("spam")), epoch)
+        partial = record_changes(spark, root, epoch).groupBy("stream", utc_hour("first_received_at").alias("hour_start")).agg(
+            F.sum("sign").alias("records"), F.sum(F.when(F.col("feature2") == "spam", F.col("sign")).otherwise(0)).alias("spam"))
+        hours.fold(partial, keys, lambda: [F.sum("records").alias("records"), F.sum("spam").alias("spam")], epoch)
 
-    landing = run_stream(spark, line_source(spark, folder, max_files_per_trigger, "live_lines"), root, [handle])
-    hours = (counts.read().join(landing.first_arrivals(), "line_id")
-             .groupBy("stream", utc_hour("first_received_at").alias("hour_start"))
-             .agg(F.sum("records").alias("records"), F.sum("spam").alias("spam")))
-    return hours.withColumn("spam_share", F.col("spam") / F.col("records"))
+    run_stream(spark, line_source(spark, folder, max_files_per_trigger, "live_lines"), root, [handle])
+    return hours.latest(keys).where("records > 0").drop("epoch").withColumn("spam_share", F.col("spam") / F.col("records"))
 
 
 def classify_incoming_messages(spark: SparkSession, folder: str, batch_size: int = 500,
@@ -177,21 +179,24 @@ def classify_incoming_messages(spark: SparkSession, folder: str, batch_size: int
                       .select("line_id", "stream", "pos", sigmoid(margin).alias("p_spam"), (margin > 0).alias("is_spam")), epoch)
 
     try:
-        run_stream(spark, line_source(spark, folder, max_files_per_trigger, "live_lines"), root, [handle],
-                   rule=envelopes.unreadable_reason)
+        landing = run_stream(spark, line_source(spark, folder, max_files_per_trigger, "live_lines"), root, [handle],
+                             rule=envelopes.unreadable_reason)
     finally:
         vocab.unpersist()
-    return answers.read().drop("epoch")
+    return landing.current(answers).drop("epoch")
 
 
 # Evaluation of the stored models --------------------------------------------
 
 ENVELOPE_SCHEMA = "line_id bigint, model string, n bigint, n_correct bigint, accuracy double"
+HOUR_KEYS = ["window_start", "model"]
+HOUR_TOTALS = ["envelopes", "n", "n_correct"]
 
 
 class StreamEvaluation:
-    """Per-envelope accuracy of the stored classifiers on the test stream,
-    and the logistic model's per-envelope confusion cells."""
+    """Accuracy of the stored classifiers on the test stream, per envelope and
+    per hour of first arrival, and the logistic model's confusion cells and
+    report per envelope. All are written with each micro-batch."""
 
     def __init__(self, spark: SparkSession, folder: str, root: str, batch_size: int = 500):
         self.models = sm.load_all(tables.read(spark, folder, "model_weights"), batch_size)
@@ -199,15 +204,26 @@ class StreamEvaluation:
         self.envelopes = EpochTable(spark, f"{root}/envelope_accuracy", ENVELOPE_SCHEMA)
         self.confusion = EpochTable(spark, f"{root}/logistic_confusion",
                                     "line_id bigint, label double, prediction double, n bigint")
+        self.reports = EpochTable(spark, f"{root}/logistic_report",
+                                  "line_id bigint, row string, precision double, recall double, f1 double, support bigint")
+        self.hours = EpochTable(spark, f"{root}/hourly_accuracy",
+                                "window_start timestamp, model string, envelopes bigint, n bigint, n_correct bigint")
+        self.spark, self.root = spark, root
 
     def __call__(self, new_lines: DataFrame, accepted: DataFrame, epoch: int) -> None:
-        recs = labelled(accepted, "test").select("line_id", "pos", "feature1", "label")
-        feats = features.featurize(recs, self.vocab, ["line_id", "pos", "label"])
-        preds = sm.predictions_long(feats, self.models, ["line_id", "label"]).persist()
+        # Replaced deliveries are scored once more, to take them out of their hours.
+        keep = ["line_id", "label", "first_received_at", "sign"]
+        recs = labelled(record_changes(self.spark, self.root, epoch), "test").select("pos", "feature1", *keep)
+        preds = sm.predictions_long(features.featurize(recs, self.vocab, ["pos", *keep]), self.models, keep).persist()
         try:
-            self.envelopes.write(metrics.accuracy(preds, ["line_id", "model"]), epoch)
-            self.confusion.write(metrics.confusion(preds.where(F.col("model") == "logistic"),
-                                                   ["line_id"]), epoch)
+            counted = preds.where("sign = 1")
+            self.envelopes.write(metrics.accuracy(counted, ["line_id", "model"]), epoch)
+            self.confusion.write(metrics.confusion(counted.where(F.col("model") == "logistic"), ["line_id"]), epoch)
+            self.reports.write(metrics.class_report(self.confusion.at(epoch), ["line_id"]), epoch)
+            lines = metrics.accuracy(preds, ["line_id", "model", "sign", "first_received_at"])
+            partial = lines.groupBy(utc_hour("first_received_at").alias("window_start"), "model").agg(
+                F.sum("sign").alias("envelopes"), *(F.sum(F.col(c) * F.col("sign")).alias(c) for c in ("n", "n_correct")))
+            self.hours.fold(partial, HOUR_KEYS, lambda: [F.sum(c).alias(c) for c in HOUR_TOTALS], epoch)
         finally:
             preds.unpersist()
 
@@ -229,24 +245,23 @@ def run_evaluation(spark: SparkSession, folder: str, job: str, batch_size: int =
 def evaluate_on_stream(spark: SparkSession, folder: str, batch_size: int = 500,
                 root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per test envelope and classifier: records, correct predictions, accuracy."""
-    evaluation, _ = run_evaluation(spark, folder, "evaluate_on_stream", batch_size,
-                                   root=root, max_files_per_trigger=max_files_per_trigger)
-    return evaluation.envelopes.read().select("line_id", "model", "n", "n_correct", "accuracy")
+    evaluation, landing = run_evaluation(spark, folder, "evaluate_on_stream", batch_size,
+                                         root=root, max_files_per_trigger=max_files_per_trigger)
+    return landing.current(evaluation.envelopes).select("line_id", "model", "n", "n_correct", "accuracy")
 
 
 def scored_envelopes(evaluation: StreamEvaluation, landing: Landing) -> DataFrame:
     """Per-envelope accuracy with the time each line first arrived."""
-    return evaluation.envelopes.read().drop("epoch").join(landing.first_arrivals(), "line_id")
+    return landing.current(evaluation.envelopes).drop("epoch").join(landing.first_arrivals(), "line_id")
 
 
 def stream_hourly_accuracy(spark: SparkSession, folder: str, batch_size: int = 500,
                 root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stored-model accuracy per hour of first arrival, late lines included."""
-    evaluation, landing = run_evaluation(spark, folder, "stream_hourly_accuracy", batch_size,
-                                         root=root, max_files_per_trigger=max_files_per_trigger)
-    hours = scored_envelopes(evaluation, landing).groupBy(
-        utc_hour("first_received_at").alias("window_start"), "model").agg(
-        F.count(F.lit(1)).alias("envelopes"), F.sum("n").alias("n"), F.sum("n_correct").alias("n_correct"))
+    """Stored-model accuracy per hour of first arrival, late lines included.
+    Each micro-batch rewrites the hours that it touches and no others."""
+    evaluation, _ = run_evaluation(spark, folder, "stream_hourly_accuracy", batch_size,
+                                   root=root, max_files_per_trigger=max_files_per_trigger)
+    hours = evaluation.hours.latest(HOUR_KEYS).where("envelopes > 0").drop("epoch")
     return hours.withColumn("accuracy", F.try_divide(F.col("n_correct"), F.col("n")))
 
 
@@ -254,9 +269,9 @@ def stream_classification_report(spark: SparkSession, folder: str, batch_size: i
                                  root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Precision, recall, F1 and support of the stored logistic model per test
     envelope: both classes, accuracy, macro and weighted averages."""
-    evaluation, _ = run_evaluation(spark, folder, "stream_classification_report", batch_size,
-                                   root=root, max_files_per_trigger=max_files_per_trigger)
-    return metrics.class_report(evaluation.confusion.read(), ["line_id"])
+    evaluation, landing = run_evaluation(spark, folder, "stream_classification_report", batch_size,
+                                         root=root, max_files_per_trigger=max_files_per_trigger)
+    return landing.current(evaluation.reports).drop("epoch")
 
 
 def stream_confusion_matrix(spark: SparkSession, folder: str, batch_size: int = 500,
@@ -264,9 +279,9 @@ def stream_confusion_matrix(spark: SparkSession, folder: str, batch_size: int =
     """True-by-predicted counts of the stored logistic model per test
     envelope, all four cells, zero cells included: the stream form of the
     batch confusion matrix, for watching ham wrongly flagged as spam."""
-    evaluation, _ = run_evaluation(spark, folder, "stream_confusion_matrix", batch_size,
-                                   root=root, max_files_per_trigger=max_files_per_trigger)
-    return evaluation.confusion.read().select("line_id", "label", "prediction", "n")
+    evaluation, landing = run_evaluation(spark, folder, "stream_confusion_matrix", batch_size,
+                                         root=root, max_files_per_trigger=max_files_per_trigger)
+    return landing.current(evaluation.confusion).select("line_id", "label", "prediction", "n")
 
 
 def stream_running_accuracy(spark: SparkSession, folder: str, batch_size: int = 500,
@@ -317,9 +332,10 @@ def stream_gaussian_nb(spark: SparkSession, folder: str,
     state = EpochTable(spark, f"{root}/nb_state", NB_STATE)
 
     def handle(new_lines, accepted, epoch):
-        recs = labelled(accepted, "train").select("line_id", "pos", "feature1", "label")
-        feats = features.featurize(recs, vocab, ["line_id", "pos", "label"])
-        partial = naive_bayes.class_sums(feats, ["label"])
+        recs = labelled(record_changes(spark, root, epoch), "train").select("line_id", "pos", "feature1", "label", "sign")
+        feats = features.featurize(recs, vocab, ["line_id", "pos", "label", "sign"])
+        partial = naive_bayes.class_sums(feats, ["label", "sign"]).select("label", (F.col("n") * F.col("sign")).alias("n"), *(
+            F.transform(c, lambda x: x * F.col("sign")).alias(c) for c in ("s", "q")))
         state.fold(partial, ["label"], lambda: [
             F.sum("n").cast("bigint").alias("n"),
             as_array(vector_sum(F.col("s"))).alias("s"),
@@ -427,7 +443,7 @@ class StreamTrainer:
     def close(self) -> None:
         self.vocab.unpersist()
         if self.current is not None:
-            save_model(self.spark, self.current, f"{self.root}/model")
+            ModelRegistry(self.spark).save("train_on_stream", self.current)
 
 
 def train_on_stream(spark: SparkSession, folder: str, seed: int = 1,

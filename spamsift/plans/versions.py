@@ -43,7 +43,7 @@ def read_versions(spark: SparkSession, path: str) -> DataFrame:
         F.col("seq").cast("bigint"), F.col("step").cast("bigint"), "model", "component", "slot", "weights")
 
 
-def save_model(spark: SparkSession, models, path: str, batch_size: int | None = None) -> None:
+def save_model(spark: SparkSession, models, path: str, batch_size: int) -> None:
     """Write one state of the five models in the model_weights layout."""
     rows = [(i, m, batch_size, c, int(s), [float(v) for v in w])
             for i, (m, c, s, w) in enumerate(models.blocks())]

@@ -50,14 +50,18 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def output_root(spark: SparkSession) -> str:
+    """Where jobs write: `spamsift.output.dir` when set, else a folder beside
+    the checkpoints."""
+    return (spark.conf.get(OUTPUT_KEY, None) or f"{shared_dir(spark)}/spamsift").rstrip("/")
+
+
 def output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of `job` under the shared output root.
 
-    The root is `spamsift.output.dir` when set, else a folder beside the
-    checkpoints. Each call gets its own run folder, so reruns never collide.
+    Each call gets its own run folder, so reruns never collide.
     """
-    root = spark.conf.get(OUTPUT_KEY, None) or f"{shared_dir(spark)}/spamsift"
-    return f"{root.rstrip('/')}/{job}/run-{uuid.uuid4().hex[:12]}"
+    return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
 def table_path(folder: str, name: str) -> str:

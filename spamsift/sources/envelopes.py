@@ -62,7 +62,7 @@ def dedupe_lines(lines: DataFrame) -> DataFrame:
     """One row per line_id with the first delivery's stream and value, first
     and last arrival and the delivery count. Copies of a hot line collapse in
     the map-side partial aggregate."""
-    first = F.min_by(F.struct("stream", "value"), F.struct("received_at", "value"))
+    first = F.min_by(F.struct("stream", "value"), F.struct("received_at", "value", "stream"))
     return (lines.groupBy("line_id").agg(
         first.alias("_first"),
         F.min("received_at").alias("first_received_at"),
@@ -76,7 +76,7 @@ def merge_deliveries(existing: DataFrame, update: DataFrame) -> DataFrame:
     """Fold newly seen deliveries (already in dedupe_lines form) into an
     existing deduplicated table: earliest first arrival wins, counts add."""
     both = existing.unionByName(update)
-    first = F.min_by(F.struct("stream", "value"), F.struct("first_received_at", "value"))
+    first = F.min_by(F.struct("stream", "value"), F.struct("first_received_at", "value", "stream"))
     return (both.groupBy("line_id").agg(
         first.alias("_first"),
         F.min("first_received_at").alias("first_received_at"),

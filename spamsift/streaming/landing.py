@@ -1,17 +1,20 @@
 """The envelope stream: reading, de-duplicating and validating lines.
 
-Lines arrive through Spark's file source with a declared schema. Every
-micro-batch is handled in foreachBatch by a `Landing`, which
+Lines arrive through Spark's file source with a declared schema. Keyed stream
+state (see `deliveries`) tells for each micro-batch which deliveries count from
+now on, and which earlier ones they replace. Every micro-batch is handled in
+foreachBatch by a `Landing`, which
 
-1. records every delivery (line_id, stream, received_at) of the batch;
-2. keeps the lines whose line_id no earlier micro-batch delivered, one per
-   line_id (the first delivery within the batch);
-3. decodes and validates them, landing accepted records and the quarantine.
+1. records how many deliveries of each line the micro-batch brought;
+2. decodes and validates the lines that count from now on, landing accepted
+   records and the quarantine;
+3. lands the records of replaced deliveries as withdrawn, so that totals can
+   take them back.
 
 Each table is written per micro-batch (see `store`), so a replayed
-micro-batch rewrites its own rows and a redelivered line is used once however
-the feed is cut into triggers. Job-specific handlers then run on the
-micro-batch's new lines and accepted records.
+micro-batch rewrites its own rows. What counts in the end is the earliest
+delivery of each line, however the feed is cut into triggers. Job-specific
+handlers then run on the micro-batch's lines and accepted records.
 """
 
 from __future__ import annotations
@@ -21,11 +24,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spamsift.functions.sizing import broadcast_if_small
 from spamsift.sources import envelopes
-from spamsift.streaming.store import EpochTable
+from spamsift.streaming.deliveries import delivery_changes, keyed_state
+from spamsift.streaming.store import EPOCH, EpochTable
 
-DELIVERY_SCHEMA = "line_id bigint, stream string, received_at timestamp"
-LINE_SCHEMA = "line_id bigint, stream string, first_received_at timestamp, deliveries bigint"
+DELIVERY_SCHEMA = "line_id bigint, stream string, deliveries bigint"
+LINE_SCHEMA = "line_id bigint, stream string, first_received_at timestamp, replaces boolean"
 ACCEPTED_SCHEMA = ("line_id bigint, stream string, pos int, feature0 string, feature1 string, "
                    "feature2 string, first_received_at timestamp")
 QUARANTINE_SCHEMA = "line_id bigint, stream string, pos int, reason string, value string"
@@ -51,38 +56,47 @@ def table_glob(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parque[t]"
 
 
+def record_changes(spark: SparkSession, root: str, epoch: int) -> DataFrame:
+    """Accepted records that a micro-batch brought (sign 1) and took back (-1),
+    for totals that are kept up to date."""
+    return EpochTable(spark, f"{root}/accepted", ACCEPTED_SCHEMA).at(epoch).withColumn("sign", F.lit(1)).unionByName(
+        EpochTable(spark, f"{root}/withdrawn", ACCEPTED_SCHEMA).at(epoch).withColumn("sign", F.lit(-1)))
+
+
 class Landing:
     def __init__(self, spark: SparkSession, root: str, rule: Callable[[Column], Column] = envelopes.record_reason):
         self.spark, self.rule = spark, rule
         self.deliveries = EpochTable(spark, f"{root}/deliveries", DELIVERY_SCHEMA)
         self.lines = EpochTable(spark, f"{root}/lines", LINE_SCHEMA)
         self.accepted = EpochTable(spark, f"{root}/accepted", ACCEPTED_SCHEMA)
+        self.withdrawn = EpochTable(spark, f"{root}/withdrawn", ACCEPTED_SCHEMA)
         self.quarantine = EpochTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
 
-    def land(self, batch: DataFrame, epoch: int) -> tuple[DataFrame, DataFrame]:
-        """Land one micro-batch; returns its new lines and accepted records,
-        read back from storage."""
-        # Every line_id is in `lines` once, under the micro-batch that first
-        # delivered it, so earlier micro-batches' rows are the seen set.
-        seen = self.lines.before(epoch).select("line_id")
-        self.deliveries.write(batch.select("line_id", "stream", "received_at"), epoch)
-        first = envelopes.dedupe_lines(batch)
-        fresh = first.join(seen, "line_id", "left_anti")
-        self.lines.write(fresh.select("line_id", "stream", "first_received_at", "deliveries"), epoch)
-        new_lines = self.lines.read().where(F.col("epoch") == epoch)
-        values = fresh.select("line_id", "stream", "value", "first_received_at")
-        verdicts = envelopes.validate(values, keep=("line_id", "stream", "first_received_at"), rule=self.rule).persist()
-        self.accepted.write(envelopes.accepted(verdicts), epoch)
-        self.quarantine.write(envelopes.rejected(verdicts), epoch)
+    def land(self, changes: DataFrame, epoch: int) -> tuple[DataFrame, DataFrame]:
+        """Land one micro-batch of delivery changes; returns the lines that count
+        from now on and their accepted records, read back from storage."""
+        self.deliveries.write(changes.where("change = 0").select("line_id", "stream", "deliveries"), epoch)
+        replaced = changes.where("change = -1").select("line_id", F.lit(True).alias("replaces"))
+        lines = changes.where("change <> 0").withColumn("first_received_at", F.timestamp_micros("at"))
+        self.lines.write(lines.where("change = 1").join(replaced, "line_id", "left").select(
+            "line_id", "stream", "first_received_at", F.coalesce("replaces", F.lit(False)).alias("replaces")), epoch)
+        verdicts = envelopes.validate(lines, keep=("line_id", "stream", "first_received_at", "change"), rule=self.rule).persist()
+        self.accepted.write(envelopes.accepted(verdicts.where("change = 1")).drop("change"), epoch)
+        self.withdrawn.write(envelopes.accepted(verdicts.where("change = -1")).drop("change"), epoch)
+        self.quarantine.write(envelopes.rejected(verdicts.where("change = 1")), epoch)
         verdicts.unpersist()
-        accepted = self.accepted.read().where(F.col("epoch") == epoch)
-        return new_lines, accepted
+        return self.lines.at(epoch), self.accepted.at(epoch)
 
+    def current(self, table: EpochTable) -> DataFrame:
+        """The rows of a table keyed by line_id, without those of deliveries that
+        a later micro-batch replaced."""
+        newest = self.lines.read().where("replaces").groupBy("line_id").agg(F.max(EPOCH).alias("_newest"))
+        return (table.read().join(broadcast_if_small(newest), "line_id", "left")
+                .where(F.col("_newest").isNull() | (F.col(EPOCH) >= F.col("_newest"))).drop("_newest"))
 
     def first_arrivals(self) -> DataFrame:
-        """The earliest arrival of each line. A later micro-batch can bring an
-        earlier delivery, so all deliveries count and not only the one landed."""
-        return self.deliveries.read().groupBy("line_id").agg(F.min("received_at").alias("first_received_at"))
+        """The earliest arrival of each line."""
+        return self.current(self.lines).select("line_id", "first_received_at")
 
 
 Handler = Callable[[DataFrame, DataFrame, int], None]
@@ -113,10 +127,11 @@ def run_stream(spark: SparkSession, source: DataFrame, root: str, handlers: list
         finally:
             batch.unpersist()
 
-    writer = source.writeStream.foreachBatch(each).option("checkpointLocation", f"{root}/checkpoint")
+    writer = delivery_changes(source).writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", f"{root}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=processing_time or "1 second")
-    query = writer.start()
+    with keyed_state(spark):
+        query = writer.start()
     query.awaitTermination(timeout)
     if query.isActive:
         query.stop()

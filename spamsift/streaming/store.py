@@ -46,6 +46,9 @@ class EpochTable:
         cols = [c.split()[0] for c in self.schema.split(",")]
         return read_or_empty(self.spark, self.path, f"{self.schema}, {EPOCH} bigint").select(*cols, F.col(EPOCH).cast("bigint"))
 
+    def at(self, epoch: int) -> DataFrame:
+        return self.read().where(F.col(EPOCH) == F.lit(int(epoch)))
+
     def before(self, epoch: int) -> DataFrame:
         return self.read().where(F.col(EPOCH) < F.lit(int(epoch)))
 
