@@ -3,9 +3,11 @@
 E-mail addresses, IP addresses, card and phone numbers are found by their form.
 Other terms can give the same entity away: a user name, a street, a job title
 that stands beside one address only. How strongly a term does so is estimated
-from the corpus, where exact and near copies count as one document. Of the
-documents with the term, the share that has it near one identifier is the chance p that a reader who sees the term thinks of that
-entity, and -log2(1 - p) is the information that the term discloses, in bits.
+from the corpus, where documents with the same least shingle count as one, so
+that copies and most near copies don't count again. Of the documents with the
+term, the share that has it near one identifier is the chance p that a reader who
+sees the term thinks of that entity, and -log2(1 - p) is the information that the
+term discloses, in bits.
 Terms above the lower threshold are generalised, those above the upper one
 removed, wherever they occur.
 """
@@ -13,6 +15,7 @@ removed, wherever they occur.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import blake2b
 from math import log2
@@ -22,9 +25,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spamsift.llm.near_duplicates import near_duplicate_classes
+from spamsift.llm.near_duplicates import shingles
 from spamsift.llm.tables import frames, materialise, replace_columns
-from spamsift.llm.words import document_frequency, words
+from spamsift.llm.words import words
 from spamsift.sources.tables import read
 
 KINDS = ("email", "ip", "card", "phone")
@@ -45,6 +48,8 @@ LEAST_CONTEXTS = 3
 GENERALISE_BITS, REMOVE_BITS = 1.0, 3.0
 # Terms whose frequency is counted in one pass over the documents.
 BLOCK_TERMS = 1_000_000
+# Pairs of term and document that a task holds before it hands them on.
+HELD_PAIRS = 2_000_000
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -80,12 +85,19 @@ def identifiers(text: str) -> list[tuple[str, int, int]]:
     return out
 
 
+def signature(own: list[bytes]) -> int:
+    """The least shingle of a text, from its words; copies have the same."""
+    return int(shingles([b" ".join(own)])[1][0].view("int64"))
+
+
 def contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """(entity, term, surroundings, document) for the words around each identifier."""
     for batch in batches:
         rows = set()
-        for doc, text in zip(batch["id"], batch["text"]):
-            for _, start, end in identifiers(text or ""):
+        for text in batch["text"]:
+            found = identifiers(text or "")
+            doc = signature(words(text)) if found else None
+            for _, start, end in found:
                 entity = blake2b(text[start:end].lower().encode(), digest_size=8).digest()
                 # Enough text for the words wanted, unless they are very long.
                 near = words(text[max(0, start - 20 * CONTEXT_WORDS):start])[-CONTEXT_WORDS:] + words(text[end:end + 20 * CONTEXT_WORDS])[:CONTEXT_WORDS]
@@ -94,12 +106,6 @@ def contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield from frames(rows, ["entity", "term", "place", "doc"])
 
 
-def different_documents(docs: DataFrame, text: str) -> DataFrame:
-    """(id, text) of one document for each class of near duplicates."""
-    own = docs.select(F.xxhash64(text).alias("id"), F.col(text).alias("text")).where("text is not null").dropDuplicates(["id"])
-    return materialise(near_duplicate_classes(own, "id").where("class_id = id").select("id", "text"))
-
-
 def terms_beside_identifiers(docs: DataFrame, least_contexts: int) -> DataFrame:
     """(term, near): the most documents in which a term stands beside one
     entity. It must do so in several contexts, so that a passage that is merely
@@ -109,6 +115,39 @@ def terms_beside_identifiers(docs: DataFrame, least_contexts: int) -> DataFrame:
             .where(F.col("places") >= least_contexts).groupBy("term").agg(F.max("near").alias("near")))
 
 
+def frequencies(docs: DataFrame, near: dict[bytes, int]) -> dict[bytes, int]:
+    """In how many different documents each term occurs. Only the documents'
+    signatures travel, and a task stops to count a term once it has met it too
+    often for it to reveal anything."""
+    shared = docs.sparkSession.sparkContext.broadcast(near)
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        near, wanted = shared.value, set(shared.value)
+        seen, held = defaultdict(set), 0
+        for batch in batches:
+            for text in batch["text"]:
+                own = words(text)
+                terms = wanted.intersection(own)
+                doc = signature(own) if terms else None
+                held += len(terms)
+                for term in terms:
+                    seen[term].add(doc)
+                    if len(seen[term]) > most_documents(near[term]):
+                        wanted.discard(term)
+            if held > HELD_PAIRS:
+                yield from frames(((term, doc) for term, met in seen.items() for doc in met), ["term", "doc"])
+                seen, held = defaultdict(set), 0
+        yield from frames(((term, doc) for term, met in seen.items() for doc in met), ["term", "doc"])
+
+    rows = docs.mapInPandas(counted, "term binary, doc bigint").groupBy("term").agg(F.countDistinct("doc").alias("n")).collect()
+    return {bytes(r["term"]): r["n"] for r in rows}
+
+
+def most_documents(near: int) -> float:
+    """In how many documents a term may occur at most to be revealing."""
+    return near / (1 - 2 ** -GENERALISE_BITS)
+
+
 def disclosure(near: dict[bytes, int], frequency: dict[bytes, int]) -> dict[bytes, float]:
     """Bits that each term discloses, of those that must not stay."""
     bits = {term: -log2(max(1 - near[term] / n, 2 ** -20)) for term, n in frequency.items()}
@@ -152,14 +191,14 @@ def find_private_data(docs: DataFrame, text: str = "text", least_contexts: int =
     empty texts have none. Rows stay as they are, and input columns with the
     names of the new ones are replaced.
     """
-    different = different_documents(docs, text)
-    beside = materialise(terms_beside_identifiers(different, least_contexts))
+    own = docs.select(F.col(text).alias("text"))
+    beside = materialise(terms_beside_identifiers(own, least_contexts))
     blocks = beside.count() // block_terms + 1
     out = docs.withColumn("__private", F.struct(F.array().cast("array<string>").alias("terms")))
     for k in range(blocks):
         block = beside.where(F.pmod(F.xxhash64("term"), F.lit(blocks)) == k).collect()
         near = {bytes(r["term"]): r["near"] for r in block}
-        terms = disclosure(near, document_frequency(different, frozenset(near), "text")) if near else {}
+        terms = disclosure(near, frequencies(own, near)) if near else {}
         found = block_finder(docs.sparkSession.sparkContext.broadcast(terms))
         out = out.withColumn("__private", found(F.col(text), F.col("__private.terms")))
         if blocks > 1:  # so that no task holds two blocks

@@ -6,8 +6,8 @@ bytes inside each piece only. The count of a prefix is therefore a running
 total over the pieces before it plus the count of the piece it ends in. Inside
 a piece, dynamic programming gives every prefix its count from shorter ones:
 the encoding of a prefix is the encoding of a shorter prefix plus one token
-that BPE would not have merged away. With both tables stored, truncation and
-budget questions need no further encoding.
+that BPE would not have merged away. The running totals are stored beside each
+text, so token counts, truncation and budgets are read from them.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ import os
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, takewhile
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -102,18 +103,22 @@ class PrefixCounter:
     def _stays_apart(self, left: str, right: str) -> bool:
         return [t.value for t in self.tokenizer.model.tokenize(left + right)] == [left, right]
 
-    def _inside(self, piece: str) -> list[int]:
-        """Tokens of piece[:k] for k from 0 to its length."""
+    def _inside(self, piece: str, most: int | None = None) -> list[int]:
+        """Tokens of piece[:k] for k from 0 to its length, or to where all
+        further prefixes have more than `most` tokens."""
         mapped = as_bytes(piece)
         count, last = [0], [""]
         for end in range(1, len(mapped) + 1):
+            # Every later prefix ends with a token after one of the last few.
+            if most is not None and end % self.longest == 0 and min(count[-self.longest:]) > most:
+                break
             for size in range(min(end, self.longest), 0, -1):
                 token, before = mapped[end - size:end], last[end - size]
                 if token in self.vocabulary and (not before or self.stays_apart(before, token)):
                     count.append(count[end - size] + 1)
                     last.append(token)
                     break
-        return [count[n] for n in accumulate((len(c.encode()) for c in piece), initial=0)]
+        return [count[n] for n in takewhile(lambda n: n < len(count), accumulate((len(c.encode()) for c in piece), initial=0))]
 
     def table(self, text: str) -> tuple[list[str], list[int], list[int]]:
         """Pieces, and where each begins, in characters and in tokens (with
@@ -138,7 +143,7 @@ class PrefixCounter:
             rest = pieces[k] + rest
         if not rest:
             return totals[k]
-        return totals[k] + self.inside(rest)[-1] if rest.isspace() else totals[k] + self.inside(pieces[k])[len(rest)]
+        return totals[k] + (self.counts([rest])[0] if rest.isspace() else self.inside(pieces[k])[len(rest)])
 
     def fitting(self, table: tuple[list[str], list[int], list[int]], budget: int) -> int:
         """Characters of the longest prefix of at most `budget` tokens."""
@@ -146,7 +151,21 @@ class PrefixCounter:
         if totals[-1] <= budget:
             return starts[-1]
         k = bisect_right(totals, budget) - 1
-        return next(n for n in range(min(starts[k + 1] + 1, starts[-1]), -1, -1) if self.prefix_tokens(table, n) <= budget)
+        further = min(starts[k + 1] + 1, starts[-1])
+        if self.prefix_tokens(table, further) <= budget:
+            return further
+        if not (self.added and self.added.fullmatch(pieces[k])):
+            # White space before the piece is part of it, if it is white space too.
+            first = k
+            while first and pieces[k].isspace() and pieces[first - 1].isspace():
+                first -= 1
+            left = budget - totals[first]
+            inside = self._inside("".join(pieces[first:k + 1]), left)
+            own = starts[k] - starts[first]
+            if length := next((n for n in range(len(inside) - 1, own + 1, -1) if inside[n] <= left), 0):
+                return starts[first] + length
+            further = starts[k] + 1
+        return next(n for n in range(further, -1, -1) if self.prefix_tokens(table, n) <= budget)
 
 
 @lru_cache(4)
@@ -156,28 +175,31 @@ def counter(path: str) -> PrefixCounter:
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = TOKEN_LIMIT, text: str = "text") -> DataFrame:
-    """Adds n_bytes, n_tokens, over_limit (more than `limit` tokens) and
-    fitting_chars, the characters that a cut to `limit` tokens leaves.
+    """Adds n_bytes, n_tokens, over_limit (more than `limit` tokens),
+    fitting_chars, the characters that a cut to `limit` tokens leaves, and the
+    running totals: piece_ends, the characters up to the end of each piece, and
+    tokens_there, the tokens up to there, both from 0.
 
     `tokenizer` is the file of a byte-level BPE tokenizer, at the same path on
     every executor. Null counts as an empty text, which has no tokens. Rows
     stay as they are, repeated ones too; input columns with the names of the
     new ones are replaced.
     """
-    @F.pandas_udf("n_tokens bigint, fitting_chars bigint")
+    @F.pandas_udf("fitting_chars bigint, piece_ends array<int>, tokens_there array<int>")
     def measured(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = counter(tokenizer)
         for texts in batches:
             rows = []
             for t in texts:
                 table = own.table(t or "")
-                rows.append((table[2][-1], own.fitting(table, limit)))
-            yield pd.DataFrame(rows, columns=["n_tokens", "fitting_chars"])
+                rows.append((own.fitting(table, limit), *(np.array(totals, np.int32) for totals in table[1:])))
+            yield pd.DataFrame(rows, columns=["fitting_chars", "piece_ends", "tokens_there"])
 
     found = docs.withColumn("__tokens", measured(F.col(text)))
+    n_tokens = F.element_at("__tokens.tokens_there", -1).cast("bigint")
     out = replace_columns(found, n_bytes=F.coalesce(F.octet_length(found[text]), F.lit(0)).cast("bigint"),
-                          n_tokens=F.col("__tokens.n_tokens"), over_limit=F.col("__tokens.n_tokens") > limit,
-                          fitting_chars=F.col("__tokens.fitting_chars"))
+                          n_tokens=n_tokens, over_limit=n_tokens > limit,
+                          **{name: F.col("__tokens")[name] for name in ("fitting_chars", "piece_ends", "tokens_there")})
     return out.drop("__tokens")
 
 

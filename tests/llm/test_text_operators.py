@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import pytest
 
@@ -28,6 +29,28 @@ def test_prefix_token_counts_equal_encoding_each_prefix():
         assert counter.fitting(table, 3) == max(n for n, size in enumerate(full) if size <= 3)
 
 
+def test_cuts_equal_trying_every_length():
+    counter = token_counts.PrefixCounter(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.TOKENIZER_FILE))
+    draw = random.Random(4)
+    parts = [" ", "  ", "\n", "a", "ab", " the", "!?", "12", "é", "日本", "   \t", "aaaaaaaa", "<|endoftext|>"]
+    for _ in range(300):
+        text = "".join(draw.choices(parts, k=draw.randint(1, 25)))
+        table = counter.table(text)
+        for budget in range(0, table[2][-1] + 1):
+            true = max(n for n in range(len(text) + 1) if len(counter.tokenizer.encode(text[:n], add_special_tokens=False).ids) <= budget)
+            assert counter.fitting(table, budget) == true, (text, budget)
+
+
+@pytest.mark.parametrize("long", [" ", "a", "-", "\n", "é", "7"])
+def test_long_runs_of_one_sign_are_cut_quickly(long):
+    counter = token_counts.PrefixCounter(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.TOKENIZER_FILE))
+    text = "word " * 400 + long * 1_000_000
+    start = time.process_time()
+    cut = counter.fitting(counter.table(text), 512)
+    assert time.process_time() - start < 10
+    assert len(counter.tokenizer.encode(text[:cut], add_special_tokens=False).ids) <= 512 < len(counter.tokenizer.encode(text[:cut + 1], add_special_tokens=False).ids)
+
+
 def test_token_counts_of_odd_rows(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.TOKENIZER_FILE)
     rows = token_counts.count_tokens(odd_rows(spark, "n_tokens"), path).collect()
