@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,7 +77,8 @@ def cuts(hashes: Column) -> Column:
     def cut(around: Column) -> Column:
         # Of equal hashes the first counts, so a repeated word makes no cuts.
         def least(own: Column, i: Column) -> Column:
-            return reduce(and_, (c for k in range(1, CUT_REACH + 1) for c in (own < F.get(around, i - k), own <= F.get(around, i + k))))
+            sides = [c for k in range(1, CUT_REACH + 1) for c in (own < F.get(around, i - k), own <= F.get(around, i + k))]
+            return reduce(lambda further, near: near & further, reversed(sides))
         return F.transform(around, lambda own, i: F.when(own < CUT_BELOW, F.when(least(own, i), i - CUT_REACH)))
     inner = F.array_compact(once(F.concat(edge, hashes, edge), cut))
     return F.array_distinct(F.concat(F.array(F.lit(0)), inner, F.array(F.size(hashes))))
@@ -87,18 +88,29 @@ def windows(docs: DataFrame, size: int) -> DataFrame:
     """(id, version, window, place, words, again): each run of `size` lines by
     its first word and number of words, and whether it repeats an earlier one of
     its own document."""
-    def found(hashes: Column, cuts: Column) -> Column:
-        def window(start: Column, k: Column) -> Column:
-            words = F.get(cuts, k + size) - start
-            return F.struct(F.xxhash64(F.slice(hashes, start + 1, words)).alias("window"), start.alias("place"), words.alias("words"))
-        return F.array_sort(F.transform(F.slice(cuts, F.lit(1), F.greatest(F.size(cuts) - size, F.lit(0))), window))
+    def lines(words: Column, cuts: Column) -> Column:
+        def line(start: Column, k: Column) -> Column:
+            return F.struct(start.alias("place"), F.xxhash64(F.slice(words, start + 1, F.get(cuts, k + 1) - start)).alias("hash"))
+        return F.concat(F.transform(F.slice(cuts, F.lit(1), F.size(cuts) - 1), line),
+                        F.array(F.struct(F.size(words).alias("place"), F.lit(0).cast("bigint").alias("hash"))))
+
+    def found(lines: Column) -> Column:
+        def window(first: Column, k: Column) -> Column:
+            return F.struct(F.xxhash64(first["hash"], *(F.get(lines, k + n)["hash"] for n in range(1, size))).alias("window"),
+                            first["place"].alias("place"), (F.get(lines, k + size)["place"] - first["place"]).alias("words"))
+        return F.transform(F.slice(lines, F.lit(1), F.greatest(F.size(lines) - size, F.lit(0))), window)
 
     def compared(found: Column) -> Column:
+        # Few documents repeat a window of their own, and only those are sorted.
+        repeats = F.size(F.array_distinct(F.transform(found, lambda own: own["window"]))) < F.size(found)
+        return once(F.when(repeats, F.array_sort(found)).otherwise(found), marked)
+
+    def marked(found: Column) -> Column:
         return F.transform(found, lambda own, i: F.struct(own["window"].alias("window"), own["place"].alias("place"), own["words"].alias("words"),
                                                           F.coalesce(F.get(found, i - 1)["window"] == own["window"], F.lit(False)).alias("again")))
 
-    hashes = once(bare_words(F.col("text")), word_hashes)
-    return docs.select("id", "version", F.inline(once(hashes, lambda h: once(once(cuts(h), lambda c: found(h, c)), compared))))
+    cut = once(once(bare_words(F.col("text")), word_hashes), lambda words: once(cuts(words), lambda places: lines(words, places)))
+    return docs.select("id", "version", F.inline(once(once(cut, found), compared)))
 
 
 def later_occurrences(found: DataFrame) -> DataFrame:
