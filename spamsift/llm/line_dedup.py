@@ -30,8 +30,8 @@ CUT_REACH = 3
 LARGEST = 2 ** 63 - 1
 # The least of seven hashes is hardly ever larger than this, so most words need
 # no comparison.
-CUT_BELOW = LARGEST // 5 * 2
-SPACES = " \n\r\t"
+CUT_BELOW = LARGEST // 3
+SPACES = " \n"
 ENDS = (". ", "? ", "! ", "\n")
 # Ends of words are marked with this sign, which splits faster than a pattern;
 # texts that hold the sign themselves are split by the pattern.
@@ -45,7 +45,7 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def bare_words(text: Column) -> Column:
-    """The words of a text without the space, tab or line break after each;
+    """The words of a text without the space or line break after each;
     those that start a line or a sentence begin with a mark."""
     marked = reduce(lambda out, end: F.replace(out, F.lit(end), F.lit(end + MARK)), ENDS, F.concat(F.lit(MARK), text))
     return F.split(reduce(lambda out, space: F.replace(out, F.lit(space), F.lit(" ")), SPACES[1:], marked), " ")
@@ -79,8 +79,8 @@ def cuts(hashes: Column) -> Column:
         def least(own: Column, i: Column) -> Column:
             sides = [c for k in range(1, CUT_REACH + 1) for c in (own < F.get(around, i - k), own <= F.get(around, i + k))]
             return reduce(lambda further, near: near & further, reversed(sides))
-        return F.transform(around, lambda own, i: F.when(own < CUT_BELOW, F.when(least(own, i), i - CUT_REACH)))
-    inner = F.array_compact(once(F.concat(edge, hashes, edge), cut))
+        return F.transform(around, lambda own, i: F.when((own < CUT_BELOW) & least(own, i), i - CUT_REACH).otherwise(-1))
+    inner = F.array_remove(once(F.concat(edge, hashes, edge), cut), -1)
     return F.array_distinct(F.concat(F.array(F.lit(0)), inner, F.array(F.size(hashes))))
 
 

@@ -13,13 +13,13 @@ text, so token counts, truncation and budgets are read from them.
 from __future__ import annotations
 
 import os
+from array import array
 from bisect import bisect_right
-from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate, takewhile
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -185,21 +185,25 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = TOKEN_LIMIT, text
     stay as they are, repeated ones too; input columns with the names of the
     new ones are replaced.
     """
-    @F.pandas_udf("fitting_chars bigint, piece_ends array<int>, tokens_there array<int>")
-    def measured(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        own = counter(tokenizer)
-        for texts in batches:
-            rows = []
-            for t in texts:
-                table = own.table(t or "")
-                rows.append((own.fitting(table, limit), *(np.array(totals, np.int32) for totals in table[1:])))
-            yield pd.DataFrame(rows, columns=["fitting_chars", "piece_ends", "tokens_there"])
+    names = ["fitting_chars", "piece_ends", "tokens_there"]
+
+    @F.arrow_udf("fitting_chars bigint, piece_ends array<int>, tokens_there array<int>")
+    def measured(texts: pa.Array) -> pa.Array:
+        own, cuts, ends, totals, sizes = counter(tokenizer), [], array("i"), array("i"), [0]
+        for text in texts:
+            table = own.table(text.as_py() or "")
+            cuts.append(own.fitting(table, limit))
+            ends.extend(table[1])
+            totals.extend(table[2])
+            sizes.append(len(ends))
+        lists = [pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.frombuffer(all_, np.int32))) for all_ in (ends, totals)]
+        return pa.StructArray.from_arrays([pa.array(cuts, pa.int64()), *lists], names)
 
     found = docs.withColumn("__tokens", measured(F.col(text)))
     n_tokens = F.element_at("__tokens.tokens_there", -1).cast("bigint")
     out = replace_columns(found, n_bytes=F.coalesce(F.octet_length(found[text]), F.lit(0)).cast("bigint"),
                           n_tokens=n_tokens, over_limit=n_tokens > limit,
-                          **{name: F.col("__tokens")[name] for name in ("fitting_chars", "piece_ends", "tokens_there")})
+                          **{name: F.col("__tokens")[name] for name in names})
     return out.drop("__tokens")
 
 
