@@ -11,8 +11,8 @@ from spamsift.sources import envelopes, tables
 
 # Reference SQL (DuckDB, tables as views) for the replay and trigger jobs.
 DEDUPED_LINES_SQL = """
-SELECT line_id, first(stream ORDER BY received_at, value NULLS FIRST) AS stream,
-       first(value ORDER BY received_at, value NULLS FIRST) AS value,
+SELECT line_id, first(stream ORDER BY received_at, value NULLS FIRST, stream) AS stream,
+       first(value ORDER BY received_at, value NULLS FIRST, stream) AS value,
        min(received_at) AS first_received_at, max(received_at) AS last_received_at,
        count(*) AS deliveries
 FROM message_lines
