@@ -1,12 +1,16 @@
 """Interleaving sources at target weights by proportionate-fair scheduling.
 
-The documents of each source are cut into blocks of equal text size. Block k
+The text of each source is cut into blocks of equal size. Block k
 of a source with weight w may not start before slot floor(k / w), its release,
 and must be placed by slot ceil((k + 1) / w), its deadline. Serving the
 released block of the earliest deadline in each slot meets every deadline, so
 after any number of slots each source is less than one block away from its
-share. Weights are rounded to multiples of 1 / slots, so the schedule repeats
-after that many slots and one period of it places any number of blocks.
+share.
+
+A schedule that repeats needs whole numbers of slots for each source, which
+weights seldom give. So slots are rounded up and blocks made smaller to match:
+in every period a source brings exactly the text that its weight asks for, and
+no error adds up however long the mixture is.
 """
 
 from __future__ import annotations
@@ -17,9 +21,9 @@ from pyspark.sql import functions as F
 from spamsift.llm.tables import replace_columns
 from spamsift.sources.tables import read
 
-# Text of one block, in characters.
+# Most text of one block, in characters.
 BLOCK_CHARS = 65_536
-# Slots of a period; weights are multiples of one in so many.
+# Full blocks of text in a period.
 PERIOD = 1_000
 # Documents that one task orders at a time.
 BUCKET_ROWS = 20_000
@@ -28,23 +32,20 @@ BUCKET_ROWS = 20_000
 DAMPING = 0.7
 
 
-def period_shares(weights: DataFrame, period: int) -> DataFrame:
-    """(source, slots): whole slots of a period for each source by its weight,
-    by largest remainder, at least one each. A period grows with the sources,
-    of which there must be few against the documents."""
-    total = Window.partitionBy()
-    exact = weights.where("weight > 0").select(
-        "source", (F.col("weight") / F.sum("weight").over(total) * F.greatest(F.lit(period), F.count("*").over(total) * 10)).alias("exact"))
-    floor = exact.withColumn("least", F.greatest(F.floor("exact"), F.lit(1)))
-    rank = F.row_number().over(total.orderBy(F.desc(F.col("exact") - F.col("least")), F.col("source").asc_nulls_last()))
-    missing = F.round(F.sum("exact").over(total)) - F.sum("least").over(total)
-    return floor.select("source", (F.col("least") + F.when(rank <= missing, 1).otherwise(0)).cast("bigint").alias("slots"))
+def period_shares(weights: DataFrame, period: int, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """(source, slots, chars): whole slots of a period for each source, and the
+    text of each of its blocks, at most `block_chars`. Their product is the
+    source's exact share. A period takes a few slots more than `period`, one for
+    each source at most, and there must be few sources against the documents."""
+    exact = F.col("weight") / F.sum("weight").over(Window.partitionBy()) * period
+    return (weights.where("weight > 0").select("source", exact.alias("exact"), F.ceil(exact).cast("bigint").alias("slots"))
+            .select("source", "slots", (F.col("exact") / F.col("slots") * block_chars).alias("chars")))
 
 
 def period_schedule(shares: DataFrame) -> DataFrame:
-    """(source, slots, period, turns): the slots of one period that each source
-    gets, in order, by earliest deadline among the released blocks."""
-    row = shares.agg(F.array_sort(F.collect_list(F.struct("source", "slots"))).alias("sources"), F.sum("slots").cast("int").alias("period"))
+    """(source, slots, chars, period, turns): the slots of one period that each
+    source gets, in order, by earliest deadline among the released blocks."""
+    row = shares.agg(F.array_sort(F.collect_list(F.struct("source", "slots", "chars"))).alias("sources"), F.sum("slots").cast("int").alias("period"))
 
     def serve(state: Column, slot: Column) -> Column:
         def deadline(served: Column, i: Column) -> Column:
@@ -62,7 +63,12 @@ def period_schedule(shares: DataFrame) -> DataFrame:
     order = row.select("sources", "period", F.aggregate(F.sequence(F.lit(0), F.col("period") - 1), start, serve)["order"].alias("order"))
     return (order.select("period", F.posexplode("order").alias("slot", "turn"), "sources")
             .select("period", "slot", F.inline(F.array(F.get("sources", F.col("turn")))))
-            .groupBy("source", "slots", "period").agg(F.array_sort(F.collect_list("slot")).alias("turns")))
+            .groupBy("source", "slots", "chars", "period").agg(F.array_sort(F.collect_list("slot")).alias("turns")))
+
+
+def block_of(start: Column, plan: Column) -> Column:
+    """The block of a source that holds a place in the source's text."""
+    return F.floor(start / plan["chars"])
 
 
 def slot_of(block: Column, plan: Column) -> Column:
@@ -83,8 +89,10 @@ def interleave(docs: DataFrame, weights: DataFrame | None = None, source: str =
 
     No document is dropped: once a source ends, the others go on in the same
     proportion. Sources without a positive weight come after all others, with
-    a null slot. A null source is a source of its own. Null and empty texts
-    have no length and go with their neighbours. Equal rows get places next to
+    a null slot and block. A null source is a source of its own. Null and empty texts
+    have no length and go with their neighbours. A text longer than a block stays
+    whole, in the slot where it starts, and its source passes over the slots of
+    the other blocks that it fills. Equal rows get places next to
     each other; input columns with the names of the new ones are replaced.
     """
     buckets = docs.count() // BUCKET_ROWS + 1
@@ -94,11 +102,11 @@ def interleave(docs: DataFrame, weights: DataFrame | None = None, source: str =
     totals = sizes.groupBy("source").agg(F.sum("chars").alias("total"))
     if weights is None:
         weights = totals.select("source", F.pow(F.greatest("total", F.lit(1)).cast("double"), F.lit(DAMPING)).alias("weight"))
-    turns = period_schedule(period_shares(weights.select("source", "weight"), period)).select(
-        F.col("source").alias("scheduled"), F.struct("slots", "period", "turns").alias("plan"))
+    turns = period_schedule(period_shares(weights.select("source", "weight"), period, block_chars)).select(
+        F.col("source").alias("scheduled"), F.struct("slots", "chars", "period", "turns").alias("plan"))
     ends = (totals.join(turns, F.col("source").eqNullSafe(F.col("scheduled")), "left")
             .select(F.col("source").alias("ended"), "plan",
-                    F.min(slot_of(F.floor(F.col("total") / block_chars), F.col("plan"))).over(Window.partitionBy()).alias("first_end")))
+                    F.min(slot_of(block_of(F.col("total"), F.col("plan")), F.col("plan"))).over(Window.partitionBy()).alias("first_end")))
     earlier = F.sum("chars").over(Window.partitionBy("source").orderBy("bucket")) - F.col("chars")
     places = (sizes.withColumn("earlier", earlier).join(ends, F.col("source").eqNullSafe(F.col("ended")))
               .select(F.struct("source", "bucket", "earlier", "plan", "first_end").alias("__place")))
@@ -109,9 +117,9 @@ def interleave(docs: DataFrame, weights: DataFrame | None = None, source: str =
     placed = keyed.withColumn("__within", within).join(
         places, keyed[source].eqNullSafe(place["source"]) & (F.col("__bucket") == place["bucket"]))
     start = place["earlier"] + F.col("__within")
-    block = F.floor(start / block_chars)
+    block = block_of(start, place["plan"])
     slot = slot_of(block, place["plan"])
-    return replace_columns(placed, block=block, slot=slot, in_block=start % block_chars,
+    return replace_columns(placed, block=block, slot=slot, in_block=start - F.coalesce(F.ceil(block * place["plan"]["chars"]), F.lit(0)),
                            balanced=F.coalesce(slot < place["first_end"], F.lit(False))
                            ).drop("__chars", "__order", "__bucket", "__within", "__place")
 

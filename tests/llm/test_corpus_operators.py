@@ -88,15 +88,39 @@ def test_passages_of_short_lines_and_of_long_sentences_are_found(spark):
     assert len(words(left[3])) == 18 and len(words(left[6])) < 40 + 25
 
 
-def test_schedule_stays_within_one_block(spark):
-    weights = spark.createDataFrame([("a", 0.5), ("b", 0.13), ("c", 0.07), ("d", 0.2), (None, 0.1)], "source string, weight double")
-    rows = mixing.period_schedule(mixing.period_shares(weights, 100)).collect()
-    turns = {slot: r["source"] for r in rows for slot in r["turns"]}
-    assert sorted(turns) == list(range(100))
-    served = Counter()
-    for slot in range(100):
-        served[turns[slot]] += 1
-        assert all(abs(served[r["source"]] - r["slots"] / 100 * (slot + 1)) < 1 for r in rows)
+def test_schedule_stays_within_one_block_of_the_exact_weights(spark):
+    weights = {**{f"s{k}": 1.37 ** k + k % 3 for k in range(18)}, None: 0.4, "rare": 0.001}
+    rows = mixing.period_schedule(mixing.period_shares(spark.createDataFrame([*weights.items()], "source string, weight double"), 1_000, 100)).collect()
+    period, turns = rows[0]["period"], {slot: k for k, r in enumerate(rows) for slot in r["turns"]}
+    assert sorted(turns) == list(range(period)) and all(r["chars"] <= 100 for r in rows)
+    # The text that each weight asks for in one slot.
+    exact = np.array([weights[r["source"]] for r in rows]) / sum(weights.values()) * 1_000 * 100 / period
+    text = np.zeros(len(rows))
+    for slot in range(100_000):
+        text[turns[slot % period]] += rows[turns[slot % period]]["chars"]
+        assert np.abs(text - exact * (slot + 1)).max() < 100
+
+
+def test_mixture_holds_its_weights_to_the_end(spark):
+    docs = spark.range(60_000).selectExpr("id as doc_id", "substr('abc', cast(id % 3 as int) + 1, 1) as source", "repeat('x', cast(id % 7 as int)) as text")
+    weights = {"a": 0.12345, "b": 0.33333, "c": 0.54322}
+    mixed = mixing.interleave(docs, spark.createDataFrame([*weights.items()], "source string, weight double"), block_chars=20, period=10)
+    rows = mixed.where("balanced").select("source", "slot", F.length("text").alias("chars")).collect()
+    total = Counter()
+    for r in rows:
+        total[r["source"]] += r["chars"]
+    # A block of the slot, and what the text at its end reaches beyond it.
+    assert sum(total.values()) > 100_000
+    assert all(abs(total[s] - w * sum(total.values())) < 2 * 20 for s, w in weights.items())
+
+
+def test_texts_longer_than_a_block_use_up_the_slots_of_their_source(spark):
+    rows = [(k, "ab"[k % 2], "x" * (1_000 if k % 10 == 0 else 100)) for k in range(200)]
+    mixed = mixing.interleave(spark.createDataFrame(rows, "doc_id int, source string, text string"),
+                              spark.createDataFrame([("a", 1.0), ("b", 1.0)], "source string, weight double"), block_chars=100).collect()
+    for source in "ab":
+        own = sorted((r["slot"], len(r["text"])) for r in mixed if r["source"] == source)
+        assert all(later - slot == 2 * chars // 100 for (slot, chars), (later, _) in zip(own, own[1:]))
 
 
 def test_mixture_holds_every_row(spark):
