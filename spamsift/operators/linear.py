@@ -15,6 +15,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -188,22 +189,25 @@ def fit_exact(xs: np.ndarray, ys: np.ndarray, reg: float = 1.0, max_iter: int =
     raise RuntimeError(f"the logistic fit did not converge in {max_iter} steps")
 
 
-def fit_logistic(rows: DataFrame, reg: float = 1.0, tol: float = 1e-12,
-                 max_iter: int = 1000) -> tuple[int, list[float], float]:
-    """One exact L2 logistic fit with Spark ML's distributed L-BFGS.
+def fit_vectors(rows: DataFrame, vectors: str = "vectors", reg: float = 1.0, tol: float = 1e-12,
+                max_iter: int = 1000) -> tuple[int, LogisticRegressionModel]:
+    """One exact L2 logistic fit with Spark ML's distributed L-BFGS, on dense or
+    sparse ML vectors; the number of rows and the model.
 
     Spark minimises mean log-loss + regParam/2 ||w||^2 with the intercept
     unpenalised; regParam = reg / n makes that the summed objective with
     strength `reg`, and standardization=False keeps the penalty on the raw
     features.
     """
-    from pyspark.ml.classification import LogisticRegression
-
-    data = rows.select(array_to_vector("features").alias("_v"), "label")
-    n = data.count()
+    n = rows.count()
     if n == 0:
         raise ValueError("no rows to fit")
-    model = LogisticRegression(featuresCol="_v", labelCol="label", regParam=reg / n,
-                               elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                               tol=tol, maxIter=max_iter, family="binomial").fit(data)
+    return n, LogisticRegression(featuresCol=vectors, labelCol="label", regParam=reg / n, elasticNetParam=0.0, standardization=False,
+                                 fitIntercept=True, tol=tol, maxIter=max_iter, family="binomial").fit(rows)
+
+
+def fit_logistic(rows: DataFrame, reg: float = 1.0, tol: float = 1e-12,
+                 max_iter: int = 1000) -> tuple[int, list[float], float]:
+    """fit_vectors on `features` arrays: rows, coefficients and intercept."""
+    n, model = fit_vectors(rows.select(array_to_vector("features").alias("vectors"), "label"), reg=reg, tol=tol, max_iter=max_iter)
     return n, model.coefficients.toArray().tolist(), float(model.intercept)

@@ -7,11 +7,12 @@ equals a fit on all rows seen. Multinomial: per class term totals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spamsift.functions.running import running_totals
-from spamsift.functions.vectors import WIDTH, as_array, vector_sum
+from spamsift.functions.vectors import WIDTH, as_array, literal, vector_sum
+from spamsift.operators.stored_models import nb_log_joint
 
 SMOOTHING = 1e-9
 
@@ -43,8 +44,12 @@ def gaussian_fit(rows: DataFrame) -> DataFrame:
     The smoothing term is 1e-9 times the largest per-dimension population
     variance over all rows of both classes, as the scoring rule expects.
     """
-    per_class = finish(class_sums(rows, ["label"]), ["label"])
-    overall = class_sums(rows.withColumn("_all", F.lit(1)), ["_all"])
+    # Moments about the mean keep the digits that squares of large values lose.
+    middle = rows.groupBy().agg(F.count("*").alias("n"), vector_sum(F.col("features")).alias("s")).where("n > 0").first()
+    centre = literal([v / middle.n for v in middle.s] if middle else [])
+    near = rows.withColumn("features", F.zip_with("features", centre, lambda v, m: v - m))
+    per_class = finish(class_sums(near, ["label"]), ["label"]).withColumn("mean", F.zip_with("mean", centre, lambda v, m: v + m))
+    overall = class_sums(near.withColumn("_all", F.lit(1)), ["_all"])
     stats = overall.select((F.lit(SMOOTHING) * F.array_max(_variance())).alias("eps"),
                            F.col("n").alias("total")).first()
     if stats is None:
@@ -55,6 +60,15 @@ def gaussian_fit(rows: DataFrame) -> DataFrame:
         F.transform("variance", lambda v: v + F.lit(stats.eps)).alias("variance"))
 
 
+def gaussian_margin(x: Column, fitted: DataFrame) -> Column:
+    """How far the log joint of spam exceeds that of ham, under the two rows of
+    gaussian_fit. A class that was not fitted is never the likelier one."""
+    joint = {r.label: nb_log_joint(x, r["mean"], r.variance, r.prior) for r in fitted.collect()}
+    if len(joint) < 2:
+        return F.lit(1.0 if 1.0 in joint else -1.0)
+    return joint[1.0] - joint[0.0]
+
+
 def cumulative_by_batch(batch_sums: DataFrame) -> DataFrame:
     """Running class sums in batch order, for every batch from a class's first.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,6 +63,26 @@ def multinomial_fit(counts: DataFrame, docs: DataFrame, vocab: DataFrame) -> Dat
     return prior_rows.unionByName(term_rows)
 
 
+def count_vectors(docs: DataFrame, vocab: DataFrame, words: str = "filtered_words") -> DataFrame:
+    """Adds `vectors`: the occurrences of every vocabulary term in each document,
+    as a sparse vector. No words are shuffled."""
+    terms = [r.term for r in vocab.orderBy("rank").select("term").collect()]
+    # No token is empty, so a vocabulary without terms gives vectors of one zero.
+    return CountVectorizerModel.from_vocabulary(terms or [""], words, "vectors").setMinTF(1.0).transform(docs)
+
+
+def multinomial_margins(docs: DataFrame, fitted: DataFrame, key: str = "msg_id") -> DataFrame:
+    """Adds `margin`: how far the log joint of spam exceeds that of ham, under
+    the rows of multinomial_fit. A document without vocabulary terms has that of
+    the priors. A class that was not fitted is never the likelier one."""
+    spam, ham = (F.sum(F.when(F.col("label") == label, F.col("log_prob"))) for label in (1.0, 0.0))
+    weights = fitted.groupBy("term").agg(F.when(ham.isNull(), float("inf")).when(spam.isNull(), float("-inf")).otherwise(spam - ham).alias("weight"))
+    prior = weights.where("term is null").first()
+    told = (term_counts(docs, key).join(F.broadcast(weights.where("abs(weight) < double('inf')")), "term")
+            .groupBy(key).agg(F.sum(F.col("count") * F.col("weight")).alias("told")))
+    return docs.join(told, key, "left").withColumn("margin", F.lit(prior.weight if prior else 0.0) + F.coalesce("told", F.lit(0.0))).drop("told")
+
+
 def top_log_odds(counts: DataFrame, vocab: DataFrame, k: int = 20) -> DataFrame:
     """The k vocabulary terms with the largest smoothed spam-over-ham log-odds."""
     v = vocab.count()
