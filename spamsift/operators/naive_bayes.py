@@ -63,10 +63,12 @@ def gaussian_fit(rows: DataFrame) -> DataFrame:
 def gaussian_margin(x: Column, fitted: DataFrame) -> Column:
     """How far the log joint of spam exceeds that of ham, under the two rows of
     gaussian_fit. A class that was not fitted is never the likelier one."""
-    joint = {r.label: nb_log_joint(x, r["mean"], r.variance, r.prior) for r in fitted.collect()}
-    if len(joint) < 2:
-        return F.lit(1.0 if 1.0 in joint else -1.0)
-    return joint[1.0] - joint[0.0]
+    classes = {r.label: r for r in fitted.collect()}
+    if len(classes) < 2:
+        return F.lit(1.0 if 1.0 in classes else -1.0)
+    # Only where all rows are equal is there no variance at all.
+    ham, spam = (nb_log_joint(x, r["mean"], [v or SMOOTHING for v in r.variance], r.prior) for r in (classes[0.0], classes[1.0]))
+    return spam - ham
 
 
 def cumulative_by_batch(batch_sums: DataFrame) -> DataFrame:

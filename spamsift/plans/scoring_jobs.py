@@ -3,11 +3,13 @@ messages, and the evaluation reports built on them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spamsift.functions.vectors import doubles, is_clean
-from spamsift.operators import metrics, stored_models as sm
+from spamsift.functions.running import running_totals
+from spamsift.functions.sizing import broadcast_if_small
+from spamsift.functions.vectors import dot, doubles, is_clean
+from spamsift.operators import features, metrics, stored_models as sm
 from spamsift.plans import text_jobs
 from spamsift.session import output_dir
 from spamsift.sources import tables
@@ -137,15 +139,16 @@ def running_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.running_accuracy(batch_accuracy(spark, folder))
 
 
+def decisions_by_size(x: Column, weights: DataFrame, sizes=SIZES) -> dict[tuple[int, str], Column]:
+    """Decision value of every stored classifier at each batch size."""
+    return {(size, m): z for size in sizes for m, z in sm.score_columns(x, sm.load_all(weights, size)).items()}
+
+
 def compare_models(spark: SparkSession, folder: str, sizes=SIZES) -> DataFrame:
     """Last-batch, mean and pooled accuracy per stored batch size and model.
     All twelve models score in one pass over the rows."""
-    w = weights(spark, folder)
     rows = scored_rows(spark, folder)
-    decisions = {}
-    for size in sizes:
-        for m, col in sm.score_columns(F.col("features"), sm.load_all(w, size)).items():
-            decisions[(size, m)] = col
+    decisions = decisions_by_size(F.col("features"), weights(spark, folder), sizes)
     wide = rows.select("batch_id", "label", *[c.alias(f"z_{s}_{m}") for (s, m), c in decisions.items()])
     stack = ", ".join(f"{s}, '{m}', cast(z_{s}_{m} > 0 as double)" for (s, m) in decisions)
     long = wide.select("batch_id", "label", F.expr(
@@ -239,10 +242,65 @@ def sample_batch_accuracy(spark: SparkSession, folder: str, fraction: float = 0.
     """
     usable = tables.usable_messages(spark, folder, "batch_id")
     sample = usable.where(F.pmod(F.xxhash64(F.lit(seed), "msg_id"), F.lit(SAMPLE_STEPS)) < fraction * SAMPLE_STEPS)
-    from spamsift.operators import features
     feats = features.featurize(sample, tables.read(spark, folder, "word_vectors"),
                                ["msg_id", "batch_id", "label"])
     preds = stored_predictions(spark, folder, feats, 500, ("msg_id", "label"))
     return preds.groupBy("model").agg(
         F.count(F.lit(1)).alias("sampled"),
         F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"))
+
+
+def choose_spam_threshold(spark: SparkSession, folder: str, sizes=SIZES, ham_per_flag: int = 100) -> DataFrame:
+    """The lowest threshold of each stored classifier that flags at most one ham
+    message in `ham_per_flag`, what it catches there, and which one catches most.
+
+    Messages of equal words get one score for all of them, so they are flagged
+    together. Only that score and their number by label leave the scan.
+    """
+    docs = features.add_filtered(tables.usable_messages(spark, folder))
+    docs = docs.withColumn("words_key", F.md5(F.concat_ws(" ", "filtered_words")))
+    rows = features.embed(docs, tables.read(spark, folder, "word_vectors"), ["msg_id", "label", "words_key"])
+    decisions = decisions_by_size(F.col("vector"), weights(spark, folder), sizes)
+    scored = rows.select("label", "words_key", *[z.alias(f"z_{size}_{m}") for (size, m), z in decisions.items()])
+    texts = scored.groupBy("words_key").agg(
+        F.count_if(F.col("label") == 0.0).alias("ham"), F.count_if(F.col("label") == 1.0).alias("spam"),
+        *[F.max(f"z_{size}_{m}").alias(f"z_{size}_{m}") for size, m in decisions])
+    stack = ", ".join(f"{size}, '{m}', z_{size}_{m}" for size, m in decisions)
+    scores = texts.select("ham", "spam", F.expr(f"stack({len(decisions)}, {stack}) as (batch_size, model, score)")).checkpoint()
+
+    classifier = ["batch_size", "model"]
+    totals = scores.groupBy(*classifier).agg(F.sum("ham").alias("n_ham"), F.sum("spam").alias("n_spam")).where("n_ham > 0 and n_spam > 0")
+    # Ham from the highest score down, until one more than may be flagged is reached.
+    falling = scores.where("ham > 0").groupBy(*classifier, (-F.col("score")).alias("below")).agg(F.sum("ham").alias("ham"))
+    reached = running_totals(falling, classifier, ["below"], ["ham"]).join(F.broadcast(totals), classifier)
+    thresholds = (reached.where(F.col("run_ham") > F.floor(F.col("n_ham") / ham_per_flag))
+                  .groupBy(*classifier, "n_ham", "n_spam").agg((-F.min("below")).alias("threshold")))
+
+    def flagged(label: str) -> Column:
+        return F.sum(F.when(F.col("score") > F.col("threshold"), F.col(label)).otherwise(0))
+    found = (scores.join(F.broadcast(thresholds), classifier).groupBy(*classifier, "threshold", "n_ham", "n_spam")
+             .agg(flagged("ham").alias("ham_flagged"), flagged("spam").alias("spam_found")))
+    order = Window.orderBy(F.col("spam_found").desc(), *classifier)  # a row for each stored classifier
+    return found.withColumn("best", F.row_number().over(order) == 1)
+
+
+def explain_spam_verdicts(spark: SparkSession, folder: str, batch_size: int = 500, top: int = 3) -> DataFrame:
+    """The words that spoke most for each message that the stored logistic model
+    calls spam.
+
+    The model is linear in the mean word vector, so its margin is the intercept
+    plus a contribution of each word. All of a message's words stay in the task
+    that its text was sent to; only the text crosses a shuffle.
+    """
+    model = sm.load(weights(spark, folder), "logistic", batch_size)
+    pulls = tables.read(spark, folder, "word_vectors").select("word", dot(doubles(F.col("vector")), model.vec("coef")).alias("pull"))
+    texts = tables.read(spark, folder, "messages").select("msg_id", "feature1", "feature2").where("feature1 is not null").dropDuplicates(["msg_id"])
+    words = (features.add_filtered(texts).select("msg_id", "feature2", F.size("filtered_words").alias("n_words"), F.explode("filtered_words").alias("word"))
+             .groupBy("msg_id", "feature2", "n_words", "word").agg(F.count("*").cast("int").alias("occurrences")))
+    told = words.join(broadcast_if_small(pulls), "word", "left").withColumn(
+        "contribution", F.coalesce(F.col("occurrences") * F.col("pull") / F.col("n_words"), F.lit(0.0)))
+    message = Window.partitionBy("msg_id")
+    ranked = told.select("*", (F.sum("contribution").over(message) + model.scalar("intercept")).alias("margin"),
+                         F.row_number().over(message.orderBy(F.col("contribution").desc(), "word")).alias("rank"))
+    return ranked.where((F.col("margin") > 0) & (F.col("contribution") > 0) & (F.col("rank") <= top)).select(
+        "msg_id", "rank", "word", "occurrences", "contribution", "margin", "feature2")
