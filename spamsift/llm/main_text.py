@@ -1,9 +1,10 @@
 """Main text of web pages by a tree-structured graphical model.
 
 The blocks of a page form a tree: elements inside, runs of text as leaves. Each
-block is content or not. A block's own features (tag, telling names, length,
-links, punctuation) speak for one or the other, and parent-child potentials say
-how likely a block is to be what its parent is. Sum-product message passing, up
+block is content or not. A block's own features (tag, telling names and words,
+length, punctuation, links beside what surrounds them, rows of signed and dated
+posts) speak for one or the other, and parent-child potentials say how likely a
+block is to be what its parent is. Sum-product message passing, up
 to the root and down again, gives every leaf its exact marginal, so a short
 line in an article is kept and a long notice beside it is not. All potentials
 are shares counted on labelled pages.
@@ -25,10 +26,11 @@ from spamsift.llm.page_examples import labelled_pages
 from spamsift.llm.tables import replace_columns
 from spamsift.sources.tables import read
 
-# A comment, an element whose content is no markup, a tag, or a declaration.
+# A comment, an element whose content is no markup, a tag, or a declaration. What is
+# not closed goes on to the end of the page.
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|title|textarea|iframe|xmp)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-z][^\s/>]*)((?:(?<==)"[^"]*"|(?<==)'[^']*'|[^>"']++|["'])*+)>|<[!?/][^>]*>""", re.S | re.I)
+    r"""|<(/?)([a-z][^\s/>]*)((?:(?<==)"[^"]*"|(?<==)'[^']*'|[^>"']++|["'])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S | re.I)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s samp small span strike strong sub sup "
                    "time tt u var wbr br".split())
@@ -42,20 +44,30 @@ ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd"
 PLAIN = frozenset(["", *"p h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd figure figcaption address tbody tr td th".split()])
 # Parts of class, id and role names that tell what an element is for.
 AWAY = re.compile(r"(?:^|[^a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar|side|widget\w*|foot\w*|header|masthead|topbar|contentinfo|complementary|cookies?|consent|notice|"
-                  r"popup|modal|overlay|alert|comments?|commentlist|respond|replies|disqus|related|recommend\w*|share|sharing|social|subscribe|newsletter|signup|login|search|form|pagination|pager|tags|toolbar|copyright|legal|disclaimer)(?:$|[^a-z])")
-TOWARD = re.compile(r"(?:^|[^a-z])(?:article|content|post|entry|story|main|body|text|page)(?:$|[^a-z])")
+                  r"popup|modal|overlay|alert|comments?|commentlist|respond|replies|disqus|discussion|responses|reactions|talkback|gdpr|colophon|bottom|related|recommend\w*|share|sharing|social|subscribe|newsletter|signup|login|search|form|pagination|pager|tags|toolbar|copyright|legal|disclaimer)(?:$|[^a-z])")
+# Names made from a headline, as `comment-on-law`, tell nothing.
+SLUG = re.compile(r"\S*-(?:an?|and|as|by|for|from|is|of|on|or|the|with)-\S*")
+HIDDEN = re.compile(r"""(?:^|\s)hidden(?:$|[\s=/])|\sstyle\s*=\s*["']?[^"'>]*\bdisplay\s*:\s*none""", re.I)
+# Words of notices, and the dates that posts carry.
+NOTICE = re.compile(r"©|\bcopyright\b|all rights reserved|\bcookies\b|privacy policy|terms of (?:use|service)|\bsubscribe\b|\bsign up\b|\badvertisement\b|\bsponsored\b", re.I)
+DATED = re.compile(r"\b\d{1,2}[./-]\d{1,2}[./-]\d{2,4}\b|\b\d{4}-\d\d-\d\d\b|\b\d{1,2}\.? [^\W\d]{3,9}\.? \d{4}\b|\b[^\W\d]{3,9} \d{1,2}, \d{4}\b|\b(?:\d+|an?) (?:min\w*|hours?|days?|weeks?|months?|years?) ago\b|\byesterday\b", re.I)
+SHORT = 80
+TOWARD = re.compile(r"(?:^|[^a-z])(?:article|content|post|h?entry|story|main|body|text|page)(?:$|[^a-z])")
 
 
 class Block:
-    """An element, or a run of text if `text` is set."""
-    __slots__ = ("tag", "hint", "parent", "text", "linked")
+    """An element, or a run of text if `text` is set. `around` is the linked share,
+    in quarters, of the part of the page that a run stands in; `posts` tells that an
+    element holds a row of dated posts."""
+    __slots__ = ("tag", "names", "hint", "parent", "text", "linked", "unseen", "around", "posts")
 
-    def __init__(self, tag: str, hint: str, parent: int, text: str = "", linked: int = 0):
-        self.tag, self.hint, self.parent, self.text, self.linked = tag, hint, parent, text, linked
+    def __init__(self, tag: str, names: str, parent: int, text: str = "", linked: int = 0, unseen: bool = False):
+        self.tag, self.names, self.hint, self.parent, self.text, self.linked, self.unseen = tag, names, hint(names), parent, text, linked, unseen
+        self.around, self.posts = 0, False
 
 
-def hint(attributes: str) -> str:
-    names = " ".join("".join(m) for m in NAMED.findall(attributes)).lower() if attributes else ""
+def hint(names: str) -> str:
+    names = SLUG.sub("", names)
     return "" if not names else "away" if AWAY.search(names) else "toward" if TOWARD.search(names) else ""
 
 
@@ -63,6 +75,7 @@ def blocks(html: str) -> list[Block]:
     """The page's tree, parents before children, in page order."""
     tree, open_, run = [Block("html", "", -1)], [0], []
     linked, unseen, in_link, at = 0, 0, False, 0
+    tags: Counter = Counter()  # of the open elements
 
     def end_run() -> None:
         nonlocal linked
@@ -74,7 +87,9 @@ def blocks(html: str) -> list[Block]:
 
     def close() -> None:
         nonlocal unseen
-        unseen -= tree[open_.pop()].tag in UNSEEN
+        closed = tree[open_.pop()]
+        unseen -= closed.unseen
+        tags[closed.tag] -= 1
 
     for m in MARKUP.finditer(html):
         if m.start() > at and not unseen:
@@ -92,7 +107,7 @@ def blocks(html: str) -> list[Block]:
             continue
         end_run()
         if m[2]:
-            depth = next((k for k in range(len(open_) - 1, 0, -1) if tree[open_[k]].tag == tag), 0)
+            depth = next((k for k in range(len(open_) - 1, 0, -1) if tree[open_[k]].tag == tag), 0) if tags[tag] else 0
             while depth and len(open_) > depth:
                 close()
         elif tag not in VOID and tag != "html":
@@ -103,24 +118,56 @@ def blocks(html: str) -> list[Block]:
             found = next((k for k in range(depth + 1, len(open_)) if tree[open_[k]].tag in ended), 0) if ended else 0
             while found and len(open_) > found:
                 close()
-            tree.append(Block(tag, hint(m[4]), open_[-1]))
+            names = " ".join("".join(name) for name in NAMED.findall(m[4])).lower() if m[4] else ""
+            tree.append(Block(tag, names, open_[-1], unseen=tag in UNSEEN or bool(m[4] and HIDDEN.search(m[4]))))
             open_.append(len(tree) - 1)
-            unseen += tag in UNSEEN
+            unseen += tree[-1].unseen
+            tags[tag] += 1
     if not unseen:
         run.append(html[at:])
     end_run()
+    look_around(tree)
     return tree
 
 
+def quarters(linked: int, size: int) -> int:
+    return min(3, 4 * linked // max(size, 1))
+
+
+def look_around(tree: list[Block]) -> None:
+    """Sets what a block's surroundings tell."""
+    size, linked, runs, dated = ([0] * len(tree) for _ in range(4))
+    alike: Counter = Counter()
+    cells = set()  # of a table that lays out the page
+    for k in range(len(tree) - 1, 0, -1):
+        block = tree[k]
+        if block.text:
+            size[k], linked[k], runs[k] = len(block.text), block.linked, 1
+            dated[k] = int(len(block.text) <= SHORT and DATED.search(block.text) is not None)
+        elif dated[k] and runs[k] > 1:  # a date, and something said
+            row = (block.parent, block.tag, block.names)
+            alike[row] += 1
+            tree[block.parent].posts |= alike[row] > 1
+        if not block.text and tree[block.parent].tag == "td":
+            cells.add(block.parent)
+        for sums in (size, linked, runs, dated):
+            sums[block.parent] += sums[k]
+    part = [0] * len(tree)  # the nearest element that is more than text
+    for k, block in enumerate(tree[1:], 1):
+        part[k] = part[block.parent] if block.tag in PLAIN and k not in cells else k
+        block.around = quarters(linked[part[k]], size[part[k]])
+
+
 def features(block: Block) -> tuple[str, ...]:
     if not block.text:
-        return (f"tag {block.tag}", f"hint {block.hint}")
+        return (f"tag {block.tag}", f"hint {block.hint}", f"posts {block.posts}")
     size = len(block.text)
-    return (f"size {min(max(size.bit_length(), 4), 9)}", f"links {min(3, 4 * block.linked // size)}", f"ends {block.text[-1] in '.!?:;…”»'}")
+    return (f"size {min(max(size.bit_length(), 4), 9)}", f"links {quarters(block.linked, size)} in {block.around}", f"ends {block.text[-1] in '.!?:;…”»'}",
+            f"notice {size < 4 * SHORT and NOTICE.search(block.text) is not None}")
 
 
 def kind(block: Block) -> str:
-    return "named" if block.hint else "plain" if block.tag in PLAIN else block.tag
+    return "posts" if block.posts else "named" if block.hint else "plain" if block.tag in PLAIN else block.tag
 
 
 def bond(parent: Block, child: Block) -> str:

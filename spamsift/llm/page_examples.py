@@ -17,36 +17,41 @@ SENTENCES = (
 )
 NAMES = ("Home", "News", "Contact us", "About", "Sports", "Archive", "Privacy policy", "Sign in", "Weather", "Shop", "Older posts", "Help")
 
+POST = '<div class="entry-row"><span>{name}</span> <em>{day} May 2021</em><p>{} {}</p></div>'
+ASIDE = '<li><b>{name}</b><div>{day} days ago</div><p>{}</p></li>'
+
 # Parts before the main text, between its paragraphs, and after it.
 BEFORE = (
     '<header><a href="/">{name}</a></header>', "<nav><ul>{links}</ul></nav>", '<div class="menu">{links}</div>', '<div id="cookie-notice">{} <a href="#">{name}</a></div>',
     '<div class="ad">{}</div>', '<div class="breadcrumb"><a href="/">{name}</a> &gt; <a href="/x">{name}</a></div>', '<header class="site-header"><h2>{name}</h2><p>{}</p></header>',
     '<aside class="sidebar"><h3>{name}</h3>{links}</aside>', '<form action="/search"><label>{name}</label><input name="q"></form>', '<div role="banner"><p>{}</p></div>', '<table class="navbar"><tr><td>{links}</td></tr></table>',
+    "<div><p>We use cookies. {}</p><button>{name}</button></div>", "<div><ul>{links}</ul></div>",
 )
 BETWEEN = ('<div class="advert">{}</div>', '<aside><p>{}</p></aside>', '<div class="share-buttons">{links}</div>', '<div class="newsletter"><p>{}</p><form><input></form></div>', "", "", "")
 AFTER = (
     "<footer>&copy; {name} {}</footer>", '<section class="comments"><h3>{name}</h3><div class="comment"><p>{} {}</p></div><div class="comment"><p>{}</p></div></section>',
     '<div class="related"><h4>{name}</h4><ul>{links}</ul></div>', '<div id="footer"><p>{}</p>{links}</div>', '<div class="banner promo"><p>{} {}</p></div>', '<ol class="commentlist"><li><p>{} {}</p></li><li>{}</li></ol>',
     '<aside id="sidebar"><div class="widget"><p>{}</p></div></aside>', '<div class="subscribe"><p>{}</p></div>', '<div role="contentinfo"><p>{}</p></div>', "<form><p>{}</p><label>{name}</label></form>",
+    f"<div><h3>{{name}}</h3>{POST * 3}</div>", "<div><p>© 2021 {name}. All rights reserved.</p></div>", f"<section><ul>{ASIDE * 2}</ul></section>", "<p>Copyright {name}</p>",
+    '<div><p>Copyright {name}. All rights reserved.</p><p><a href="/t">{name}</a> <a href="/p">{name}</a></p></div>',
 )
 WRAPPERS = (
     ("<article>", "</article>"), ('<div class="content">', "</div>"), ("<main>", "</main>"), ('<div id="main"><div class="post">', "</div></div>"), ('<main><article class="entry">', "</article></main>"),
     ("<div><div>", "</div></div>"), ('<section class="story">', "</section>"), ('<div class="article-body">', "</div>"), ("<table><tr><td>", "</td></tr></table>"),
 )
-MAIN = ("<h1>{}</h1>", "<p>{} {} {}</p>", "<p>{} {} {} {} {}</p>", "<h2>{name}</h2>", "<p>{}</p>", "<p>{name}</p>", "<p>{name} | {name} | {name}</p>", "<blockquote><p>{} {}</p></blockquote>", "<ul><li>{}</li><li>{} {}</li></ul>",
+MAIN = ("<h1>{}</h1>", "<p>{} {} {}</p>", "<p>{} {} {} {} {}</p>", "<h2>{name}</h2>", "<p>{}</p>", "<p>{name}</p>", "<p>{name} | {name} | {name}</p>", "<blockquote><p>{} {}</p></blockquote>", "<ul><li>{}</li><li>{} {}</li></ul>", "<p>{} {} {}</p><ul>{links}</ul><p>{} {}</p>",
         '<p>{} <a href="/x">{name}</a> {}</p>', "<div>{} {}</div>", "<pre>{}</pre>", "<figure><figcaption>{}</figcaption></figure>", "<table><tr><th>{name}</th><td>{}</td></tr></table>")
 
 
 def labelled_pages(count: int = 120) -> list[list[tuple[str, int]]]:
     """Pages as lists of (html, label), in page order."""
-    text, name = cycle(SENTENCES), cycle(NAMES)
+    text, name, day = cycle(SENTENCES), cycle(NAMES), cycle(map(str, range(2, 29)))
 
     def filled(part: str) -> str:
         part = part.replace("{links}", "".join(f'<li><a href="/{k}">{next(name)}</a></li>' for k in range(5)))
-        while "{name}" in part:
-            part = part.replace("{name}", next(name), 1)
-        while "{}" in part:
-            part = part.replace("{}", next(text), 1)
+        for mark, fillings in (("{name}", name), ("{day}", day), ("{}", text)):
+            while mark in part:
+                part = part.replace(mark, next(fillings), 1)
         return part
 
     before, between, after, wrappers, main = map(cycle, (BEFORE, BETWEEN, AFTER, WRAPPERS, MAIN))
