@@ -3,8 +3,8 @@
 Each rule is a regular expression that names a licence. A rule runs only on
 texts that hold keywords without which it can't match, so most texts cost one
 pass for the keywords.
-Rules are ordered: identifiers and links are surest, then grants ("released
-under ..."), then a bare name. Where detections overlap, the one of the better
+Rules are ordered: identifiers and links are surest, then the wording of the
+licences themselves, then grants ("released under ..."), then a bare name. Where detections overlap, the one of the better
 rule suppresses every other that lies inside its interval, so a grant of the
 "GNU Lesser General Public License" is not also one of the general licence.
 """
@@ -30,8 +30,8 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 # label: (SPDX identifier, name, address), as regular expressions over
 # lower-case text.
 LICENSES = {
-    "mit": (r"mit", r"(?:mit|expat)(?: x11)?", r"opensource\.org/licenses?/mit"),
     "mit-0": (r"mit-0", r"mit no attribution", r"opensource\.org/licenses?/mit-0"),
+    "mit": (r"mit", r"(?:mit|expat)(?: x11)?", r"opensource\.org/licenses?/mit(?!-0)"),
     "apache": (r"apache-[12]\.[01]", r"apache(?: software)?", r"apache\.org/licenses"),
     "agpl": (r"agpl-3\.0(?:-only|-or-later)?", r"(?:gnu )?(?:affero general public|agpl)(?:v?3)?", r"gnu\.org/licenses/agpl"),
     "lgpl": (r"lgpl-[23]\.[01](?:-only|-or-later)?", r"(?:gnu )?(?:lesser general public|library general public|lgpl)(?:v?[23](?:\.1)?)?",
@@ -82,36 +82,69 @@ NAMED = {
     "bsl": ("business source",), "sspl": ("server side public",), "cc0": ("creative commons", "cc"),
 } | {label: ("creative commons", "cc") for label in LICENSES if label.startswith("cc-")}
 GRANTED = ("licensed", "licenced", "released", "distribute", "published", "available", "shared", "covered", "provided")
-# Rule kinds from surest to weakest: pattern around the part of the table that
+# An SPDX expression and its parts: "with" puts an exception behind a licence.
+EXPRESSION = re.compile(r"spdx-license-identifier:\s*((?:\(\s*)*[\w.+-]+(?:[ \t)]+(?:and|or|with)\s+(?:\(\s*)*[\w.+-]+)*)")
+OPERAND = re.compile(r"(?:(with)\s+)?(?!(?:and|or|with)\b)([\w.-]*\w)\+?")
+# Rule kinds from surest to weakest: pattern around the parts of the table that
 # it takes (0 identifier, 1 name, 2 address), and confidence.
 KINDS = (
-    (r"spdx-license-identifier:\s*(?:{})\b", 0, 1.0),
-    (r"https?://(?:www\.)?{}", 2, 0.95),
+    (r"https?://(?:www\.)?{2}", 0.95),
     (r"\b(?:licen[cs]ed|released|distributed|published|available|redistributed?|shared|covered|provided)\s+(?:\w+\s+){{0,4}}?(?:under|by)\s+"
-     r"(?:the\s+)?(?:terms\s+(?:and\s+conditions\s+)?of\s+)?(?:the\s+|an?\s+)?(?:{})\b(?:[\s-]+licen[cs]e)?", 1, 0.9),
-    (r"\b(?:{})[\s-]+licen[cs]e\b(?:,?\s+(?:version|v\.?)\s*[0-9.]*[0-9])?", 1, 0.8),
-    (r"\blicen[cs]e:\s*(?:{})\b", 0, 0.8),
+     r"(?:the\s+)?(?:terms\s+(?:and\s+conditions\s+)?of\s+)?(?:the\s+|an?\s+)?(?:{1})\b(?:[\s-]+licen[cs]e)?", 0.9),
+    (r"\b(?:{1})[\s-]+licen[cs]e\b(?:,?\s+(?:version|v\.?)\s*[0-9.]*[0-9])?", 0.8),
+    (r"\blicen[cs]e:\s*(?:the\s+)?(?:{0}|(?:{1})(?:[ -]?v?[0-9](?:\.[0-9]+)*)?)(?![\w-])", 0.8),
+)
+# Sentences of the licences and of the notices that go with them. Any signs may
+# stand between the words, such as line breaks and comment marks.
+WORDINGS = (
+    ("boost", "free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy"),
+    ("mit", "the above copyright notice and this permission notice shall be included in all copies"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("isc", "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd", "all advertising materials mentioning features or use of this software must display"),
+    ("bsd-3-clause", "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("apache", "you may not use this file except in compliance with the license"),
+    ("apache", "software distributed under the license is distributed on an as is basis"),
+    ("agpl", "you should have received a copy of the gnu affero general public license"),
+    ("lgpl", "you should have received a copy of the gnu lesser general public license"),
+    ("gpl", "you should have received a copy of the gnu general public license"),
+    ("gpl", "is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("gfdl", "permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license"),
+    ("mpl", "this source code form is subject to the terms of the mozilla public license"),
+    ("epl", "the accompanying materials are made available under the terms of the eclipse public license"),
+    ("zlib", "altered source versions must be plainly marked as such and must not be misrepresented as being the original software"),
+    ("zlib", "permission is granted to anyone to use this software for any purpose including commercial applications"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "you just do what the fuck you want to"),
+    ("ofl", "this font software is licensed under the sil open font license"),
+    ("upl", "the larger works to which the software is contributed"),
+    ("postgresql", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement"),
+    ("artistic", "the copyright holder intends that a given package may be copied modified and or redistributed"),
 )
 # Statements that name no licence of the table.
 NOTICES = (
     ("public-domain", r"\b(?:dedicated to|released into|placed in|in) the public domain\b", ("public domain",), 0.7),
     ("proprietary", r"\ball rights reserved\b", ("rights reserved",), 0.6),
     ("proprietary", r"\bproprietary and confidential\b", ("proprietary",), 0.7),
-    ("copyright", r"(?:\bcopyright\b|©|\(c\))\s*(?:\(c\)|©)?\s*(?:19|20)[0-9]{2}\b", ("copyright", "©", "(c)"), 0.3),
+    ("copyright", r"(?:\bcopyright\b|©|\(c\))\s*+(?:(?:\(c\)|©)\s*+)?(?:19|20)[0-9]{2}\b", ("copyright", "©", "(c)"), 0.3),
 )
 # For each kind, the keywords of which a match holds one.
-KEYWORDS = (("spdx-license-identifier:",), ("http",), GRANTED, ("license", "licence"), ("license:", "licence:"))
+KEYWORDS = (("http",), GRANTED, ("license", "licence"), ("license:", "licence:"))
 
 
 @lru_cache(1)
 def rules() -> dict[tuple[str, ...], list[tuple[tuple[str, ...], int, str, re.Pattern, float]]]:
     """keywords: (further keywords, priority, label, pattern, confidence), best
     priority first. A match holds one of the keywords and one of the further."""
-    out, priority = defaultdict(list), 0
-    for (pattern, part, sure), keywords in zip(KINDS, KEYWORDS):
+    out, priority = defaultdict(list), len(WORDINGS)
+    for place, (label, sentence) in enumerate(WORDINGS):
+        out[max(sentence.split(), key=len),].append((("",), place, label, re.compile(r"\b" + sentence.replace(" ", r"\W+") + r"\b"), 0.95))
+    for (pattern, sure), keywords in zip(KINDS, KEYWORDS):
         for label, parts in LICENSES.items():
-            named = NAMED.get(label, (label,)) if part == 1 else ("",)
-            out[keywords].append((named, priority, label, re.compile(pattern.format(parts[part])), sure))
+            named = NAMED.get(label, (label,)) if "{0}" not in pattern and "{1}" in pattern else ("",)
+            out[keywords].append((named, priority, label, re.compile(pattern.format(*parts)), sure))
             priority += 1
     for label, pattern, keywords, sure in NOTICES:
         out[keywords].append((("",), priority, label, re.compile(pattern), sure))
@@ -119,12 +152,27 @@ def rules() -> dict[tuple[str, ...], list[tuple[tuple[str, ...], int, str, re.Pa
     return dict(out)
 
 
+@lru_cache(10_000)
+def identified(name: str) -> str | None:
+    """The label of an SPDX identifier."""
+    return next((label for label, (identifier, *_) in LICENSES.items() if re.fullmatch(identifier, name)), None)
+
+
+def expressions(text: str) -> Iterator[tuple[int, int, int, str, float]]:
+    """Every licence of the SPDX expressions in `text`, before all other rules."""
+    for m in EXPRESSION.finditer(text) if "spdx-license-identifier:" in text else ():
+        for part in OPERAND.finditer(text, *m.span(1)):
+            if not part[1] and (label := identified(part[2])):
+                yield -1, *part.span(2), label, 1.0
+
+
 def detections(text: str) -> list[tuple[int, int, str, float]]:
     """(start, end, label, confidence) in lower-case `text`, by start, after
     suppression of what lies inside a better rule's detection."""
     found = {(priority, m.start(), m.end(), label, sure)
              for keywords, own in rules().items() if any(k in text for k in keywords)
              for named, priority, label, pattern, sure in own if any(k in text for k in named) for m in pattern.finditer(text)}
+    found.update(expressions(text))
     kept: list[tuple[int, int, str, float]] = []
     for _, start, end, label, sure in sorted(found):
         if not any(a <= start and end <= b for a, b, _, _ in kept):

@@ -118,6 +118,25 @@ def test_licenses_without_the_usual_words(text, label):
     assert [found[2] for found in licenses.detections(text)] == [label]
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("SPDX-License-Identifier: MIT-0", "mit-0"), ("SPDX-License-Identifier: Apache-2.0 OR MIT", "apache,mit"), ("license: gpl-3", "gpl"), ("License: Apache 2.0", "apache"),
+    ("// SPDX-License-Identifier: (GPL-2.0+ WITH Classpath-exception-2.0) AND BSD-3-Clause\nint mit;", "bsd-3-clause,gpl"), ("license: mit-0", "mit-0"),
+    ("SPDX-License-Identifier: MITRE", ""), ("see https://opensource.org/licenses/MIT-0", "mit-0"), ("license: cc-by-sa-4.0", "cc-by-sa"), ("commit to it, licensed or not", ""),
+    ("# Permission is hereby granted, free of charge, to any person obtaining\n# a copy of this software", "mit"),
+    ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that", "bsd"),
+    ("you may not use this file except in compliance with the License.", "apache"),
+    ("You should have received a copy of the GNU Lesser General Public License\n * along with this library.", "gpl,lgpl")])
+def test_labels_of_license_statements(text, labels):
+    assert licenses._scan(text)[5] == labels
+
+
+def test_license_rules_take_time_in_proportion():
+    for part in ("copyright" + " " * 200_000, "copyright (c) " * 20_000, "spdx-license-identifier: mit or " * 10_000, "permission is hereby " * 10_000, "license: " * 20_000, "gpl " * 50_000):
+        start = time.process_time()
+        licenses.detections(part + "license")
+        assert time.process_time() - start < 5, part[:30]
+
+
 def test_main_text_of_held_out_examples():
     pages = labelled_pages(200)
     model, right, total = main_text.train(pages[::2]), 0, 0
