@@ -5,17 +5,21 @@ frozen features)."""
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spamsift.functions.ordering import with_ordinal
+from spamsift.functions.sizing import broadcast_if_small
+from spamsift.functions.vectors import WIDTH
 from spamsift.operators import features, metrics, neural, sequential, word_vectors
 from spamsift.operators import stored_models as sm
 from spamsift.plans import ingest_jobs, stream_jobs, text_jobs
 from spamsift.plans.registry import USUAL_BATCH, ModelRegistry
-from spamsift.plans.staging import Staged, in_chunks
+from spamsift.plans.staging import in_chunks
 from spamsift.plans.versions import VersionWriter
 from spamsift.session import output_dir
 from spamsift.sources import envelopes
@@ -50,11 +54,24 @@ def fit_word_vectors(spark: SparkSession, folder: str, seed: int = word_vectors.
 
 ANCHOR_TEXT = "ham"
 
-# Concurrent word-vector fits.
-FIT_CHUNK = 8
-# Envelopes embedded and fitted together; it bounds the model states and
-# step lists the driver holds at once.
-CHUNK = 64
+# Either a word of an envelope with its vector, or a record with its features.
+REFITTED = "step bigint, key bigint, word string, pos int, label double, vector array<double>"
+
+
+def refit(anchor: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """applyInPandas body: word vectors learned from one envelope's texts, and its
+    usable records embedded with them. Nothing when no word is frequent enough."""
+    def run(envelope: pd.DataFrame) -> pd.DataFrame:
+        envelope = envelope.sort_values("pos", kind="stable")
+        texts = [list(words) for words in envelope["filtered_words"]]
+        found = word_vectors.fit_sentences(texts + [[ANCHOR_TEXT]] if anchor else texts)
+        out = [(w, None, None, v) for w, v in found.items()]
+        if found:
+            out += [(None, pos, label, sum((found[w] for w in words if w in found), np.zeros(WIDTH)) / max(len(words), 1))
+                    for words, usable, pos, label in zip(texts, envelope["usable"], envelope["pos"], envelope["label"]) if usable]
+        rows = pd.DataFrame(out, columns=["word", "pos", "label", "vector"]).astype({"pos": "Int32", "label": "Float64"})
+        return rows.assign(step=envelope["step"].iloc[0], key=envelope["key"].iloc[0])[["step", "key", "word", "pos", "label", "vector"]]
+    return run
 
 
 class RefitTrainer(stream_jobs.StreamTrainer):
@@ -81,98 +98,44 @@ class RefitTrainer(stream_jobs.StreamTrainer):
     def new_models(self) -> sequential.Models:
         return sequential.Models(mlp=neural.init_weights(seed=self.seed))
 
-    def fit_envelope(self, staged: Staged, anchor: DataFrame, key) -> tuple[DataFrame, int, object]:
-        """One envelope's training rows, their count and its word-vector model."""
-        corpus = staged.batch(key)
-        usable = self.usable(corpus)
-        fit_on = corpus.select("filtered_words")
-        if self.anchor:
-            fit_on = fit_on.unionByName(anchor.select("filtered_words"))
-        return usable, usable.count(), word_vectors.fit(fit_on, seed=word_vectors.SEED)
-
-    def usable(self, corpus: DataFrame) -> DataFrame:
-        return corpus.where(F.col("feature1") != F.lit(ANCHOR_TEXT)) if self.anchor else corpus
-
-    def fit_chunk(self, staged: Staged, anchor: DataFrame, chunk: list, vec_path: str,
-                  step_key: str) -> list[tuple]:
-        """Word-vector fits of a chunk of envelopes as concurrent Spark jobs,
-        each writing its vectors to its own partition of a shared table.
-        Returns (key, n, fitted) per envelope, in chunk order."""
-        def fit_and_write(key):
-            _, n, model = self.fit_envelope(staged, anchor, key)
-            ok = model is not None and n > 0
-            if ok:
-                (word_vectors.vectors(model).write.mode("overwrite")
-                 .parquet(f"{vec_path}/{step_key}={key}"))
-            return key, n, ok
-
-        with ThreadPoolExecutor(max_workers=min(len(chunk), FIT_CHUNK)) as pool:
-            return list(pool.map(fit_and_write, chunk))
-
-    def embed_chunk(self, staged: Staged, vec_path: str, keys: list, step_key: str) -> DataFrame:
-        """Every envelope of `keys` embedded with its own vectors, in one join
-        on (envelope, word): step_key, pos, label, vector."""
-        vecs = self.spark.read.parquet(vec_path).where(F.col(step_key).isin(*keys))
-        usable = self.usable(staged.all.where(F.col(step_key).isin(*keys)))
-        return features.embed(usable, vecs, [step_key, "pos", "label"], by=(step_key,))
-
-    def train_chunked(self, staged: Staged, anchor: DataFrame, order: list, models, epoch: int,
-                      base: int, step_key: str) -> list[tuple]:
-        """Per chunk of CHUNK envelopes: fit the word vectors concurrently,
-        embed all envelopes in one join and learn them in one pass. With fresh
-        models every envelope is a sequence of its own; otherwise all form one
-        sequence that carries its state.
-        """
-        vec_path = output_dir(self.spark, "refit_vectors")
-        out, last = [], models
-        for start in range(0, len(order), CHUNK):
-            chunk = order[start:start + CHUNK]
-            step_of = {}
-            for i, (key, n, ok) in enumerate(self.fit_chunk(staged, anchor, chunk, vec_path, step_key), start):
-                if ok:
-                    step_of[int(key)] = base + i
-                else:
-                    out += [(key, m, n, None) for m in sequential.CLASSIFIERS]
-            if not step_of:
-                continue
-            keys = list(step_of)
-            embedded = self.embed_chunk(staged, vec_path, keys, step_key)
-            steps = self.spark.createDataFrame(list(step_of.items()), f"{step_key} bigint, step bigint")
-            own = F.col(step_key).cast("bigint") if self.fresh else F.lit(0).cast("bigint")
-            feats = (embedded.join(F.broadcast(steps), step_key)
-                     .select(own.alias("seq"), "step", F.xxhash64(step_key, "pos").alias("row"),
-                             F.col("vector").alias("features"), "label").persist())
-            states = {k: self.new_models() for k in keys} if self.fresh else {0: last}
-            key_of = {v: k for k, v in step_of.items()}
-            scored = sequential.advance(feats, states, sequential.LEARNERS, seed=self.seed,
-                                        on_step=lambda _, step, m: self.versions.add(epoch, step, m))
-            out += [(key_of[step], name, cnt, correct) for _, step, cnt, name, correct in scored]
-            last = states[keys[-1]] if self.fresh else states[0]
-            feats.unpersist()
-        self.versions.flush()
-        self.current = last
-        return out
-
-    def train(self, recs: DataFrame, order: list, models: sequential.Models, epoch: int,
-              base: int = 0, step_key: str = "line_id") -> list[tuple]:
+    def train(self, recs: DataFrame, steps: DataFrame, models: sequential.Models, epoch: int,
+              step_key: str = "line_id") -> list[tuple]:
         """Update `models` over the envelopes of `recs` (step_key, pos,
-        feature1, label) in `order`; returns (key, model, n, n_correct).
+        feature1, label) in order of `steps` (step_key, step); returns (key, model, n, n_correct).
 
-        The work is done chunk by chunk, see `train_chunked`.
+        The envelopes get their vectors side by side, each in the task that holds
+        it. With fresh models they are also learned side by side.
         """
-        staged = Staged(self.spark, features.add_filtered(recs), "refit_envelopes", key=step_key)
-        anchor = self.spark.createDataFrame([(ANCHOR_TEXT, [ANCHOR_TEXT])],
-                                            "feature1 string, filtered_words array<string>")
-        return self.train_chunked(staged, anchor, order, models, epoch, base, step_key)
+        usable = F.col("feature1") != F.lit(ANCHOR_TEXT) if self.anchor else F.lit(True)
+        rows = (features.add_filtered(recs).join(broadcast_if_small(steps), step_key)
+                .select("step", F.col(step_key).alias("key"), "pos", "label", usable.alias("usable"), "filtered_words").checkpoint())
+        path = output_dir(self.spark, "refit_vectors")
+        # A fixed number of partitions: the texts are small, but the fits take long.
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        rows.repartition(parts, "step").groupBy("step").applyInPandas(refit(self.anchor), REFITTED).write.parquet(path)
+        feats = self.spark.read.schema(REFITTED).parquet(path).where("word is null").select(
+            (F.col("key") if self.fresh else F.lit(0).cast("bigint")).alias("seq"), "step", F.xxhash64("key", "pos").alias("row"),
+            F.col("vector").alias("features"), "label")
+        save = self.versions.of(epoch)
+        if self.fresh:
+            scored = sequential.advance(feats, {}, seed=self.seed, save=save, new=self.new_models())
+        else:
+            states, scored = {0: models}, []
+            for chunk in in_chunks(self.spark, feats, "refit_envelopes"):
+                scored += sequential.advance(chunk, states, seed=self.seed, save=save)
+            self.current = states[0]
+        correct = {(step, name): right for _, step, _, name, right in scored}
+        counts = rows.groupBy("step").agg(F.count_if("usable").alias("n"))
+        return [(r[step_key], name, r.n or 0, correct.get((r.step, name)))
+                for r in steps.join(counts, "step", "left").collect() for name in sequential.CLASSIFIERS]
 
     def __call__(self, new_lines: DataFrame, accepted: DataFrame, epoch: int) -> None:
         recs = stream_jobs.labelled(accepted, "train").select("line_id", "pos", "feature1", "label")
         models = self.resume(epoch)
         steps = stream_jobs.arrival_steps(new_lines, recs, models.steps)
-        order = [r.line_id for r in steps.orderBy("step").collect()]
-        if not order:
+        rows = self.train(recs, steps, models, epoch)
+        if not rows:
             return
-        rows = self.train(recs, order, models, epoch, base=models.steps)
         self.metrics.write(self.spark.createDataFrame(rows, TRAIN_METRICS), epoch)
         self.state.write(self.spark.createDataFrame([sequential.to_row(self.current)], sequential.STATE_SCHEMA), epoch)
 
@@ -208,10 +171,10 @@ def reference_replica_train(spark: SparkSession, folder: str, seed: int = 1) ->
             .select("trigger_start", "line_id", "pos", "feature1", "label"))
     triggers = with_ordinal(firsts.select("trigger_start", "line_id"), ["trigger_start"], name="trigger")
     recs = recs.join(triggers.select("trigger_start", "trigger"), "trigger_start").drop("trigger_start")
-    order = list(range(triggers.count()))
     root = output_dir(spark, "reference_replica_train")
     trainer = RefitTrainer(spark, root, seed, fresh=True, anchor=True)
-    rows = trainer.train(recs, order, trainer.new_models(), 0, step_key="trigger")
+    steps = triggers.select("trigger", F.col("trigger").alias("step"))
+    rows = trainer.train(recs, steps, trainer.new_models(), 0, step_key="trigger")
     out = spark.createDataFrame(rows, "trigger bigint, model string, n bigint, n_correct bigint")
     out.write.mode("overwrite").parquet(f"{root}/metrics")
     return (spark.read.parquet(f"{root}/metrics").join(triggers, "trigger")

@@ -425,11 +425,9 @@ class StreamTrainer:
         models = self.resume(epoch)
         steps = arrival_steps(new_lines, recs, models.steps)
         feats = features.featurize(recs, self.vocab, ["line_id", "pos", "label"])
-        states, out = {0: models}, []
+        states, out, save = {0: models}, [], self.versions.of(epoch)
         for chunk in in_chunks(self.spark, learner_rows(feats, steps), "train_on_stream"):
-            out += sequential.advance(chunk, states, seed=self.seed,
-                                      on_step=lambda _, step, m: self.versions.add(epoch, step, m))
-        self.versions.flush()
+            out += sequential.advance(chunk, states, seed=self.seed, save=save)
         if out:
             self.save(out, steps, states[0], epoch)
 

@@ -1,46 +1,36 @@
 """Model versions in shared storage, in the stored-model block layout.
 
-Each version is the state of all five models after one step, written as
-(model, component, slot, weights) rows under partitions seq=…/step=…. Writes
-overwrite only their own partitions, so a replayed step rewrites its version
-with the same values and leaves the others alone. Versions are buffered and
-flushed every few steps, so the driver never holds more than a few models.
+Each version is the state of all five models after one step, as (seq, step,
+model, component, slot, weights) rows. The tasks that learn write them, a
+table for each run of steps that was learned together, so no models pass through
+the driver. A replayed micro-batch learns the same steps again and rewrites its
+own tables with the same values.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BLOCK_SCHEMA = "seq bigint, step bigint, model string, component string, slot int, weights array<double>"
-FLUSH_EVERY = 16
-
 
 class VersionWriter:
-    def __init__(self, spark: SparkSession, path: str, every: int = FLUSH_EVERY):
-        self.spark, self.path, self.every = spark, path, every
-        self.buf: list[tuple] = []
-        self.pending = 0
-
-    def add(self, seq, step, models) -> None:
-        self.buf += [(int(seq), int(step), m, c, int(s), [float(v) for v in w])
-                     for m, c, s, w in models.blocks()]
-        self.pending += 1
-        if self.pending >= self.every:
-            self.flush()
-
-    def flush(self) -> None:
-        if not self.buf:
-            return
-        df = self.spark.createDataFrame(self.buf, BLOCK_SCHEMA)
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("seq", "step").parquet(self.path))
-        self.buf, self.pending = [], 0
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path, self.parts = spark, path, Counter()
+
+    def of(self, seq: int):
+        """Saves the versions of one sequence or micro-batch, in the order in which they are learned."""
+        self.parts[seq] = 0
+
+        def save(versions: DataFrame) -> None:
+            versions.drop("seq").write.mode("overwrite").parquet(f"{self.path}/seq={int(seq)}/part={self.parts[seq]}")
+            self.parts[seq] += 1
+        return save
 
 
 def read_versions(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(
-        F.col("seq").cast("bigint"), F.col("step").cast("bigint"), "model", "component", "slot", "weights")
+    return spark.read.parquet(path).select(F.col("seq").cast("bigint"), "step", "model", "component", "slot", "weights")
 
 
 def save_model(spark: SparkSession, models, path: str, batch_size: int) -> None:
