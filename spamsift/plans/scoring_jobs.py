@@ -3,11 +3,17 @@ messages, and the evaluation reports built on them."""
 
 from __future__ import annotations
 
+import heapq
+import math
+from collections import Counter
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spamsift.functions.running import running_totals
-from spamsift.functions.sizing import broadcast_if_small
+from spamsift.functions.sizing import MAX_BROADCAST_ROWS, broadcast_if_small
 from spamsift.functions.vectors import dot, doubles, is_clean
 from spamsift.operators import features, metrics, stored_models as sm
 from spamsift.plans import text_jobs
@@ -284,17 +290,44 @@ def choose_spam_threshold(spark: SparkSession, folder: str, sizes=SIZES, ham_per
     return found.withColumn("best", F.row_number().over(order) == 1)
 
 
+STRONGEST = "margin double, words array<struct<word:string,occurrences:int,contribution:double>>"
+
+
+def strongest_words(pulls: DataFrame, intercept: float, top: int) -> Callable[[str], Column]:
+    """A function of a column of words to their margin and, if that is above 0, the
+    `top` distinct words with the largest contributions above 0. `pulls` (word, pull)
+    is held by every task."""
+    found = pulls.where("pull is not null").toPandas()
+    held = pulls.sparkSession.sparkContext.broadcast(dict(zip(found["word"], found["pull"])))
+
+    @F.pandas_udf(STRONGEST)
+    def strongest(texts: pd.Series) -> pd.DataFrame:
+        pull_of, out = held.value, []
+        for words in texts:
+            told = [(-(n * pull_of[w] / len(words)), w, n) for w, n in Counter(words).items() if w in pull_of]
+            margin = intercept - math.fsum(t[0] for t in told)
+            spoke = heapq.nsmallest(top, (t for t in told if t[0] < 0)) if margin > 0 else []
+            out.append((margin, [{"word": w, "occurrences": n, "contribution": -c} for c, w, n in spoke]))
+        return pd.DataFrame(out, columns=["margin", "words"])
+    return strongest
+
+
 def explain_spam_verdicts(spark: SparkSession, folder: str, batch_size: int = 500, top: int = 3) -> DataFrame:
     """The words that spoke most for each message that the stored logistic model
     calls spam.
 
     The model is linear in the mean word vector, so its margin is the intercept
-    plus a contribution of each word. All of a message's words stay in the task
-    that its text was sent to; only the text crosses a shuffle.
+    plus a contribution of each word. A vocabulary of usual size is looked up inside
+    each task, a text at a time, so that only the text crosses a shuffle and the
+    rows of single words are never sorted.
     """
     model = sm.load(weights(spark, folder), "logistic", batch_size)
     pulls = tables.read(spark, folder, "word_vectors").select("word", dot(doubles(F.col("vector")), model.vec("coef")).alias("pull"))
     texts = tables.read(spark, folder, "messages").select("msg_id", "feature1", "feature2").where("feature1 is not null").dropDuplicates(["msg_id"])
+    if pulls.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
+        told = features.add_filtered(texts).select("msg_id", "feature2", strongest_words(pulls, model.scalar("intercept"), top)("filtered_words").alias("_t"))
+        return (told.select("msg_id", "feature2", "_t.margin", F.posexplode("_t.words").alias("place", "_w"))
+                .select("msg_id", (F.col("place") + 1).alias("rank"), "_w.word", "_w.occurrences", "_w.contribution", "margin", "feature2"))
     words = (features.add_filtered(texts).select("msg_id", "feature2", F.size("filtered_words").alias("n_words"), F.explode("filtered_words").alias("word"))
              .groupBy("msg_id", "feature2", "n_words", "word").agg(F.count("*").cast("int").alias("occurrences")))
     told = words.join(broadcast_if_small(pulls), "word", "left").withColumn(
