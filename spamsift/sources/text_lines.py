@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -24,6 +23,8 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 SPLIT_BYTES = 64 * 1024 ** 2
 BLOCK_BYTES = 1024 ** 2
 LINES_PER_BATCH = 10_000
+# Lines can be long, so a batch also ends once it holds this much text.
+BATCH_BYTES = 4 * 1024 ** 2
 
 LINES = "file string, split bigint, place bigint, value string"
 
@@ -72,6 +73,19 @@ def lines_between(file, first: int, last: int) -> Iterator[bytes]:
             return
 
 
+def in_batches(lines: Iterator[bytes]) -> Iterator[list[bytes]]:
+    """The lines in lists of bounded number and size."""
+    held, size = [], 0
+    for line in lines:
+        held.append(line)
+        size += len(line)
+        if len(held) == LINES_PER_BATCH or size >= BATCH_BYTES:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 class GrowingFiles(DataSourceStreamReader):
     def __init__(self, folder: str, split_bytes: int):
         self.folder, self.split_bytes, self.ends = folder, split_bytes, {}
@@ -97,7 +111,7 @@ class GrowingFiles(DataSourceStreamReader):
         files, _ = fs.FileSystem.from_uri(self.folder)
         place = 0
         with files.open_input_file(partition.file) as file:
-            for lines in batched(lines_between(file, partition.first, partition.last), LINES_PER_BATCH):
+            for lines in in_batches(lines_between(file, partition.first, partition.last)):
                 n = len(lines)
                 yield pa.record_batch([
                     pa.array([partition.file] * n, pa.string()), pa.array([partition.first] * n, pa.int64()),
