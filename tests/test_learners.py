@@ -44,6 +44,20 @@ def test_logistic_fit_matches_newton(spark):
     assert fits.coefficients == pytest.approx(coef, abs=1e-6) and fits.intercept == pytest.approx(b, abs=1e-6)
 
 
+def test_small_groups_are_fitted_in_tasks_and_large_ones_spread(spark, monkeypatch):
+    rows = _rows(spark).withColumn("k", F.explode(F.array(F.lit(1), F.lit(2)))).where("k = 1 or row_id > 0")
+    spread = {r.k: r for r in linear.newton_logistic(rows, "k", width=2).collect()}
+    calls, newton = [], linear.newton_logistic
+    monkeypatch.setattr(linear, "newton_logistic", lambda data, *a, **b: calls.append(data.count()) or newton(data, *a, **b))
+    for most, large in ((4, []), (3, [4])):
+        monkeypatch.setattr(linear, "TASK_ROWS", most)
+        calls.clear()
+        fits = linear.fit_groups(rows, "k", width=2).collect()
+        assert calls == large and {r.k: r.n for r in fits} == {1: 4, 2: 3}
+        for r in fits:
+            assert [*r.coefficients, r.intercept] == pytest.approx([*spread[r.k].coefficients, spread[r.k].intercept], abs=1e-8)
+
+
 def test_kmeans_batch_updates(spark):
     centres, counts, assigned = clustering.batch_update(_rows(spark), [[0.0, 1.0], [8.0, -3.0]], [0.0, 0.0], width=2)
     assert centres == [[2.0, 1.0], [8.0, -3.0]] and counts == [3.0, 1.0] and assigned == [3, 1]
