@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spamsift.operators import linear, neural, sequential
-from spamsift.plans import staging
+from spamsift.plans import staging, training_jobs
 
 WIDTH = 100
 
@@ -90,3 +90,23 @@ def test_chunks_hold_whole_steps_in_order(spark, monkeypatch):
     chunks = [sorted(r.step for r in c.collect()) for c in staging.in_chunks(spark, rows, "chunk_test")]
     assert chunks == [[1] * 3 + [2] * 3, [4] * 3 + [7] * 3, [9] * 3]
     assert list(staging.in_chunks(spark, rows.limit(0), "chunk_test")) == []
+
+
+def test_each_batch_size_learns_in_chunks_of_its_own(spark, small, monkeypatch):
+    chunks, advance = [], sequential.advance
+
+    def counted(rows, states, learners, **options):
+        chunks.append((next(iter(states)), learners == ("mlp",), rows.count()))
+        return advance(rows, states, learners, **options)
+
+    whole, _ = training_jobs.retrained_models(spark, small, (50, 70))
+    monkeypatch.setattr(sequential, "advance", counted)
+    monkeypatch.setattr(training_jobs, "CHUNK_ROWS", 100)
+    parts, held = training_jobs.retrained_models(spark, small, (50, 70))
+    for size, rows in ((50, 100), (70, 70)):
+        for network in (False, True):
+            own = [n for s, mlp, n in chunks if (s, mlp) == (size, network)]
+            assert len(own) > 1 and set(own[:-1]) == {rows} and 0 < own[-1] <= rows
+        for name in ("nb_n", "nb_s", "logistic", "sgd", "mlp"):
+            assert getattr(parts[size], name) == pytest.approx(getattr(whole[size], name), rel=1e-6, abs=1e-8), name
+    assert held.count() > 0
