@@ -5,12 +5,15 @@ import os
 from datetime import datetime, timedelta, timezone
 from itertools import permutations
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from spamsift.plans import stream_jobs
 from spamsift.sources import envelopes
+from spamsift.streaming import deliveries
 
 T0 = datetime(2026, 3, 10, tzinfo=timezone.utc)
 
@@ -63,3 +66,13 @@ def test_equal_times_and_texts_are_decided_by_stream(spark):
     for some in (rows, rows[::-1]):
         kept = envelopes.dedupe_lines(spark.createDataFrame(some, envelopes.LINE_SCHEMA).coalesce(1)).collect()
         assert {(r.line_id, r.stream, r.value) for r in kept} == {(1, "test", "{}"), (2, "b", None)}
+
+
+def test_long_lines_reach_python_in_small_batches(spark):
+    # Made-up lines of 1 MB each: a batch ends by its size long before its number of rows.
+    before = spark.conf.get(deliveries.BYTES_KEY)
+    lines = spark.range(0, 24, 1, 1).select("id", F.repeat(F.lit("x"), 1024 ** 2).alias("value"))
+    with deliveries.keyed_state(spark):
+        sizes = lines.mapInPandas(lambda batches: (pd.DataFrame({"n": [len(b)]}) for b in batches), "n int").collect()
+    assert sum(r.n for r in sizes) == 24 and max(r.n for r in sizes) <= 5
+    assert spark.conf.get(deliveries.BYTES_KEY) == before
