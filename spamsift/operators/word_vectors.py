@@ -87,6 +87,7 @@ def fit_sentences(sentences: list[list[str]], seed: int = SEED, width: int = WID
     vecs = (rng.random((len(counts), width)) - 0.5) / width
     inner = np.zeros((max(len(counts) - 1, 0), width))
     total, seen = sum(counts.values()), 0
+    met, column_of = np.zeros(len(inner), dtype=bool), np.zeros(len(inner), dtype=int)
     for sentence in sentences:
         words = np.array([place[w] for w in sentence if w in place], dtype=int)
         reach = rng.integers(1, WINDOW + 1, len(words))
@@ -97,7 +98,12 @@ def fit_sentences(sentences: list[list[str]], seed: int = SEED, width: int = WID
             pairs = ((apart > 0) & (apart <= reach[centres])).astype(float)
             # Which nodes lie on the way to each centre, and where the way takes branch 0.
             ways = [paths[w] for w in words[centres]]
-            nodes, column = np.unique(np.concatenate([n for n, _ in ways]), return_inverse=True)
+            passed = np.concatenate([n for n, _ in ways])
+            met[passed] = True
+            nodes = np.flatnonzero(met)
+            met[nodes] = False
+            column_of[nodes] = np.arange(len(nodes))
+            column = column_of[passed]
             row = np.repeat(np.arange(len(ways)), [len(n) for n, _ in ways])
             on_way, zero = np.zeros((2, len(ways), len(nodes)))
             on_way[row, column] = 1.0
@@ -106,7 +112,8 @@ def fit_sentences(sentences: list[list[str]], seed: int = SEED, width: int = WID
             # The step shrinks every STEP_WORDS words, as in Spark's Word2Vec.
             step = STEP * max(1.0 - (seen - seen % STEP_WORDS) / (total + 1), 1e-4)
             off = step * (pairs @ zero - (pairs @ on_way) / (1.0 + np.exp(-(x @ t.T))))
-            np.add.at(vecs, words[around], off @ t)
+            # A word can stand here more than once. NumPy adds such changes much faster to single cells than to rows.
+            np.add.at(vecs.reshape(-1), (words[around][:, None] * width + np.arange(width)).ravel(), (off @ t).ravel())
             inner[nodes] += off.T @ x
             seen += len(centres)
     return dict(zip(counts, vecs))

@@ -136,20 +136,20 @@ def validate(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "stream"),
     record, so that it can be repaired. `{}` yields no rows. Downstream filters split the
     result into accepted records and the quarantine.
     """
-    env = lines.select(*keep, "value", parse_envelope(F.col("value")).alias("_env"))
-    bad_lines = env.where(F.col("_env").isNull()).select(
-        *keep, F.lit(None).cast("int").alias("pos"), F.lit("bad_envelope").alias("reason"),
-        *[F.lit(None).cast("string").alias(f"feature{i}") for i in range(WIDTH)],
-        "value")
-    members = env.where(F.col("_env").isNotNull()).select(
-        *keep, F.posexplode("_env").alias("pos", "_member"))
-    fields = record_fields(F.col("_member"))
-    records = members.select(*keep, F.col("pos").cast("int").alias("pos"), fields.alias("_f"), "_member.raw")
-    records = records.select(
-        *keep, "pos", rule(F.col("_f")).alias("reason"),
-        *[F.get(F.col("_f"), i).alias(f"feature{i}") for i in range(WIDTH)],
-        F.when(rule(F.col("_f")).isNotNull(), F.col("raw")).alias("value"))
-    return bad_lines.unionByName(records)
+    # A line that is no envelope goes on as one member without a key, so that each
+    # text is parsed once. As an outer explode, since Spark would otherwise parse
+    # every text beforehand to see whether it has members.
+    bad_line = F.array(F.struct(F.lit(None).cast("string").alias("record_key"), F.col("value").alias("raw"),
+                                F.lit(None).cast("boolean").alias("is_object")))
+    members = lines.select(*keep, F.posexplode_outer(F.coalesce(parse_envelope(F.col("value")), bad_line)).alias("pos", "_member"))
+    is_line = F.col("_member.is_object").isNull()
+    records = members.where("pos is not null").select(
+        *keep, F.when(~is_line, F.col("pos")).cast("int").alias("pos"), record_fields(F.col("_member")).alias("_f"),
+        "_member.raw", is_line.alias("_line"))
+    records = records.withColumn("reason", F.when(F.col("_line"), F.lit("bad_envelope")).otherwise(rule(F.col("_f"))))
+    return records.select(
+        *keep, "pos", "reason", *[F.get(F.col("_f"), i).alias(f"feature{i}") for i in range(WIDTH)],
+        F.when(F.col("reason").isNotNull(), F.col("raw")).alias("value"))
 
 
 def accepted(verdicts: DataFrame) -> DataFrame:

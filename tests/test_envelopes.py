@@ -88,3 +88,10 @@ def test_string_holding_json_text_is_no_record(spark):
     assert [r.fields for r in rows] == [None, ["{x}", 'say "{y}"', "ham"], None, ["S", "T", "ham"], None]
     kept = {r.pos: r.value for r in envelopes.rejected(envelopes.validate(lines)).collect()}
     assert kept == {0: '{"a":"S","b":"M","c":"ham"}', 2: '{"a":1}', 4: None}
+
+
+def test_each_line_is_parsed_once(spark, capsys):
+    capsys.readouterr()
+    envelopes.validate(_lines(spark)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Generate") == 1 and "Union" not in plan
