@@ -2,6 +2,7 @@
 into jobs, and carried state outlives a poor last batch."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,3 +111,21 @@ def test_each_batch_size_learns_in_chunks_of_its_own(spark, small, monkeypatch):
         for name in ("nb_n", "nb_s", "logistic", "sgd", "mlp"):
             assert getattr(parts[size], name) == pytest.approx(getattr(whole[size], name), rel=1e-6, abs=1e-8), name
     assert held.count() > 0
+
+
+def test_a_task_holds_one_batch_at_a_time():
+    taken = []
+
+    def rows():
+        # Made-up batches of six rows, which arrive four at a time.
+        all_rows = [dict(zip(("seq", "step", "features", "label"), (seq, step, x, y))) for seq, step, _, x, y in _batches([6] * 20)]
+        for first in range(0, len(all_rows), 4):
+            taken.append(first)
+            yield pa.RecordBatch.from_pylist(all_rows[first:first + 4])
+
+    learn = sequential._learn_in_order({0: sequential.Models()}, None, {0}, sequential.LEARNERS, 1, 1.0, True, False, True, False)
+    learned = learn(rows())
+    first = next(learned).to_pylist()[0]
+    assert (first["step"], first["n"]) == (0, 6) and len(taken) <= 4
+    rest = [r for part in learned for r in part.to_pylist()]
+    assert [(r["step"], r["n"], r["steps"]) for r in rest] == [(i, 6, 20 if i == 19 else None) for i in range(1, 20)]
