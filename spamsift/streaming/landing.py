@@ -132,9 +132,9 @@ def run_stream(spark: SparkSession, source: DataFrame, root: str, handlers: list
         writer.trigger(processingTime=processing_time or "1 second")
     with keyed_state(spark):
         query = writer.start()
-    query.awaitTermination(timeout)
-    if query.isActive:
-        query.stop()
+        query.awaitTermination(timeout)
+        if query.isActive:
+            query.stop()
     if query.exception() is not None:
         raise query.exception()
     return landing

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spamsift.plans import stream_jobs
 from spamsift.sources import envelopes
-from spamsift.streaming import deliveries
+from spamsift.streaming import deliveries, landing
 
 T0 = datetime(2026, 3, 10, tzinfo=timezone.utc)
 
@@ -76,3 +76,18 @@ def test_long_lines_reach_python_in_small_batches(spark):
         sizes = lines.mapInPandas(lambda batches: (pd.DataFrame({"n": [len(b)]}) for b in batches), "n int").collect()
     assert sum(r.n for r in sizes) == 24 and max(r.n for r in sizes) <= 5
     assert spark.conf.get(deliveries.BYTES_KEY) == before
+
+
+def test_state_and_handlers_share_their_python_workers(spark, tmp_path, monkeypatch):
+    class Pool(deliveries.EarliestDelivery):
+        def handleInputRows(self, key, rows, timerValues):
+            yield deliveries.CHANGE(key[0], 0, f"pool {os.getppid()}", "test", 1, 0)
+
+    def handle(new_lines, accepted, epoch):
+        spark.range(1).mapInPandas(lambda batches: (pd.DataFrame({"pool": [f"pool {os.getppid()}"]}) for _ in batches),
+                                   "pool string").write.parquet(f"{tmp_path}/pool")
+
+    monkeypatch.setattr(deliveries, "EarliestDelivery", Pool)
+    spark.createDataFrame([(1, "test", T0, "{}")], envelopes.LINE_SCHEMA).write.parquet(f"{tmp_path}/lines")
+    landed = landing.run_stream(spark, landing.read_line_stream(spark, f"{tmp_path}/lines"), f"{tmp_path}/out", [handle])
+    assert [r.value for r in landed.quarantine.read().collect()] == [r.pool for r in spark.read.parquet(f"{tmp_path}/pool").collect()]
