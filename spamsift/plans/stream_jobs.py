@@ -214,7 +214,7 @@ class StreamEvaluation:
         # Replaced deliveries are scored once more, to take them out of their hours.
         keep = ["line_id", "label", "first_received_at", "sign"]
         recs = labelled(record_changes(self.spark, self.root, epoch), "test").select("pos", "feature1", *keep)
-        preds = sm.predictions_long(features.featurize(recs, self.vocab, ["pos", *keep]), self.models, keep).persist()
+        preds = sm.predictions_of_words(features.add_filtered(recs), self.vocab, self.models, ["pos", *keep], keep).persist()
         try:
             counted = preds.where("sign = 1")
             self.envelopes.write(metrics.accuracy(counted, ["line_id", "model"]), epoch)
