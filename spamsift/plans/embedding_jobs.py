@@ -6,6 +6,8 @@ frozen features)."""
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -184,6 +186,20 @@ def reference_replica_train(spark: SparkSession, folder: str, seed: int = 1) ->
 EVALUATION = "model string, envelopes bigint, n bigint, mean_accuracy_pct double, pooled_accuracy_pct double"
 
 
+def learned_side_by_side(chunks: list[DataFrame], seed: int) -> sequential.Models:
+    """The five models after all batches of one sequence (seq 0). The network takes longer
+    than all others and shares nothing with them, so it learns in tasks of its own."""
+    def learned(learners: tuple[str, ...]) -> sequential.Models:
+        states = {0: sequential.Models(mlp=neural.init_weights(seed=seed))}
+        for chunk in chunks:
+            sequential.advance(chunk, states, learners, seed=seed, score=False)
+        return states[0]
+
+    with ThreadPoolExecutor(2) as pool:
+        network, others = pool.map(learned, (("mlp",), tuple(name for name in sequential.LEARNERS if name != "mlp")))
+    return replace(others, mlp=network.mlp)
+
+
 def train_and_evaluate_streams(spark: SparkSession, folder: str, seed: int = 1, root: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """The whole way from the two streams to a comparison of the classifiers.
@@ -197,24 +213,22 @@ def train_and_evaluate_streams(spark: SparkSession, folder: str, seed: int = 1,
     job = "train_and_evaluate_streams"
     root = root or output_dir(spark, job)
     landing = run_stream(spark, stream_jobs.line_source(spark, folder, max_files_per_trigger), root)
-    accepted = landing.current(landing.accepted).drop("epoch").checkpoint()
+    # Several steps need the words of a text, and none the text itself.
+    accepted = features.add_filtered(landing.current(landing.accepted)).select(
+        "line_id", "stream", "pos", "feature2", "first_received_at", "filtered_words").checkpoint()
     train, test = (stream_jobs.labelled(accepted, name) for name in ("train", "test"))
-    corpus = features.add_filtered(train, "feature1")
-    fitted = None if train.isEmpty() or test.isEmpty() else word_vectors.fit(corpus, seed=word_vectors.SEED, partitions=spark.sparkContext.defaultParallelism)
+    fitted = None if train.isEmpty() or test.isEmpty() else word_vectors.fit(train, seed=word_vectors.SEED, partitions=spark.sparkContext.defaultParallelism)
     if fitted is None:
         return spark.createDataFrame([], EVALUATION)
     order = with_ordinal(train.select("line_id", "first_received_at").distinct(), ["first_received_at", "line_id"])
-    feats = features.featurize(train, word_vectors.vectors(fitted), ["line_id", "pos", "label"])
+    keys = ["line_id", "pos", "label"]
+    feats = features.embed(train, word_vectors.vectors(fitted), keys).select(*keys, F.col("vector").alias("features"))
     rows = stream_jobs.learner_rows(feats, order.select("line_id", F.col("ordinal").alias("step")))
-    states = {0: sequential.Models(mlp=neural.init_weights(seed=seed))}
-    for chunk in in_chunks(spark, rows, job):
-        sequential.advance(chunk, states, seed=seed, score=False)
     registry = ModelRegistry(spark)
-    registry.save(job, states[0], word_vectors=word_vectors.vectors(fitted))
+    registry.save(job, learned_side_by_side(list(in_chunks(spark, rows, job)), seed), word_vectors=word_vectors.vectors(fitted))
 
     saved = registry.newest(job)
-    scored = sm.predictions_long(features.featurize(test, saved.word_vectors, ["line_id", "pos", "label"]),
-                                 sm.load_all(saved.weights, USUAL_BATCH), ["line_id", "label"]).checkpoint()
+    scored = sm.predictions_of_words(test, saved.word_vectors, sm.load_all(saved.weights, USUAL_BATCH), keys, ["line_id", "label"]).checkpoint()
     metrics.accuracy(scored, ["line_id", "model"]).write.parquet(f"{root}/test_accuracy")
     cells = metrics.confusion(scored.where("model = 'logistic'"), ["line_id"])
     cells.write.parquet(f"{root}/test_confusion")

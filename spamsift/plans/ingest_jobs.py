@@ -116,8 +116,8 @@ def reject_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
 def envelope_size_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Records carried, accepted and rejected per line, with deliveries."""
     lines = unique_lines(spark, folder)
-    sized = lines.select("line_id", "stream", "deliveries",
-                         F.size(envelopes.parse_envelope(F.col("value"))).alias("_size"))
+    keys = ("line_id", "stream", "deliveries")
+    sized = envelopes.with_members(lines, *keys).select(*keys, F.size("_members").alias("_size"))
     sized = sized.withColumn("records", F.when(F.col("_size") < 0, F.lit(None))
                              .otherwise(F.col("_size")).cast("int"))
     v = envelopes.validate(lines.select("line_id", "stream", "value"))

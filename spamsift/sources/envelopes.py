@@ -29,28 +29,33 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 WIDTH = 3
 
 
-def parse_envelope(value: Column) -> Column:
-    """Members of an envelope in document order, as an array of (record_key,
-    raw, is_object); null unless the whole of `value` is one JSON object.
+def with_members(lines: DataFrame, *keep: str) -> DataFrame:
+    """`keep` columns, value, and the members of each envelope in document order, as
+    `_members`: an array of (record_key, raw, is_object); null unless the whole of
+    `value` is one JSON object.
 
     Spark's parser stops after the first JSON value. The text is therefore
     parsed as the first of two array elements; the second is named by the
     text's own digest, so text that closes the array early or adds elements
     never yields exactly these two.
+
+    Each step has its columns computed before the next one uses them several times.
+    As one expression, Spark would parse a text anew at each use.
     """
-    digest = F.md5(value)
+    value, digest = F.col("value"), F.md5("value")
     pair = F.from_json(F.concat(F.lit("["), value, F.lit(',{"'), digest, F.lit('":""}]')), f"array<{_MAP}>", _STRICT)
-    whole = (F.size(pair) == 2) & F.map_contains_key(F.get(pair, 1), digest)
-    members = F.map_entries(F.get(pair, 0))
     # Spark returns a string member without its quotes, so a string that holds
     # JSON text looks like an object. With a space put before each brace that
     # opens a string, only real objects still start with one.
     spaced = F.regexp_replace(value, r'"(\{|\\u007[bB])', '" {')
-    real = F.when(spaced == value, members).otherwise(F.map_entries(F.from_json(spaced, _MAP, _STRICT)))
-    typed = F.zip_with(members, real, lambda m, r: F.struct(
+    parsed = lines.select(*keep, value, pair.alias("_pair"), spaced.alias("_spaced"))
+    whole = (F.size("_pair") == 2) & F.map_contains_key(F.get("_pair", 1), digest)
+    found = F.map_entries(F.get("_pair", 0))
+    real = F.when(F.col("_spaced") == value, found).otherwise(F.map_entries(F.from_json("_spaced", _MAP, _STRICT)))
+    parsed = parsed.select(*keep, value, F.when(whole, found).alias("_found"), F.when(whole, real).alias("_real"))
+    return parsed.select(*keep, value, F.zip_with("_found", "_real", lambda m, r: F.struct(
         m["key"].alias("record_key"), m["value"].alias("raw"),
-        F.coalesce(r["value"].startswith("{"), F.lit(False)).alias("is_object")))
-    return F.when(whole, typed)
+        F.coalesce(r["value"].startswith("{"), F.lit(False)).alias("is_object"))).alias("_members"))
 
 
 def record_fields(member: Column) -> Column:
@@ -89,8 +94,7 @@ def merge_deliveries(existing: DataFrame, update: DataFrame) -> DataFrame:
 def decode(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """One row per member of each object envelope, in document order:
     `keep` columns, pos, record_key, n_fields and fields."""
-    env = lines.select(*keep, parse_envelope(F.col("value")).alias("_env"))
-    members = env.select(*keep, F.posexplode("_env").alias("pos", "_member"))
+    members = with_members(lines, *keep).select(*keep, F.posexplode("_members").alias("pos", "_member"))
     fields = record_fields(F.col("_member"))
     return members.select(*keep, F.col("pos").cast("int").alias("pos"), "_member.record_key",
                           F.size(fields).cast("int").alias("n_fields"),
@@ -141,7 +145,7 @@ def validate(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "stream"),
     # every text beforehand to see whether it has members.
     bad_line = F.array(F.struct(F.lit(None).cast("string").alias("record_key"), F.col("value").alias("raw"),
                                 F.lit(None).cast("boolean").alias("is_object")))
-    members = lines.select(*keep, F.posexplode_outer(F.coalesce(parse_envelope(F.col("value")), bad_line)).alias("pos", "_member"))
+    members = with_members(lines, *keep).select(*keep, F.posexplode_outer(F.coalesce("_members", bad_line)).alias("pos", "_member"))
     is_line = F.col("_member.is_object").isNull()
     records = members.where("pos is not null").select(
         *keep, F.when(~is_line, F.col("pos")).cast("int").alias("pos"), record_fields(F.col("_member")).alias("_f"),

@@ -95,3 +95,10 @@ def test_each_line_is_parsed_once(spark, capsys):
     envelopes.validate(_lines(spark)).explain()
     plan = capsys.readouterr().out
     assert plan.count("Generate") == 1 and "Union" not in plan
+
+
+def test_no_text_is_parsed_anew_at_each_use(spark, capsys):
+    capsys.readouterr()
+    envelopes.validate(_lines(spark)).explain()
+    # The whole text, the text with its strings marked, and each member.
+    assert capsys.readouterr().out.count("from_json") == 3

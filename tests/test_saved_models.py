@@ -9,6 +9,7 @@ import pytest
 from spamsift.functions.vectors import WIDTH
 from spamsift.operators import features, linear, neural, sequential, tuning
 from spamsift.operators import stored_models as sm
+from spamsift.plans import embedding_jobs
 from spamsift.plans.registry import ModelRegistry
 
 
@@ -55,6 +56,18 @@ def test_texts_are_embedded_and_judged_by_one_worker(spark, small, capsys, monke
     assert sorted(sm.predictions_of_words(texts, vocab, models, ["k"], ["k"]).collect()) == expected
 
 
+def test_models_learned_side_by_side_equal_those_learned_together(spark):
+    xs, ys = made_up_rows(300)
+    rows = spark.createDataFrame([(0, k // 60, k, x.tolist(), float(y)) for k, (x, y) in enumerate(zip(xs, ys))],
+                                 "seq bigint, step bigint, row bigint, features array<double>, label double")
+    chunks = [rows.where("step < 3"), rows.where("step >= 3")]
+    together = {0: sequential.Models(mlp=neural.init_weights(seed=4))}
+    for chunk in chunks:
+        sequential.advance(chunk, together, seed=4, score=False)
+    apart = embedding_jobs.learned_side_by_side(chunks, 4)
+    assert sequential.to_row(apart) == sequential.to_row(together[0])
+
+
 def test_one_class_leaves_logistic_alone():
     xs, ys = made_up_rows(50)
     models = sequential.Models(mlp=neural.init_weights(seed=2))
